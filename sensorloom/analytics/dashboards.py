@@ -40,9 +40,11 @@ def _top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Dat
     return rows.orderBy(*order).limit(count).select(rank.alias("row_rank"), "*")
 
 
-def newest_aggregates(versions: DataFrame, count: int = 10) -> DataFrame:
+def newest_aggregates(
+    versions: DataFrame, count: int = 10, version: str = "insert_seq"
+) -> DataFrame:
     """The newest rows of the aggregate table as stored, replaced versions included."""
-    return _top_rows(versions, [F.desc("event_time"), *SERIES, F.desc("insert_seq")], count)
+    return _top_rows(versions, [F.desc("event_time"), *SERIES, F.desc(version)], count)
 
 
 def newest_anomalies(anomalies: DataFrame, count: int = 10) -> DataFrame:

@@ -96,3 +96,26 @@ def stays(readings: DataFrame) -> DataFrame:
         "valid_to",
         "reading_count",
     )
+
+
+def lookalike_ids(readings: DataFrame) -> DataFrame:
+    """The device ids that differ from another only in case or surrounding spaces.
+
+    Every job takes them for separate devices. ``main_device_id`` is the spelling most in use.
+    """
+    devices = (
+        readings.groupBy("device_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.min("reading_time").alias("first_time"),
+            F.max("reading_time").alias("last_time"),
+        )
+        .withColumn("folded", F.lower(F.trim("device_id")))
+    )
+    most_used = F.min(F.struct(-F.col("reading_count"), "device_id"))["device_id"]
+    families = devices.groupBy("folded").agg(
+        most_used.alias("main_device_id"), F.count("*").alias("spelling_count")
+    )
+    return devices.join(families.where(F.col("spelling_count") > 1), "folded").select(
+        "device_id", "main_device_id", "spelling_count", "reading_count", "first_time", "last_time"
+    )

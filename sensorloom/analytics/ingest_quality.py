@@ -1,31 +1,20 @@
-"""How healthy the message traffic is: rejects, resends, silent defaults and wrong clocks."""
+"""How healthy the message traffic is: rejects, resends, silent defaults and unknown fields."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.analytics.messages import validate
+from sensorloom.analytics.messages import PAYLOAD_FIELDS, accepted_with_fields, validate
 from sensorloom.functions.payload import Field, is_json_object, with_fields
 from sensorloom.functions.times import HOUR, floor_time
 from sensorloom.functions.values import sum_or_zero
-from sensorloom.operators.ranks import COPIES, histogram, value_at_percent, with_ranks
-from sensorloom.schemas import SERIES
 
 NUMERIC_FIELDS = ("value", "timestamp", "battery_level")
 
 
-def _accepted_with_fields(messages: DataFrame, *names: str) -> DataFrame:
-    has_ids = ~Field("device_id").is_missing() & ~Field("sensor_type").is_missing()
-    return (
-        with_fields(messages, [*SERIES, *names])
-        .where(is_json_object() & has_ids)
-        .withColumn("device_id", Field("device_id").as_text())
-    )
-
-
 def field_quality(messages: DataFrame) -> DataFrame:
     """Per device and numeric field, how often it was missing, a number, or something else."""
     counts = (
-        _accepted_with_fields(messages, *NUMERIC_FIELDS)
+        accepted_with_fields(messages, *NUMERIC_FIELDS)
         .groupBy("device_id")
         .agg(
             F.count("*").alias("message_count"),
@@ -43,9 +32,8 @@ def field_quality(messages: DataFrame) -> DataFrame:
         for name in NUMERIC_FIELDS
     ]
     others = F.col("message_count") - F.col("missing_count") - F.col("numeric_count")
-    return counts.select("device_id", F.inline(F.array(*per_field))).withColumn(
-        "other_count", others
-    )
+    fields = counts.select("device_id", F.inline(F.array(*per_field)))
+    return fields.withColumn("other_count", others)
 
 
 def hourly_health(messages: DataFrame) -> DataFrame:
@@ -81,21 +69,22 @@ def hourly_health(messages: DataFrame) -> DataFrame:
     )
 
 
-def delay_profiles(messages: DataFrame) -> DataFrame:
-    """Per device, exact order statistics of the delay from its own clock to receipt."""
-    sent = Field("timestamp")
-    delay = F.unix_millis("received_at") - F.unix_millis(sent.as_time(F.col("received_at")))
-    delays = (
-        _accepted_with_fields(messages, "timestamp")
-        .where(~sent.is_missing())
-        .select("device_id", delay.alias("delay"))
-    )
-    ranked = with_ranks(histogram(delays, ["device_id"], "delay"), ["device_id"], "delay")
-    return ranked.groupBy("device_id").agg(
-        F.sum(COPIES).alias("message_count"),
-        F.min("delay").alias("min_delay_ms"),
-        value_at_percent("delay", 50).alias("median_delay_ms"),
-        value_at_percent("delay", 95).alias("p95_delay_ms"),
-        F.max("delay").alias("max_delay_ms"),
-        sum_or_zero(F.when(F.col("delay") < 0, F.col(COPIES))).alias("ahead_count"),
+def field_census(messages: DataFrame) -> DataFrame:
+    """Every top-level field name in the JSON payloads: how many send it, since and until when.
+
+    A name that is not ``is_parsed`` is data that the job throws away, such as a firmware change.
+    """
+    names = F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field_name")
+    return (
+        with_fields(messages, ["device_id"])
+        .where(is_json_object())
+        .select("msg_key", "received_at", names)
+        .groupBy("field_name")
+        .agg(
+            F.col("field_name").isin(*PAYLOAD_FIELDS).alias("is_parsed"),
+            F.count("*").alias("message_count"),
+            F.count_distinct("msg_key").alias("sender_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
     )

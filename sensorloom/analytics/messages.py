@@ -12,6 +12,7 @@ from sensorloom.schemas import SERIES
 MESSAGE_COLUMNS = ("msg_offset", "msg_key", "payload", "received_at")
 READING_COLUMNS = (*SERIES, "value", "reading_time", "location", "battery_level")
 MEASUREMENT_COLUMNS = (*SERIES, "value", "reading_time")
+PAYLOAD_FIELDS = (*SERIES, "value", "timestamp", "location", "battery_level")
 
 _LEGACY_CHANNELS = ("temperature", "humidity")
 
@@ -63,6 +64,16 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
 
 
+def accepted_with_fields(messages: DataFrame, *names: str) -> DataFrame:
+    """The accepted messages with their ``device_id``, and the named fields still unconverted."""
+    has_ids = ~Field("device_id").is_missing() & ~Field("sensor_type").is_missing()
+    return (
+        with_fields(messages, [*SERIES, *names])
+        .where(is_json_object() & has_ids)
+        .withColumn("device_id", Field("device_id").as_text())
+    )
+
+
 def parse(
     messages: DataFrame,
     columns: Sequence[str] = READING_COLUMNS,
@@ -105,6 +116,31 @@ def parse_legacy(messages: DataFrame) -> DataFrame:
     )
 
 
+def salvage(quarantined: DataFrame) -> DataFrame:
+    """Readings from those rejected messages that still hold a type, a value and a time.
+
+    A broken object is closed after its last comma-ended field, as a number that ends the text may
+    have lost digits. A missing device id is taken from the sender's key.
+    """
+    is_broken = F.col("reason") == "not_json_object"
+    closed = F.regexp_replace("payload", r",[^,]*+\z", "}")
+    mended = quarantined.withColumn("payload", F.coalesce(F.when(is_broken, closed), "payload"))
+    device_id = F.coalesce(_convert("device_id"), "msg_key")
+    has_series = device_id.isNotNull() & ~Field("sensor_type").is_missing()
+    has_measurement = Field("value").is_numeric() & Field("timestamp").is_numeric()
+    return (
+        with_fields(mended, PAYLOAD_FIELDS)
+        .where(is_json_object() & has_series & has_measurement)
+        .select(
+            "msg_offset",
+            device_id.alias("device_id"),
+            *(_convert(name).alias(name) for name in READING_COLUMNS[1:]),
+            is_broken.alias("was_cut_off"),
+            Field("device_id").is_missing().alias("id_from_key"),
+        )
+    )
+
+
 def encode(readings: DataFrame) -> DataFrame:
     """Readings as messages keyed by device, which ``parse`` turns back into the same readings."""
     fields = F.struct(

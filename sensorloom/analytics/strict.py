@@ -18,9 +18,8 @@ class BadMessageError(ValueError):
 
 def readings_until_bad_message(validated: DataFrame) -> tuple[DataFrame, BadMessageError | None]:
     """The readings before the first rejected message, and the error to raise once they are safe."""
-    first_bad = rejected(validated).orderBy("msg_offset").select(
-        "msg_offset", "reason", "payload"
-    ).first()
+    bad = rejected(validated).select("msg_offset", "reason", "payload")
+    first_bad = bad.orderBy("msg_offset").first()
     if first_bad is None:
         return accepted(validated), None
     before = validated.where(F.col("msg_offset") < first_bad["msg_offset"])

@@ -1,6 +1,6 @@
 """Groups of devices with similar fault rate, reporting rate and battery level."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.values import NORMAL, Bounds, has_battery_level
@@ -24,12 +24,13 @@ def segment_devices(readings: DataFrame, segments: int = 4, bounds: Bounds = NOR
         )
     )
     spreads = devices.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = {
-        f"scaled_{name}": (
-            F.col(name) - mean
-        ) / stddev if (stddev or 0) > _MIN_STDDEV else F.lit(0.0)
-        for name, (mean, stddev) in zip(FEATURES, spreads)
-    }
+    scaled = {f"scaled_{name}": _scaled(name, *spread) for name, spread in zip(FEATURES, spreads)}
     points = devices.withColumns(scaled)
     centres = fit_centres(points, list(scaled), segments)
     return points.select("device_id", *FEATURES, nearest(list(scaled), centres).alias("cluster_id"))
+
+
+def _scaled(feature: str, mean: float | None, stddev: float | None) -> Column:
+    if stddev is None or stddev <= _MIN_STDDEV:
+        return F.lit(0.0)
+    return (F.col(feature) - mean) / stddev

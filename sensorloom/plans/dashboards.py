@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.analytics import anomaly_reports, dashboards, fleet
+from sensorloom.analytics import anomaly_reports, dashboards, fleet, reliability
 from sensorloom.sources.dataset import Dataset
 
 
@@ -94,3 +94,18 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of where each device stood, as validity intervals."""
     return fleet.stays(Dataset(spark, data_dir).readings)
+
+
+def lookalike_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find devices whose history is split over ids that differ only in case or spaces."""
+    return fleet.lookalike_ids(Dataset(spark, data_dir).readings)
+
+
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each sensor's usual reporting interval, and estimate the reports lost on the way."""
+    return reliability.cadence(Dataset(spark, data_dir).readings)
+
+
+def sensor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each sensor's mean time between failures and to recovery, to plan replacements."""
+    return reliability.failure_statistics(Dataset(spark, data_dir).readings)

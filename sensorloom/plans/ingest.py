@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.analytics import ingest_quality, messages
+from sensorloom.analytics import clocks, ingest_quality, messages
 from sensorloom.analytics.strict import BadMessageError
 from sensorloom.functions.times import instant
 from sensorloom.functions.values import ABOVE, BELOW, NORMAL, sum_or_zero
@@ -181,6 +181,18 @@ def migrate_legacy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered.select("msg_offset", "sensor_type", "device_id", "value", "reading_time")
 
 
+def salvage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend quarantined messages that were cut off or name no device, and land their readings."""
+    recovered = materialize(messages.salvage(rejected_messages(spark, data_dir)))
+    Database.scratch(spark).table(RAW_READINGS).append(to_raw_rows(recovered))
+    return recovered
+
+
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields that devices send, to notice changes of format and data that goes unused."""
+    return ingest_quality.field_census(Dataset(spark, data_dir).messages)
+
+
 def message_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per device how often the parser silently defaults or coerces a numeric field."""
     return ingest_quality.field_quality(Dataset(spark, data_dir).messages)
@@ -193,4 +205,9 @@ def ingest_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each device's delay from reading to receipt, to find wrong clocks and slow links."""
-    return ingest_quality.delay_profiles(Dataset(spark, data_dir).messages)
+    return clocks.delay_profiles(Dataset(spark, data_dir).messages)
+
+
+def corrected_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give better times to the messages of clocks that are off, reset, or count in seconds."""
+    return clocks.time_corrections(Dataset(spark, data_dir).messages)

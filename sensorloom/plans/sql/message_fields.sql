@@ -1,19 +1,6 @@
 -- Each message with its top-level fields as a map; the map is null unless it is a strict object.
-WITH pieces AS (
-    SELECT *, string_split(ltrim(payload, ' ' || chr(9) || chr(10) || chr(13)), '}') AS pieces
-    FROM sensor_messages
-), prefixes AS (
-    SELECT * EXCLUDE (pieces), list_filter(
-        list_transform(range(1, len(pieces)), lambda n: array_to_string(pieces[:n], '}') || '}'),
-        lambda prefix: starts_with(prefix, '{') AND json_valid(prefix)
-    )[1] AS prefix
-    FROM pieces
-), objects AS (
-    SELECT msg_offset, prefix AS object
-    FROM prefixes
-    WHERE NOT regexp_matches(
-        regexp_replace(prefix, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]'
-    )
+WITH objects AS (
+    ${payload_objects}
 ), last_repeats AS (
     SELECT msg_offset, field.key,
            arg_max({'type': field.type, 'text': field.value ->> '$'}, field.id) AS content

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.analytics import aggregates, lateness
+from sensorloom.analytics import aggregates, anomaly_reports, lateness
 from sensorloom.functions.times import HOUR, MINUTE, utc_date
 from sensorloom.scratch import materialize
 from sensorloom.sources.dataset import Dataset
@@ -115,6 +115,12 @@ def audit_aggregate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.audit_counts(data.readings, data.aggregates)
 
 
+def audit_anomaly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the anomaly table against the aggregates for lost, repeated or unfounded rows."""
+    data = Dataset(spark, data_dir)
+    return anomaly_reports.audit_against_aggregates(data.anomalies, data.aggregates)
+
+
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that came over five seconds late, and whether aggregation loses them."""
     return lateness.find_late_readings(Dataset(spark, data_dir).readings)

@@ -6,7 +6,8 @@ two statements: insert the new content, then drop the loads that it supersedes.
 between, ``read`` passes over the superseded loads and the next replacement drops them.
 
 The tables are managed: Spark creates their folders, refuses one that already holds files, and
-deletes the files of dropped partitions. A table has one writer at a time.
+deletes the files of dropped partitions. A table has one writer at a time, except that
+``compact`` may run beside a job that only appends.
 """
 
 import dataclasses
@@ -82,6 +83,15 @@ class Load(NamedTuple):
         kind = "replace" if self.replaces else "append"
         return f"{self.number:010d}-{kind}-{self.label}-{self.attempt}"
 
+    @classmethod
+    def new(cls, number: int, replaces: bool, label: str = "") -> "Load":
+        if not re.fullmatch(r"[a-z0-9_]*", label):
+            raise ValueError(f"a label holds only a-z, 0-9 and _, unlike {label!r}")
+        return cls(number, replaces, label, uuid4().hex[:8])
+
+    def is_same_work(self, other: "Load") -> bool:
+        return self == other or bool(self.label) and self.label == other.label
+
     @classmethod
     def parse(cls, load_id: str) -> "Load":
         number, kind, label, attempt = load_id.split("-")
@@ -158,18 +168,18 @@ class Table:
         Every file is sorted. With ``cluster`` the files also cover separate ranges of the sort
         order, at the price of sampling and shuffling ``rows``.
         """
-        self._insert(rows, replaces=False, label=label, cluster=cluster)
+        self._add_load(rows, replaces=False, label=label, cluster=cluster)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, label: str = "", cluster: bool = False
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``, within which they must lie."""
-        first_new = self._insert(rows, replaces=True, label=label, cluster=cluster)
+        new = self._add_load(rows, replaces=True, label=label, cluster=cluster)
         loads = self.loads()
         emptied = [
             (partition, load)
             for partition in partitions
-            if not any(_is_from(load, first_new, label) for load in loads.get(partition, []))
+            if not any(map(new.is_same_work, loads.get(partition, [])))
             for load in loads.get(partition, [])
         ]
         self._drop_loads({*_superseded(loads), *emptied})
@@ -198,6 +208,28 @@ class Table:
         # stream delivery, on which Spark 4.1 trips when it caches one.
         self.merge(changes.repartition(*self.spec.key), combine, label)
 
+    def compact(self) -> list[str]:
+        """Merge the loads of each partition into one sorted load, and name those partitions.
+
+        In a table with a key, the row of the latest load replaces the others of its key. The last
+        labelled write is left alone, so that a repeat of it is still recognised.
+        """
+        loads = self.loads()
+        limit = _first_unsettled([load for found in loads.values() for load in found])
+        fragmented = sorted(
+            part for part, found in loads.items() if len(found) > 1 and found[1].number < limit
+        )
+        if not fragmented:
+            return []
+        rows = self.read(fragmented, load_id=True).where(F.col(LOAD_ID) < f"{limit:010d}")
+        if key := self.spec.key:
+            values = F.struct(*(name for name in self.schema.names if name not in key))
+            newest = rows.groupBy(*key).agg(F.max_by(values, LOAD_ID).alias("newest"))
+            rows = newest.select(*key, "newest.*")
+        self._insert(self._conform(rows), Load.new(limit - 1, replaces=True), cluster=True)
+        self._drop_loads(list(_superseded(self.loads())))
+        return fragmented
+
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Remove whole partitions without reading them."""
         loads = self.loads()
@@ -210,21 +242,22 @@ class Table:
     def set_property(self, name: str, value: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{name}' = '{int(value)}')")
 
-    def _insert(self, rows: DataFrame, replaces: bool, label: str, cluster: bool) -> int:
-        """Write one load, and return its number."""
-        if not re.fullmatch(r"[a-z0-9_]*", label):
-            raise ValueError(f"a label holds only a-z, 0-9 and _, unlike {label!r}")
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.select(*typed).withColumn(self._partition, self.spec.partitioning.of_row())
+
+    def _add_load(self, rows: DataFrame, replaces: bool, label: str, cluster: bool) -> Load:
+        """Write a load after all others, without the partitions that an earlier try completed."""
         loads = self.loads()
         number = 1 + max((found[-1].number for found in loads.values()), default=0)
-        load = Load(number, replaces, label, uuid4().hex[:8])
-
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = rows.select(*typed).withColumn(self._partition, self.spec.partitioning.of_row())
-        done = [
-            part for part, found in loads.items() if any(_is_from(x, number, label) for x in found)
-        ]
-        if done:
+        load = Load.new(number, replaces, label)
+        rows = self._conform(rows)
+        if done := [part for part, found in loads.items() if any(map(load.is_same_work, found))]:
             rows = rows.where(~_among(self._partition, done))
+        self._insert(rows, load, cluster)
+        return load
+
+    def _insert(self, rows: DataFrame, load: Load, cluster: bool) -> None:
         order = [self._partition, *self.spec.order]
         if cluster:
             # The input split breaks ties, so that a flood of equal rows is spread as well.
@@ -236,7 +269,6 @@ class Table:
                 f"SELECT * FROM {{rows}} SORT BY {', '.join(f'`{name}`' for name in order)}",
                 rows=rows,
             )
-        return number
 
     def _drop_loads(self, loads: Collection[tuple[str, Load]]) -> None:
         # Oldest first: an interrupted drop must never uncover a superseded load.
@@ -248,15 +280,20 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
 
-def _is_from(load: Load, number: int, label: str) -> bool:
-    """Whether ``load`` is the write with that number, or an earlier try of it."""
-    return load.number == number or bool(label) and load.label == label
+def _first_unsettled(loads: Collection[Load]) -> int:
+    """The least number of a load that may be unfinished, or is yet to come."""
+    newest = max(loads, default=None)
+    if newest is None:
+        return 0
+    if not newest.label:
+        return newest.number + 1
+    return min(load.number for load in loads if newest.is_same_work(load))
 
 
 def _superseded(loads: dict[str, list[Load]]) -> Iterator[tuple[str, Load]]:
     for partition, found in loads.items():
-        base = max((load.number for load in found if load.replaces), default=0)
-        yield from ((partition, load) for load in found if load.number < base)
+        base = max((load for load in found if load.replaces), default=found[0])
+        yield from ((partition, load) for load in found if load < base)
 
 
 def _among(expression: str, values: Collection[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Maintenance runs on stored tables: retention, compaction, backfill and rollup refresh.
+"""Maintenance runs on stored tables: retention, backfill and rollup refresh.
 
 Each can be interrupted and run again.
 """
@@ -46,23 +46,6 @@ def expire(raw: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) ->
         raw.replace(border, raw.read(border).where(is_kept))
 
 
-def compact(table: Table) -> list[str]:
-    """Rewrite each partition that several loads have filled as one sorted load, and name them.
-
-    In a table with a key, the row of the latest load replaces the others of its key.
-    """
-    fragmented = sorted(part for part, loads in table.loads().items() if len(loads) > 1)
-    if not fragmented:
-        return []
-    rows = table.read(fragmented, load_id=True)
-    if key := table.spec.key:
-        values = F.struct(*(name for name in table.schema.names if name not in key))
-        newest = rows.groupBy(*key).agg(F.max_by(values, "load_id").alias("newest"))
-        rows = newest.select(*key, "newest.*")
-    table.replace(fragmented, rows, cluster=True)
-    return fragmented
-
-
 def backfill_aggregates(readings: DataFrame, aggregates: Table) -> None:
     """Recompute minute rows from landed readings and upsert them by the table's key.
 

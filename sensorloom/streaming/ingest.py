@@ -32,6 +32,7 @@ from sensorloom.functions.values import NORMAL, Bounds
 from sensorloom.sources.topics import Start, Topic, topic_at
 from sensorloom.storage import database as tables
 from sensorloom.storage.database import Database, to_raw_rows
+from sensorloom.storage.sql_database import SQL_AGGREGATES, SQL_ANOMALIES, SqlDatabase, SqlTable
 from sensorloom.storage.tables import cached
 from sensorloom.storage.upkeep import drop_expired_hours
 from sensorloom.streaming.runner import RunReport, Sink, finish, start
@@ -49,7 +50,10 @@ def _wall_clock() -> datetime:
 
 @dataclass(frozen=True)
 class JobSettings:
-    """How the job treats messages. Without ``every`` it handles what is waiting, and ends."""
+    """How the job treats messages. Without ``every`` it handles what is waiting, and ends.
+
+    With ``sql_database``, aggregates and anomalies are delivered there as well.
+    """
 
     every: timedelta | None = None
     on_bad: OnBadMessage = OnBadMessage.QUARANTINE
@@ -60,6 +64,7 @@ class JobSettings:
     detect_anomalies: bool = True
     land_raw: bool = False
     retention_clock: Callable[[], datetime] = _wall_clock
+    sql_database: SqlDatabase | None = None
 
 
 def run_telemetry_job(
@@ -95,7 +100,16 @@ def start_aggregation(
     """Append each closed window to the aggregate table, once."""
     table = database.table(tables.MINUTE_AGGREGATES)
     rows = aggregate_messages(messages, settings)
-    return start(rows, database, "aggregation", table.append, settings.every)
+    if settings.sql_database is None:
+        return start(rows, database, "aggregation", table.append, settings.every)
+    sql_table = SqlTable(database.spark, settings.sql_database, SQL_AGGREGATES)
+
+    def append_to_both(delivery: DataFrame, label: str) -> None:
+        with cached(delivery):
+            table.append(delivery, label)
+            sql_table.insert(delivery)
+
+    return start(rows, database, "aggregation", append_to_both, settings.every)
 
 
 def start_intake(
@@ -105,6 +119,8 @@ def start_intake(
     sinks = []
     if settings.detect_anomalies:
         sinks.append(_anomaly_sink(database, settings.bounds))
+    if settings.detect_anomalies and settings.sql_database:
+        sinks.append(_sql_anomaly_sink(database.spark, settings.sql_database, settings.bounds))
     if settings.land_raw:
         sinks.append(_raw_sink(database, settings.retention_clock))
     columns = READING_COLUMNS if settings.land_raw else MEASUREMENT_COLUMNS if sinks else ()
@@ -142,6 +158,16 @@ def _anomaly_sink(database: Database, bounds: Bounds) -> Sink:
     return write
 
 
+def _sql_anomaly_sink(spark: SparkSession, sql_database: SqlDatabase, bounds: Bounds) -> Sink:
+    table = SqlTable(spark, sql_database, SQL_ANOMALIES)
+
+    def write(readings: DataFrame, _label: str) -> None:
+        numbered = readings.withColumnRenamed("msg_offset", "reading_id")
+        table.insert(detect(numbered, bounds, keep=["reading_id"]))
+
+    return write
+
+
 def _raw_sink(database: Database, clock: Callable[[], datetime]) -> Sink:
     table = database.table(tables.RAW_READINGS)
 
@@ -156,9 +182,9 @@ def watch_anomalies(
     messages: DataFrame, database: Database, settings: JobSettings = JobSettings(), rows: int = 20
 ) -> StreamingQuery:
     """Show up to ``rows`` anomalies of each delivery on the console, and write no table."""
-    anomalies = detect(parse(messages, MEASUREMENT_COLUMNS, settings.on_bad), settings.bounds)
-    return start(
-        anomalies, database, "watch", lambda found, _: found.show(
-            rows, truncate=False
-        ), settings.every
-    )
+
+    def show(anomalies: DataFrame, _label: str) -> None:
+        anomalies.show(rows, truncate=False)
+
+    readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad)
+    return start(detect(readings, settings.bounds), database, "watch", show, settings.every)

@@ -17,15 +17,22 @@ log = logging.getLogger(__name__)
 # Takes one delivery, and a label that is the same whenever that delivery is repeated.
 Sink = Callable[[DataFrame, str], None]
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
     # State lives off the heap, and a checkpoint uploads only what changed.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sessions are merged before the shuffle, so a busy device sends sessions and not readings.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk a plain rename is atomic. Spark's default way starts shell commands for each.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start(
     rows: DataFrame,
@@ -46,11 +53,13 @@ def start(
         sink(batch, f"{query_id.replace('-', '')[:12]}_{batch_id}")
 
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
-    with preferring(rows.sparkSession, _STREAM_SETTINGS):
+    checkpoint = database.progress_folder(job)
+    disk_settings = _MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {}
+    with preferring(rows.sparkSession, _STREAM_SETTINGS | disk_settings):
         return (
             rows.writeStream.queryName(f"{database.name}.{job}")
             .outputMode(output_mode)
-            .option("checkpointLocation", database.progress_folder(job))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(deliver)
             .trigger(**trigger)
             .start()

@@ -81,8 +81,8 @@ def _burst(chance: random.Random, device_id: str, start: datetime) -> list[dict]
             {
                 "device_id": device_id,
                 "sensor_type": chance.choices(["temperature", "humidity", ""], [10, 9, 1])[0],
-                "value": chance.choice(ODD_VALUES) if is_odd else round(
-                    chance.gauss(level, wobble), 1
+                "value": (
+                    chance.choice(ODD_VALUES) if is_odd else round(chance.gauss(level, wobble), 1)
                 ),
                 "reading_time": time,
                 "location": None if chance.random() < 0.05 else location,
@@ -102,10 +102,8 @@ def _readings(chance: random.Random, start: datetime, hours_apart: int) -> list[
     rows += chance.sample(rows, 40) + [{**rows[-5], "value": 50.0}] * 120
 
     def arrival(row: dict) -> datetime:
-        return (
-            row["reading_time"]
-            + timedelta(seconds=chance.choices([0, 6, 70, 4000], [90, 4, 4, 2])[0])
-        )
+        (delay,) = chance.choices([0, 6, 70, 4000], [90, 4, 4, 2])
+        return row["reading_time"] + timedelta(seconds=delay)
 
     rows.sort(key=arrival)
     reset_clock = _burst(chance, "dev", EPOCH - timedelta(minutes=2))
