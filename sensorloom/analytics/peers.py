@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ _PAIR_SCHEMA = ", ".join(
     ]
 )
 
+# A task sets this many minute means at a time against the other block of its tile.
+_MEANS_AT_ONCE = 2**13
+
 _RANK_AND_SIZE = {"rank": Reach.THROUGH, "size": Reach.ALL}
 
 
@@ -108,7 +111,7 @@ def room_correlations(
     spread = F.sqrt(comoment("aa", "mean_a", "mean_a") * comoment("bb", "mean_b", "mean_b"))
     pearson = F.try_divide(comoment("ab", "mean_a", "mean_b"), spread)
     return (
-        tiles.applyInPandas(_tile_moments, _PAIR_SCHEMA)
+        tiles.applyInArrow(_tile_moments, _PAIR_SCHEMA)
         .groupBy(*_PAIR)
         .agg(
             F.sum("n").alias("shared_minutes"),
@@ -120,34 +123,45 @@ def room_correlations(
     )
 
 
-def _tile_moments(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-    """The co-moments, over their common minutes, of the tile's devices that have any."""
+def _tile_moments(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+    """The co-moments, over their common minutes, of the tile's devices that have any.
+
+    A pair may come in several rows, each for other minutes.
+    """
     location, sensor_type, _, block_a, block_b = key
-    tile = tile.sort_values("rank")
-    blocks = tile["block"].to_numpy()
-    minutes, columns = np.unique(np.concatenate(tile["minute"].tolist()), return_inverse=True)
-    means = np.full((len(tile), len(minutes)), np.nan)
-    rows = np.repeat(np.arange(len(tile)), tile["minute"].map(len))
-    means[rows, columns] = np.concatenate(tile["device_avg"].tolist())
-    present = ~np.isnan(means)
-
-    pairs, moments = [], []
-    for a in np.flatnonzero(blocks == block_a):
-        is_partner = (blocks == block_b) & present[:, present[a]].any(axis=1)
-        partners = np.flatnonzero(is_partner[a + 1 :]) + a + 1
-        y = means[np.ix_(partners, present[a])]
-        x = np.where(np.isnan(y), np.nan, means[a, present[a]])
-        n = np.count_nonzero(~np.isnan(y), axis=1)
-        mean_x, mean_y = np.nansum(x, axis=1) / n, np.nansum(y, axis=1) / n
-        dx, dy = x - mean_x[:, None], y - mean_y[:, None]
-        products = [np.nansum(product, axis=1) for product in (dx * dx, dy * dy, dx * dy)]
-        extremes = [pick.reduce(side, axis=1) for side in (x, y) for pick in (np.fmin, np.fmax)]
-        pairs.append(np.column_stack([np.full_like(partners, a), partners, n]))
-        moments.append(np.column_stack([mean_x, mean_y, *products, *extremes]))
-
-    first, second, counts = np.concatenate(pairs).T
-    devices = tile["device_id"].to_numpy()
-    names = dict(zip(_PAIR, (location, sensor_type, devices[first], devices[second])))
-    return pd.DataFrame(
-        {**names, "n": counts, **dict(zip(_PAIR_MOMENTS, np.concatenate(moments).T))}
-    )
+    blocks, ranks = tile["block"].to_numpy(), tile["rank"].to_numpy()
+    minutes = tile["minute"].combine_chunks()
+    owners = minutes.value_parent_indices().to_numpy()
+    _, columns = np.unique(minutes.flatten().to_numpy(), return_inverse=True)
+    values = tile["device_avg"].combine_chunks().flatten().to_numpy()
+    means = np.full((len(tile), columns.max() + 1), np.nan)
+    means[owners, columns] = values
+    is_partner = ~np.isnan(means) & (blocks == block_b.as_py())[:, None]
+
+    parts = []
+    own = np.flatnonzero(blocks[owners] == block_a.as_py())
+    for chunk in np.split(own, range(_MEANS_AT_ONCE, len(own), _MEANS_AT_ONCE)):
+        meets = is_partner[:, columns[chunk]] & (ranks[:, None] > ranks[owners[chunk]])
+        second, position = np.nonzero(meets)
+        entry = chunk[position]
+        first = owners[entry]
+        starts = np.flatnonzero(np.diff(second * len(tile) + first, prepend=-1))
+        names = (
+            pa.repeat(location, len(starts)),
+            pa.repeat(sensor_type, len(starts)),
+            tile["device_id"].take(first[starts]),
+            tile["device_id"].take(second[starts]),
+        )
+        moments = _run_moments(values[entry], means[second, columns[entry]], starts)
+        parts.append(pa.table([*names, *moments], [*_PAIR, "n", *_PAIR_MOMENTS]))
+    return pa.concat_tables(parts)
+
+
+def _run_moments(x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The size and the ``_PAIR_MOMENTS`` of the runs of ``x`` and ``y`` that begin at ``starts``."""
+    sizes = np.diff(starts, append=len(x))
+    mean_x, mean_y = (np.add.reduceat(side, starts) / sizes for side in (x, y))
+    dx, dy = x - np.repeat(mean_x, sizes), y - np.repeat(mean_y, sizes)
+    products = [np.add.reduceat(product, starts) for product in (dx * dx, dy * dy, dx * dy)]
+    extremes = [pick.reduceat(side, starts) for side in (x, y) for pick in (np.minimum, np.maximum)]
+    return [sizes, mean_x, mean_y, *products, *extremes]

@@ -26,7 +26,7 @@ from sensorloom.streaming.ingest import (
     run_telemetry_job,
     watch_anomalies,
 )
-from sensorloom.streaming.runner import finish
+from sensorloom.streaming.runner import finish, follow
 
 # Tables must outlive the command, which Spark's in-memory catalog would not let them do.
 _LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
@@ -75,9 +75,8 @@ def ingest(args: Namespace) -> None:
 def watch(args: Namespace) -> None:
     """Show a topic's anomalies on the console as they come, writing no table."""
     database = Database.scratch(_session())
-    stream = args.topic.stream(database.spark, args.start, database.progress_folder("source"))
     settings = JobSettings(every=args.every, bounds=Bounds(*args.bounds))
-    finish(watch_anomalies(stream, database, settings))
+    finish(watch_anomalies(follow(args.topic, database, args.start), database, settings))
 
 
 def peek(args: Namespace) -> None:

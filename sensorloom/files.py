@@ -35,6 +35,10 @@ class Folder:
         self._system.deleteOnExit(child)
         return child.toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def data_files(self) -> Iterator[DataFile]:
         """The files that a Spark reader would read, in no particular order."""
         statuses = self._system.listStatusIterator(self._path)

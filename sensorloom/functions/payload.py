@@ -65,6 +65,15 @@ class Field:
     def _is_overflow(self) -> Column:
         return self._text.isin(*_OVERFLOWS) & self._is_unquoted()
 
+    def _is_plain(self) -> Column:
+        """Whether Spark's cast can take the text for nothing but a decimal number.
+
+        Nearly all numbers pass, and these few byte comparisons spare them a pattern match.
+        """
+        first, last = (F.substring(self._text, position, 1) for position in (1, -1))
+        is_hexadecimal = self._text.contains("x") | self._text.contains("X")
+        return (first > " ") & last.between("0", "9") & ~is_hexadecimal
+
     def is_missing(self) -> Column:
         """Whether the field is absent or null."""
         return self._text.isNull()
@@ -80,12 +89,12 @@ class Field:
 
     def as_number(self) -> Column:
         """The number, also from a string; 1 for ``true``; 0 for anything else, or if missing."""
-        return (
-            F.when(self._text.rlike(_NUMBER_TEXT), self._text.cast("double"))
+        number = (
+            F.when(self._is_plain() | self._text.rlike(_NUMBER_TEXT), self._text.try_cast("double"))
             .when((self._text == "true") & self._is_unquoted(), 1.0)
             .when(self._is_overflow(), F.btrim(self._text, F.lit('"')).cast("double"))
-            .otherwise(0.0)
         )
+        return F.coalesce(number, F.lit(0.0))
 
     def as_time(self, default: Column) -> Column:
         """Epoch milliseconds as a time: ``default`` if missing, the epoch if not in 1970-9999."""

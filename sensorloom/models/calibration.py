@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.analytics.peers import ROOM_WINDOW, device_means
 from sensorloom.functions.times import QUARTER_HOUR
 from sensorloom.operators.slicing import Slicing
 from sensorloom.schemas import SERIES
-from sensorloom.scratch import materialize
+from sensorloom.scratch import cached, materialize
 
 _PASSES_PER_CHECKPOINT = 2
 
@@ -28,26 +28,26 @@ def sensor_offsets(
     by_room = Slicing.of(cells, ROOM_WINDOW, ["device_id"])
     by_series = Slicing.of(cells, SERIES, ["window_start", "location"])
 
-    corrected = cells.withColumn("sensor_offset", F.lit(0.0))
-    for done in range(1, passes + 1):
-        levels = (
-            corrected.groupBy(*ROOM_WINDOW)
-            .agg(
-                F.avg(F.col("device_avg") - F.col("sensor_offset")).alias("level"),
-                F.count("*").alias("devices"),
-            )
-            .where(F.col("devices") > 1)
-        )
-        offsets = (
-            by_room.attach(cells, levels)
-            .groupBy(*SERIES)
-            .agg(
-                F.count("*").alias("cell_count"),
-                F.avg(F.col("device_avg") - F.col("level")).alias("sensor_offset"),
-            )
-        )
-        if done < passes:
-            if done % _PASSES_PER_CHECKPOINT == 0:
+    # The cells are kept in both arrangements, so that a pass shuffles only levels and offsets.
+    with cached(by_room.arrange(cells)) as rooms, cached(by_series.arrange(cells)) as series:
+        offsets = _offsets(by_room.attach(rooms, _levels(rooms, F.lit(0.0))))
+        for done in range(2, passes + 1):
+            levels = _levels(by_series.attach(series, offsets), F.col("sensor_offset"))
+            offsets = _offsets(by_room.attach(rooms, levels))
+            if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
                 offsets = materialize(offsets)
-            corrected = by_series.attach(cells, offsets)
     return offsets
+
+
+def _levels(cells: DataFrame, offset: Column) -> DataFrame:
+    windows = cells.groupBy(*ROOM_WINDOW).agg(
+        F.avg(F.col("device_avg") - offset).alias("level"), F.count("*").alias("devices")
+    )
+    return windows.where(F.col("devices") > 1)
+
+
+def _offsets(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*SERIES).agg(
+        F.count("*").alias("cell_count"),
+        F.avg(F.col("device_avg") - F.col("level")).alias("sensor_offset"),
+    )

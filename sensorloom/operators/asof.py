@@ -26,8 +26,9 @@ def asof_join(
     Right rows that tie in time are decided by their other columns, the greatest first. Both sides
     are merged into one time line and scanned once, so no pairs are formed. If ``right`` is costly
     to compute, name the table that it comes from as ``right_source``: slices are planned on that.
+    A task of ``left`` must give its rows in the same order when it is repeated, as a scan does.
     """
-    # Left rows do not see each other, so copies of one row may be spread in any order.
+    # Left rows do not see each other, so copies of one row may be spread by their position.
     probes = left.withColumns(
         {
             "_time": F.col(left_time),

@@ -1,31 +1,35 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.operators.slicing import Slicing
 from sensorloom.scratch import materialize
 
+# A task holds this many Arrow batches of links at a time: a million links by default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` of the undirected links (``a``, ``b``) a ``component``.
 
-    A component is named after one of its nodes. In each step every node merges into the neighbour
-    with the least hash, or stays. The graph shrinks by a constant factor in expectation, so even
-    a long chain takes a logarithmic number of steps.
+    A component is named after one of its nodes. Each task first turns the links that it sees into
+    stars. While stars of different tasks overlap, every node merges into the neighbour with the
+    least hash, or stays. That shrinks the graph by a constant factor in expectation, so even a
+    long chain takes a logarithmic number of steps.
     """
-    graph = _simplified(links)
-    merges = []
-    for step in count():
-        if graph.isEmpty():
-            break
-        merge = materialize(_merge_targets(graph, seed=step))
-        merges.append(merge)
-        graph = _simplified(_rename_ends(graph, merge))
-
-    components = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+    graph, merges = _stars(links), []
+    while _overlap(graph):
+        merges.append(materialize(_merge_targets(graph, seed=len(merges))))
+        graph = _stars(_rename_ends(graph, merges[-1]))
+
+    ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("component"))
+    components = ends.distinct()
     for merge in reversed(merges):
         later = components.withColumnRenamed("node", "target")
         resolved = Slicing.of(merge, ["target"], ["node"]).attach(merge, later, "left")
@@ -33,10 +37,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """Each link once, without loops, and with its lineage cut."""
+def _stars(links: DataFrame) -> DataFrame:
+    """Links from centres ``a`` to leaves ``b`` that connect the same nodes, with no lineage."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
+    return materialize(distinct.mapInArrow(_stars_in_task, distinct.schema))
+
+
+def _stars_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batched(batches, _BATCHES_AT_ONCE):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
+        nodes = ends.dictionary
+        centres = _least_connected(*np.split(ends.indices.to_numpy(), 2), len(nodes))
+        leaves = np.flatnonzero(centres != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(centres[leaves]), nodes.take(leaves)], held[0].schema)
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes numbered below ``size``, the least number that each is connected with."""
+    least = np.arange(size)
+    while (is_apart := least[a] != least[b]).any():
+        a, b = least[a[is_apart]], least[b[is_apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
+def _overlap(stars: DataFrame) -> bool:
+    """Whether some leaf has a further link."""
+    ends = stars.select(F.posexplode(F.array("a", "b")).alias("is_leaf", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
+    return not nodes.where((F.col("is_leaf") == 1) & (F.col("links") > 1)).isEmpty()
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:

@@ -117,6 +117,12 @@ class Slicing:
         counted = self._count_cuts(placed, SLICE, lambda cut: cut <= F.col("_position"))
         return counted.drop("_position")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` by slice. Once cached, they stay in place for every ``attach``."""
+        if not self.cuts:
+            return rows.repartition(*self.keys)
+        return self.assign(rows).repartition(*self.group)
+
     def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` with a table of one row per key, spreading large keys over their slices."""
         if not self.cuts:

@@ -31,17 +31,20 @@ from sensorloom.streaming.ingest import (
     start_aggregation,
     start_intake,
 )
-from sensorloom.streaming.runner import finish
+from sensorloom.streaming.runner import finish, follow
 from sensorloom.streaming.traffic import SERIES_TOTALS, start_series_totals
 
 MID_TOPIC = datetime(2025, 3, 5, 0, 0, 30, tzinfo=UTC)
 END_OF_TOPIC = datetime(2025, 3, 5, 6, tzinfo=UTC)
 
 
+def _whole_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).topic.read(spark)
+
+
 def _run_job(spark: SparkSession, data_dir: str, settings: JobSettings) -> Database:
     database = Database.scratch(spark)
-    topic = FolderTopic(Dataset(spark, data_dir).path("sensor_messages"))
-    run_telemetry_job(spark, topic, database, Start.EARLIEST, settings)
+    run_telemetry_job(spark, Dataset(spark, data_dir).topic, database, Start.EARLIEST, settings)
     return database
 
 
@@ -71,7 +74,7 @@ def stream_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages into the anomaly table, labelling each reading outside 0 to 100."""
     database = Database.scratch(spark)
-    finish(start_intake(Dataset(spark, data_dir).message_stream(), database))
+    finish(start_intake(follow(Dataset(spark, data_dir).topic, database), database))
     return database.table(ANOMALIES).read()
 
 
@@ -83,7 +86,7 @@ def stream_raw_landing(
     raw = database.table(RAW_READINGS)
     raw.append(to_raw_rows(data.readings), cluster=True)
     settings = JobSettings(detect_anomalies=False, land_raw=True, retention_clock=lambda: as_of)
-    finish(start_intake(data.message_stream(), database, settings))
+    finish(start_intake(follow(data.topic, database), database, settings))
     expire(raw, as_of)
     return from_raw_rows(raw.read())
 
@@ -97,8 +100,7 @@ def resume_after_stop(
 
     def receive_and_run(arrivals: DataFrame) -> None:
         topic.publish(arrivals)
-        stream = topic.stream(spark, Start.EARLIEST, database.progress_folder("source"))
-        finish(start_aggregation(stream, database))
+        finish(start_aggregation(follow(topic, database), database))
 
     is_early = F.col("received_at") < instant(stop_at)
     receive_and_run(source.where(is_early))
@@ -120,8 +122,7 @@ def start_from_latest(
     is_backlog = F.col("received_at") < instant(first_start)
     for arrivals in (source.where(is_backlog), source.where(~is_backlog)):
         topic.publish(arrivals)
-        stream = topic.stream(spark, start_at, database.progress_folder("source"))
-        finish(start_series_totals(stream, database))
+        finish(start_series_totals(follow(topic, database, start_at), database))
     return database.table(SERIES_TOTALS).read()
 
 
@@ -130,7 +131,7 @@ def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Database.scratch(spark).table(RAW_READINGS.with_columns("msg_offset bigint"))
     offset = payload = None
     try:
-        ingest_strictly(Dataset(spark, data_dir).messages, raw)
+        ingest_strictly(_whole_topic(spark, data_dir), raw)
     except BadMessageError as error:
         offset, payload = error.offset, error.payload
     return raw.read().agg(
@@ -146,19 +147,19 @@ def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild exactly the aggregates of a message-by-message run, late drops included."""
     database = Database.scratch(spark)
-    replay_topic(Dataset(spark, data_dir).messages, database)
+    replay_topic(_whole_topic(spark, data_dir), database)
     return database.table(MINUTE_AGGREGATES).read()
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw JSON messages into typed readings, with lenient conversions and defaults."""
-    return messages.parse(Dataset(spark, data_dir).messages)
+    return messages.parse(_whole_topic(spark, data_dir))
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot become readings, each with its reason."""
     quarantine = Database.scratch(spark).table(QUARANTINE)
-    quarantine.append(messages.rejected(messages.validate(Dataset(spark, data_dir).messages, ())))
+    quarantine.append(messages.rejected(messages.validate(_whole_topic(spark, data_dir), ())))
     return quarantine.read()
 
 
@@ -190,24 +191,24 @@ def salvage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that devices send, to notice changes of format and data that goes unused."""
-    return ingest_quality.field_census(Dataset(spark, data_dir).messages)
+    return ingest_quality.field_census(_whole_topic(spark, data_dir))
 
 
 def message_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per device how often the parser silently defaults or coerces a numeric field."""
-    return ingest_quality.field_quality(Dataset(spark, data_dir).messages)
+    return ingest_quality.field_quality(_whole_topic(spark, data_dir))
 
 
 def ingest_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the topic by hour: volume, rejects, resends, and keys at odds with their payload."""
-    return ingest_quality.hourly_health(Dataset(spark, data_dir).messages)
+    return ingest_quality.hourly_health(_whole_topic(spark, data_dir))
 
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each device's delay from reading to receipt, to find wrong clocks and slow links."""
-    return clocks.delay_profiles(Dataset(spark, data_dir).messages)
+    return clocks.delay_profiles(_whole_topic(spark, data_dir))
 
 
 def corrected_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give better times to the messages of clocks that are off, reset, or count in seconds."""
-    return clocks.time_corrections(Dataset(spark, data_dir).messages)
+    return clocks.time_corrections(_whole_topic(spark, data_dir))

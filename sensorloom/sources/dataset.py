@@ -1,10 +1,11 @@
 """A folder of telemetry tables in Parquet, each a file or a folder called ``<table>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import schemas
+from sensorloom.files import Folder
+from sensorloom.sources.parquet import stream_parquet
+from sensorloom.sources.topics import FolderTopic
 
 TABLES = {
     "sensor_messages": schemas.MESSAGES,
@@ -14,6 +15,9 @@ TABLES = {
     "threshold_rules": schemas.THRESHOLD_RULES,
 }
 
+# By default Spark gives a task no less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,9 +30,13 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self._spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def stream(self, table: str) -> DataFrame:
+        """A table as a stream in which all rows are waiting at the start."""
+        return stream_parquet(self._spark, self.path(table), TABLES[table])
+
     @property
     def messages(self) -> DataFrame:
-        """The topic: one row per raw message."""
+        """One row per raw message."""
         return self.read("sensor_messages")
 
     @property
@@ -51,22 +59,13 @@ class Dataset:
         """Hand-kept bounds per sensor type."""
         return self.read("threshold_rules")
 
-    def message_stream(self) -> DataFrame:
-        """The messages as a stream in which all are waiting at the start."""
-        return stream_parquet(self._spark, self.path("sensor_messages"), schemas.MESSAGES)
+    @property
+    def topic(self) -> FolderTopic:
+        """The messages as a topic, spread over all cores if its files would leave most idle."""
+        path = self.path("sensor_messages")
+        cores = self._spark.sparkContext.defaultParallelism
+        splits = Folder(self._spark, path).size() / _SMALLEST_SPLIT_BYTES
+        return FolderTopic(path, tasks=cores if 0.25 < splits < cores / 2 else None)
 
     def reading_stream(self) -> DataFrame:
-        """The readings as a stream in which all are waiting at the start."""
-        return stream_parquet(self._spark, self.path("sensor_readings"), schemas.READINGS)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema, files_per_delivery: int | None = None
-) -> DataFrame:
-    """Stream a Parquet folder, oldest files first, or a single Parquet file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", path.rstrip("/"))
-    return reader.parquet(literal + "{}")
+        return self.stream("sensor_readings")

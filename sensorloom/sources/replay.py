@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from sensorloom.files import Folder
 from sensorloom.scratch import PARQUET_SETTINGS, scratch_path
 from sensorloom.session import preferring
-from sensorloom.sources.dataset import stream_parquet
+from sensorloom.sources.parquet import stream_parquet
 
 
 def replay(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.files import Folder
-from sensorloom.sources.dataset import stream_parquet
+from sensorloom.sources.parquet import stream_parquet
 
 
 class Start(StrEnum):
@@ -26,27 +26,30 @@ class Start(StrEnum):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files that producers add to a folder and never change."""
+    """Messages in Parquet files that producers add to a folder and never change.
+
+    Parsing costs several times as much as a shuffle. So where there are too few files to occupy
+    the cores, name the number of ``tasks`` over which the messages are to be spread first.
+    """
 
     path: str
     files_per_delivery: int | None = None
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far. No job's progress is touched."""
-        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
+        return self._spread(spark.read.schema(schemas.MESSAGES).parquet(self.path))
 
     def stream(self, spark: SparkSession, start: Start, progress_folder: str) -> DataFrame:
         """Follow the topic. Where the job first started is remembered in ``progress_folder``."""
         backlog = self._backlog(spark, Start(start), Folder(spark, progress_folder))
         messages = stream_parquet(spark, self.path, schemas.MESSAGES, self.files_per_delivery)
-        if not backlog:
-            return messages
-        # A condition on file metadata skips the files without opening them.
-        modified = F.unix_millis("_metadata.file_modification_time")
-        is_new_name = ~F.col("_metadata.file_name").isin(backlog["newest_files"])
-        return messages.where(
-            (modified > backlog["modified_ms"]) | (modified == backlog["modified_ms"]) & is_new_name
-        )
+        if backlog:
+            # A condition on file metadata skips the files without opening them.
+            age = backlog["modified_ms"] - F.unix_millis("_metadata.file_modification_time")
+            is_new_name = ~F.col("_metadata.file_name").isin(backlog["newest_files"])
+            messages = messages.where((age < 0) | (age == 0) & is_new_name)
+        return self._spread(messages)
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages. They bring their own ``msg_offset``; ``received_at`` defaults to now."""
@@ -55,6 +58,9 @@ class FolderTopic:
         columns = ("msg_offset", "msg_key", "payload", "received_at")
         messages.select(*columns).write.mode("append").parquet(self.path)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.tasks, "msg_offset") if self.tasks else messages
+
     def _backlog(self, spark: SparkSession, start: Start, progress: Folder) -> dict:
         """The end of the files to skip, fixed at the first start; empty if none are skipped."""
         if (saved := progress.read_text("start.json")) is not None:
@@ -77,12 +83,13 @@ class KafkaTopic:
     """A Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
     Offsets order the messages of one partition. Messages are keyed by device, so that is the
-    arrival order of each device.
+    arrival order of each device. With ``tasks``, partitions are read in about that many pieces.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far. No job's progress is touched."""
@@ -104,6 +111,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": Start(start).value,
+            **({"minPartitions": str(self.tasks)} if self.tasks else {}),
             **self.options,
         }
 
@@ -111,14 +119,14 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def topic_at(address: str) -> Topic:
+def topic_at(address: str, tasks: int | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in the folder with that path."""
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address, tasks=tasks)
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"))
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), tasks=tasks)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ import dataclasses
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorloom.functions.times import HOUR, period_number, utc_date
-from sensorloom.scratch import PARQUET_SETTINGS
+from sensorloom.scratch import PARQUET_SETTINGS, cached
 from sensorloom.session import preferring
 
 LOAD_ID = "load_id"
@@ -98,15 +97,6 @@ class Load(NamedTuple):
         return cls(int(number), kind == "replace", label, attempt)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for the length of the block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Table:
     """A catalog table. Partitions are named by their value as text, such as ``2025-03-04``."""
 

@@ -29,13 +29,13 @@ from sensorloom.analytics.strict import readings_until_bad_message
 from sensorloom.analytics.thresholds import detect
 from sensorloom.functions.times import MINUTE
 from sensorloom.functions.values import NORMAL, Bounds
+from sensorloom.scratch import cached
 from sensorloom.sources.topics import Start, Topic, topic_at
 from sensorloom.storage import database as tables
 from sensorloom.storage.database import Database, to_raw_rows
 from sensorloom.storage.sql_database import SQL_AGGREGATES, SQL_ANOMALIES, SqlDatabase, SqlTable
-from sensorloom.storage.tables import cached
 from sensorloom.storage.upkeep import drop_expired_hours
-from sensorloom.streaming.runner import RunReport, Sink, finish, start
+from sensorloom.streaming.runner import RunReport, Sink, finish, follow, start
 from sensorloom.streaming.windows import closed_windows
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def run_telemetry_job(
     """Run the whole job, creating missing tables and resuming from any saved progress."""
     topic = topic_at(source) if isinstance(source, str) else source
     database = Database(spark, target) if isinstance(target, str) else target
-    messages = topic.stream(spark, start_at, database.progress_folder("source"))
+    messages = follow(topic, database, start_at)
     intake = start_intake(messages, database, settings)
     try:
         return finish(start_aggregation(messages, database, settings), intake)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.times import duration_text
 from sensorloom.session import preferring
+from sensorloom.sources.topics import Start, Topic
 from sensorloom.storage.database import Database
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,11 @@ _MOUNTED_DISK_SETTINGS = {
 }
 
 
+def follow(topic: Topic, database: Database, start_at: Start = Start.EARLIEST) -> DataFrame:
+    """The messages of ``topic`` as a stream, for the jobs that keep progress in ``database``."""
+    return topic.stream(database.spark, start_at, database.progress_folder("source"))
+
+
 def start(
     rows: DataFrame,
     database: Database,

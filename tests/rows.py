@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import schemas
 from sensorloom.functions.times import EPOCH, MILLISECOND
-from sensorloom.sources.dataset import TABLES, stream_parquet
+from sensorloom.sources.dataset import TABLES
+from sensorloom.sources.parquet import stream_parquet
 
 START = datetime(2025, 3, 4, tzinfo=UTC)
 
