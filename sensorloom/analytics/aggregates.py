@@ -80,6 +80,26 @@ def rollup(aggregates: DataFrame, length: timedelta, start_name: str) -> DataFra
     )
 
 
+def minutes_with_rivals(versions: DataFrame) -> DataFrame:
+    """The minutes of a series that have several current rows, which rollups would all count.
+
+    A replay replaces a row only if it arrives at the same event time. ``surplus_readings`` is
+    what the other rows add to the count of the last one inserted.
+    """
+    last_count = F.max_by("reading_count", "insert_seq")
+    return (
+        current_aggregates(versions)
+        .groupBy(*SERIES, floor_time("event_time", MINUTE).alias("minute_start"))
+        .agg(
+            F.count("*").alias("current_rows"),
+            F.max("insert_seq").alias("last_insert_seq"),
+            last_count.alias("reading_count"),
+            (F.sum("reading_count") - last_count).alias("surplus_readings"),
+        )
+        .where(F.col("current_rows") > 1)
+    )
+
+
 def audit_counts(readings: DataFrame, versions: DataFrame) -> DataFrame:
     """Per series and day, how the stored counts of its minutes compare with the raw readings."""
     raw = readings.select(*SERIES, F.col("reading_time").alias("event_time"), F.lit(1).alias("raw"))

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.analytics.lateness import ALLOWANCE
-from sensorloom.analytics.messages import accepted_with_fields
+from sensorloom.analytics.lateness import ALLOWANCE, closing_time
+from sensorloom.analytics.messages import accepted_with_fields, validate
 from sensorloom.functions.payload import Field
-from sensorloom.functions.times import DAY, MILLISECOND, SECOND
+from sensorloom.functions.times import DAY, MILLISECOND, SECOND, seconds_between
 from sensorloom.functions.values import sum_or_zero
+from sensorloom.operators.folds import greatest
 from sensorloom.operators.ranks import COPIES, histogram, value_at_percent, with_ranks
-from sensorloom.operators.slicing import Slicing
+from sensorloom.operators.slicing import Reach, Slicing
 from sensorloom.scratch import materialize
 
 _DEVICE = ("device_id",)
@@ -87,3 +88,37 @@ def time_corrections(
         .select(*stamps.columns, "outcome.*")
         .where(F.col("corrected_time").isNotNull())
     )
+
+
+def losses_to_fast_clocks(messages: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFrame:
+    """Per device, the readings that the aggregation drops because that device's clock runs ahead.
+
+    Such a reading would have found its minute open if no reading had moved the stream's clock past
+    its own time of receipt. It is charged to the message that had set the clock.
+    """
+    readings = materialize(
+        validate(messages, ["device_id", "reading_time"])
+        .where(F.col("reason").isNull())
+        .select("msg_offset", "device_id", "reading_time", "received_at")
+    )
+    first_to_arrive = F.bitwise_not("msg_offset")
+    clocks = Slicing.of(readings, [], ["msg_offset"]).scan(
+        readings,
+        setter=(
+            greatest(F.struct("reading_time", first_to_arrive, "device_id", "received_at")),
+            Reach.BEFORE,
+        ),
+        fair_clock=(greatest(F.least("reading_time", "received_at")), Reach.BEFORE),
+    )
+    closing = closing_time(allowance)
+    lead = seconds_between("setter.received_at", "setter.reading_time")
+    return (
+        clocks.where((F.col("setter.reading_time") >= closing) & (F.col("fair_clock") < closing))
+        .withColumnRenamed("device_id", "loser")
+        .groupBy("setter.device_id")
+        .agg(
+            F.count("*").alias("dropped_readings"),
+            F.count_distinct("loser").alias("affected_devices"),
+            F.max(lead).alias("max_lead_seconds"),
+        )
+    )

@@ -27,9 +27,13 @@ def with_newest_seen(readings: DataFrame, arrival: str = "reading_id") -> DataFr
     return slicing.scan(readings, newest_seen=(greatest("reading_time"), Reach.BEFORE)).drop(SLICE)
 
 
+def closing_time(allowance: timedelta) -> Column:
+    """The time on the clock at which a reading's minute closes."""
+    return shift(floor_time("reading_time", MINUTE), MINUTE + allowance)
+
+
 def _is_dropped(allowance: timedelta) -> Column:
-    closing_time = shift(floor_time("reading_time", MINUTE), MINUTE + allowance)
-    return F.coalesce(F.col("newest_seen") >= closing_time, F.lit(False))
+    return F.coalesce(F.col("newest_seen") >= closing_time(allowance), F.lit(False))
 
 
 def find_late_readings(readings: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFrame:

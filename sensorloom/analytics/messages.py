@@ -1,12 +1,14 @@
 """From raw messages to readings and back. All of it runs on batches and on streams alike."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.payload import Field, is_blank, is_json_object, with_fields
+from sensorloom.functions.times import shift
 from sensorloom.schemas import SERIES
 
 MESSAGE_COLUMNS = ("msg_offset", "msg_key", "payload", "received_at")
@@ -24,10 +26,13 @@ class OnBadMessage(StrEnum):
     FAIL = "fail"
 
 
-def validate(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
+def validate(
+    messages: DataFrame, columns: Sequence[str] = READING_COLUMNS, max_lead: timedelta | None = None
+) -> DataFrame:
     """Every message with its reading's ``columns`` and a ``reason``, null unless it is rejected.
 
     Only the payload fields behind ``columns`` are decoded, so ask for no more than is needed.
+    With ``max_lead``, a reading dated further than that ahead of its receipt is rejected too.
     """
     fields = {"timestamp" if name == "reading_time" else name for name in (*SERIES, *columns)}
     reason = (
@@ -35,6 +40,10 @@ def validate(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> D
         .when(Field("device_id").is_missing(), "no_device_id")
         .when(Field("sensor_type").is_missing(), "no_sensor_type")
     )
+    if max_lead is not None:
+        fields.add("timestamp")
+        is_ahead = _convert("reading_time") > shift("received_at", max_lead)
+        reason = reason.when(is_ahead, "dated_ahead")
     return with_fields(messages, sorted(fields)).select(
         *MESSAGE_COLUMNS, *(_convert(name).alias(name) for name in columns), reason.alias("reason")
     )
@@ -78,9 +87,10 @@ def parse(
     messages: DataFrame,
     columns: Sequence[str] = READING_COLUMNS,
     on_bad: OnBadMessage = OnBadMessage.QUARANTINE,
+    max_lead: timedelta | None = None,
 ) -> DataFrame:
     """One reading per accepted message. Others are left to ``rejected``, or fail the query."""
-    validated = validate(messages, columns)
+    validated = validate(messages, columns, max_lead)
     if OnBadMessage(on_bad) is OnBadMessage.FAIL:
         complaint = F.format_string(
             "message %s is rejected (%s): %s", "msg_offset", "reason", "payload"
@@ -124,7 +134,9 @@ def salvage(quarantined: DataFrame) -> DataFrame:
     """
     is_broken = F.col("reason") == "not_json_object"
     closed = F.regexp_replace("payload", r",[^,]*+\z", "}")
-    mended = quarantined.withColumn("payload", F.coalesce(F.when(is_broken, closed), "payload"))
+    mended = quarantined.where(F.col("reason") != "dated_ahead").withColumn(
+        "payload", F.coalesce(F.when(is_broken, closed), "payload")
+    )
     device_id = F.coalesce(_convert("device_id"), "msg_key")
     has_series = device_id.isNotNull() & ~Field("sensor_type").is_missing()
     has_measurement = Field("value").is_numeric() & Field("timestamp").is_numeric()

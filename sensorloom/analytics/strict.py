@@ -1,9 +1,8 @@
 """Strict ingest: the first bad message stops everything after it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sensorloom.analytics.messages import accepted, rejected
+from sensorloom.analytics.messages import rejected
 
 
 class BadMessageError(ValueError):
@@ -16,11 +15,8 @@ class BadMessageError(ValueError):
         self.payload = payload
 
 
-def readings_until_bad_message(validated: DataFrame) -> tuple[DataFrame, BadMessageError | None]:
-    """The readings before the first rejected message, and the error to raise once they are safe."""
+def first_bad_message(validated: DataFrame) -> BadMessageError | None:
+    """The error for the first rejected message, to raise once the readings before it are safe."""
     bad = rejected(validated).select("msg_offset", "reason", "payload")
-    first_bad = bad.orderBy("msg_offset").first()
-    if first_bad is None:
-        return accepted(validated), None
-    before = validated.where(F.col("msg_offset") < first_bad["msg_offset"])
-    return accepted(before), BadMessageError(*first_bad)
+    first = bad.orderBy("msg_offset").first()
+    return first and BadMessageError(*first)

@@ -14,7 +14,7 @@ from sensorloom.functions.values import NORMAL, Bounds
 from sensorloom.plans.catalog import all_jobs
 from sensorloom.session import build_session
 from sensorloom.sources.dataset import Dataset
-from sensorloom.sources.topics import Start, topic_at
+from sensorloom.sources.topics import Start, Topic, topic_at
 from sensorloom.storage import database as tables
 from sensorloom.storage import loading, upkeep
 from sensorloom.storage.database import Database
@@ -47,6 +47,10 @@ def _database(args: Namespace) -> Database:
     return Database(_session(_LASTING_CATALOG), args.database, args.location)
 
 
+def _topic(args: Namespace) -> Topic:
+    return topic_at(args.topic, args.tasks)
+
+
 def set_up(args: Namespace) -> None:
     """Create the database and its tables, check access, and list what they hold."""
     database = _database(args)
@@ -62,13 +66,14 @@ def ingest(args: Namespace) -> None:
         on_bad=args.on_bad,
         window=args.window,
         allowance=args.allowance,
+        max_lead=args.max_lead,
         event_time=args.event_time,
         bounds=Bounds(*args.bounds),
         land_raw=args.land_raw,
         sql_database=SqlDatabase.from_environment(),
     )
     database = _database(args)
-    for report in run_telemetry_job(database.spark, args.topic, database, args.start, settings):
+    for report in run_telemetry_job(database.spark, _topic(args), database, args.start, settings):
         print(report)
 
 
@@ -76,23 +81,23 @@ def watch(args: Namespace) -> None:
     """Show a topic's anomalies on the console as they come, writing no table."""
     database = Database.scratch(_session())
     settings = JobSettings(every=args.every, bounds=Bounds(*args.bounds))
-    finish(watch_anomalies(follow(args.topic, database, args.start), database, settings))
+    finish(watch_anomalies(follow(_topic(args), database, args.start), database, settings))
 
 
 def peek(args: Namespace) -> None:
     """Show the first messages of a topic."""
-    messages.peek(args.topic.read(_session()), args.count).show(args.count, truncate=False)
+    messages.peek(_topic(args).read(_session()), args.count).show(args.count, truncate=False)
 
 
 def publish(args: Namespace) -> None:
     """Send a dataset's readings to a topic as JSON messages."""
-    args.topic.publish(messages.encode(Dataset(_session(), args.data_dir).readings))
+    _topic(args).publish(messages.encode(Dataset(_session(), args.data_dir).readings))
 
 
 def replay(args: Namespace) -> None:
     """Rebuild, in a new database, the aggregates of a message-by-message run over a topic."""
     database = _database(args)
-    loading.replay_topic(args.topic.read(database.spark), database)
+    loading.replay_topic(_topic(args).read(database.spark), database)
 
 
 def latest(args: Namespace) -> None:
@@ -159,9 +164,8 @@ def _parser() -> ArgumentParser:
     database, topic, stream = (ArgumentParser(add_help=False) for _ in range(3))
     database.add_argument("--database", default=tables.DEFAULT_NAME)
     database.add_argument("--location", help="the folder of a new database")
-    topic.add_argument(
-        "--topic", type=topic_at, default=DEFAULT_SOURCE, help="kafka://host:port/name or a folder"
-    )
+    topic.add_argument("--topic", default=DEFAULT_SOURCE, help="kafka://host:port/name or a folder")
+    topic.add_argument("--tasks", type=int, help="spread a narrow topic over this many tasks")
     stream.add_argument("--start", type=Start, choices=Start, default=Start.LATEST)
     stream.add_argument("--every", type=seconds, help="keep running, at intervals of seconds")
     stream.add_argument(
@@ -175,6 +179,7 @@ def _parser() -> ArgumentParser:
     option("--on-bad", choices=list(messages.OnBadMessage), default=defaults.on_bad)
     option("--window", type=seconds, default=defaults.window, help="in seconds")
     option("--allowance", type=seconds, default=defaults.allowance, help="in seconds")
+    option("--max-lead", type=seconds, help="reject readings dated more seconds ahead of receipt")
     option("--event-time", choices=list(EventTime), default=defaults.event_time)
     option("--land-raw", action="store_true", help="keep every reading for one day")
 

@@ -212,3 +212,8 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give better times to the messages of clocks that are off, reset, or count in seconds."""
     return clocks.time_corrections(_whole_topic(spark, data_dir))
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose fast clocks close minutes early, and count the readings so lost."""
+    return clocks.losses_to_fast_clocks(_whole_topic(spark, data_dir))

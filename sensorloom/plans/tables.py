@@ -91,6 +91,15 @@ def backfill_aggregates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def backfill_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect anomalies in landed readings, and add those that the anomaly table lacks."""
+    data = Dataset(spark, data_dir)
+    target = Database.scratch(spark).table(ANOMALIES)
+    target.append(data.anomalies, cluster=True)
+    upkeep.add_missing_anomalies(data.readings, target)
+    return target.read()
+
+
 def rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current minute aggregates into hourly ones."""
     current = aggregates.current_aggregates(Dataset(spark, data_dir).aggregates)
@@ -115,6 +124,11 @@ def audit_aggregate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.audit_counts(data.readings, data.aggregates)
 
 
+def conflicting_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the minutes that replays left with several rows, and that rollups count too often."""
+    return aggregates.minutes_with_rivals(Dataset(spark, data_dir).aggregates)
+
+
 def audit_anomaly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the anomaly table against the aggregates for lost, repeated or unfounded rows."""
     data = Dataset(spark, data_dir)

@@ -3,16 +3,18 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorloom.analytics.lateness import ALLOWANCE, aggregate_as_arrived
 from sensorloom.analytics.messages import (
     MEASUREMENT_COLUMNS,
     accepted,
+    parse,
     rejected,
     validate,
     without_accepted_payloads,
 )
-from sensorloom.analytics.strict import readings_until_bad_message
+from sensorloom.analytics.strict import first_bad_message
 from sensorloom.scratch import materialize
 from sensorloom.storage.database import MINUTE_AGGREGATES, QUARANTINE, Database, to_raw_rows
 from sensorloom.storage.tables import Table
@@ -20,8 +22,9 @@ from sensorloom.storage.tables import Table
 
 def ingest_strictly(messages: DataFrame, raw: Table, label: str = "") -> None:
     """Append the readings before the first bad message, then raise ``BadMessageError`` for it."""
-    readings, failure = readings_until_bad_message(validate(messages))
-    raw.append(to_raw_rows(readings), label)
+    failure = first_bad_message(validate(messages, ()))
+    good = messages.where(F.col("msg_offset") < failure.offset) if failure else messages
+    raw.append(to_raw_rows(parse(good)), label)
     if failure:
         raise failure
 

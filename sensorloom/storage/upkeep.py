@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.analytics.aggregates import aggregate_rows, current_aggregates, rollup
+from sensorloom.analytics.thresholds import detect
 from sensorloom.functions.times import DAY, EPOCH, HOUR, as_utc, instant, utc_date
-from sensorloom.functions.values import STATISTICS
+from sensorloom.functions.values import NORMAL, STATISTICS, Bounds
+from sensorloom.operators.slicing import Slicing
 from sensorloom.schemas import AGGREGATE_KEY, SERIES, VALUE_STATISTICS
 from sensorloom.storage.tables import Table, TableSpec, by_date
 
@@ -67,6 +69,14 @@ def backfill_aggregates(readings: DataFrame, aggregates: Table) -> None:
     aggregates.merge(aggregate_rows(readings), combine)
 
 
+def add_missing_anomalies(readings: DataFrame, anomalies: Table, bounds: Bounds = NORMAL) -> None:
+    """Append the anomalies of landed readings, unless their series, second and value are there."""
+    identity = (*SERIES, "anomaly_time", "sensor_value")
+    found = detect(readings, bounds, keep=["reading_id"])
+    stored = anomalies.read(anomalies.partitions_of(found)).select(*identity).distinct()
+    anomalies.append(Slicing.of(found, identity, ["reading_id"]).attach(found, stored, "left_anti"))
+
+
 def refresh_daily_rollup(versions: DataFrame, daily: Table) -> list[date]:
     """Recompute the days touched by inserts that ``daily`` has not seen, and name those days.
 

@@ -25,8 +25,9 @@ from sensorloom.analytics.messages import (
     validate,
     without_accepted_payloads,
 )
-from sensorloom.analytics.strict import readings_until_bad_message
+from sensorloom.analytics.strict import first_bad_message
 from sensorloom.analytics.thresholds import detect
+from sensorloom.files import Folder
 from sensorloom.functions.times import MINUTE
 from sensorloom.functions.values import NORMAL, Bounds
 from sensorloom.scratch import cached
@@ -52,13 +53,16 @@ def _wall_clock() -> datetime:
 class JobSettings:
     """How the job treats messages. Without ``every`` it handles what is waiting, and ends.
 
-    With ``sql_database``, aggregates and anomalies are delivered there as well.
+    With ``sql_database``, aggregates and anomalies are delivered there as well. One reading from
+    the future closes the minutes of every device up to its time; ``max_lead`` guards against that
+    by treating a reading as a bad message if it is dated that far ahead of its receipt.
     """
 
     every: timedelta | None = None
     on_bad: OnBadMessage = OnBadMessage.QUARANTINE
     window: timedelta = MINUTE
     allowance: timedelta = ALLOWANCE
+    max_lead: timedelta | None = None
     event_time: EventTime = EventTime.LAST_ARRIVAL
     bounds: Bounds = NORMAL
     detect_anomalies: bool = True
@@ -80,14 +84,15 @@ def run_telemetry_job(
     messages = follow(topic, database, start_at)
     intake = start_intake(messages, database, settings)
     try:
-        return finish(start_aggregation(messages, database, settings), intake)
+        aggregation = start_aggregation(messages, database, settings)
+        return finish(intake, aggregation, fail_fast=settings.every is not None)
     finally:
         intake.stop()
 
 
 def aggregate_messages(messages: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """The stream of aggregate table rows: one per series and window, when the window closes."""
-    readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad)
+    readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad, settings.max_lead)
     windows = closed_windows(
         readings, settings.window, allowance=settings.allowance, arrival="msg_offset"
     )
@@ -125,20 +130,29 @@ def start_intake(
         sinks.append(_raw_sink(database, settings.retention_clock))
     columns = READING_COLUMNS if settings.land_raw else MEASUREMENT_COLUMNS if sinks else ()
     quarantine = database.table(tables.QUARANTINE)
+    halts = Folder(database.spark, database.progress_folder("halts"))
+
+    def write(readings: DataFrame, label: str) -> None:
+        for sink in sinks:
+            sink(readings, label)
 
     def take_in(delivery: DataFrame, label: str) -> None:
         with cached(delivery):
-            if settings.on_bad == OnBadMessage.FAIL:
-                readings, failure = readings_until_bad_message(delivery)
-            else:
-                readings, failure = accepted(delivery), None
-                quarantine.append(rejected(delivery), label)
-            for sink in sinks:
-                sink(readings, label)
-        if failure:
-            raise failure
-
-    validated = without_accepted_payloads(validate(messages, columns))
+            readings, halt = accepted(delivery), halts.read_text(label)
+            failure = first_bad_message(delivery) if settings.on_bad == OnBadMessage.FAIL else None
+            if failure and halt is None:
+                halts.write_text(label, halt := str(failure.offset))
+            if halt is not None:
+                # What precedes a halt is a write of its own, so a lenient run can add the rest.
+                is_before = F.col("msg_offset") < int(halt)
+                write(readings.where(is_before), f"{label}_before_halt")
+                readings = readings.where(~is_before)
+            if failure:
+                raise failure
+            quarantine.append(rejected(delivery), label)
+            write(readings, label)
+
+    validated = without_accepted_payloads(validate(messages, columns, settings.max_lead))
     if not settings.land_raw:
         is_anomaly = settings.bounds.broken_by() if settings.detect_anomalies else F.lit(False)
         validated = validated.where(F.col("reason").isNotNull() | is_anomaly)
@@ -186,5 +200,5 @@ def watch_anomalies(
     def show(anomalies: DataFrame, _label: str) -> None:
         anomalies.show(rows, truncate=False)
 
-    readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad)
+    readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad, settings.max_lead)
     return start(detect(readings, settings.bounds), database, "watch", show, settings.every)

@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from sensorloom.functions.times import duration_text
 from sensorloom.session import preferring
 from sensorloom.sources.topics import Start, Topic
 from sensorloom.storage.database import Database
+from sensorloom.storage.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +75,13 @@ def start(
         )
 
 
+def start_appending(
+    rows: DataFrame, database: Database, table: TableSpec, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append each row of a stream to a table exactly once."""
+    return start(rows, database, table.name, database.table(table).append, every)
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What one query did in one run.
@@ -87,14 +97,23 @@ class RunReport:
     state_rows: int
 
 
-def finish(*queries: StreamingQuery) -> list[RunReport]:
-    """Wait until all ``queries`` have ended, logging late drops. If one fails, all are stopped."""
+def finish(*queries: StreamingQuery, fail_fast: bool = True) -> list[RunReport]:
+    """Wait until all ``queries`` have ended, logging late drops, and raise any failure.
+
+    With ``fail_fast`` a failure stops the other queries; without, they get as far as they can.
+    """
     tallies = [_Tally(query) for query in queries]
     try:
         while running := [query for query in queries if query.isActive]:
-            running[0].awaitTermination(1)
+            if fail_fast and any(query.exception() for query in queries):
+                break
+            with suppress(StreamingQueryException):
+                running[0].awaitTermination(1)
             for tally in tallies:
                 tally.catch_up()
+        for query in queries:
+            if failure := query.exception():
+                raise failure
         return [tally.catch_up() for tally in tallies]
     finally:
         for query in queries:
@@ -110,8 +129,6 @@ class _Tally:
         self._report = RunReport(query.name, 0, 0, 0, 0)
 
     def catch_up(self) -> RunReport:
-        if failure := self._query.exception():
-            raise failure
         for progress in self._query.recentProgress:
             if progress.batchId <= self._last_batch or "addBatch" not in progress.durationMs:
                 continue
