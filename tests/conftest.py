@@ -15,7 +15,8 @@ from tests.rows import write_dataset
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -103,5 +103,7 @@ class Feed:
         """Add the rows, and return the stream of the whole folder."""
         if rows:
             self._sent += 1
-            pq.write_table(arrow_table(rows, self._schema), self.path / f"{self._sent}.parquet")
+            draft = self.path / ".draft"
+            pq.write_table(arrow_table(rows, self._schema), draft)
+            draft.rename(self.path / f"{self._sent}.parquet")
         return stream_parquet(self._spark, str(self.path), self._schema)

@@ -1,32 +1,49 @@
 """Every ready-made job whose result is fixed exactly, against its plain SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from sensorloom.operators.slicing import SLICE_ROWS_SETTING
 from sensorloom.plans import has_plain_sql, plain_sql
 from sensorloom.plans.catalog import all_jobs
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = all_jobs()
-EXACT = [name for name in JOBS if has_plain_sql(name)]
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(plain_sql(name), data_dir))
+FLEETS = ("small", "awkward", "empty")
+CASES = [
+    (name, fleet) for name in JOBS for fleet in FLEETS if has_plain_sql(name) or fleet == "empty"
+]
+
+
+def check(spark, name: str, fleet: str, data_dir: str) -> None:
+    if fleet == "awkward":
+        spark.conf.set(SLICE_ROWS_SETTING, 7)
+    result = JOBS[name](spark, data_dir)
+    if has_plain_sql(name):
+        assert_same_rows(result, run_sql(plain_sql(name), data_dir))
+    else:
+        assert result.isEmpty()
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_fleet(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run several at a time, as one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_job]
+    folders = {fleet: request.getfixturevalue(f"{fleet}_dir") for fleet in FLEETS}
+    pool = ThreadPoolExecutor(max(spark.sparkContext.defaultParallelism // 2, 1))
+    yield {
+        (name, fleet): pool.submit(check, spark.newSession(), name, fleet, folders[fleet])
+        for name, fleet in ((case["name"], case["fleet"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_fleet_in_small_slices(spark, awkward_dir, small_slices, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("name, fleet", CASES)
+def test_job(checks, name, fleet):
+    checks[name, fleet].result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    if name in EXACT:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).isEmpty()
+def test_every_job_says_what_it_is_for():
+    assert [name for name, job in JOBS.items() if not job.__doc__] == []
