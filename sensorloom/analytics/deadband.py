@@ -94,8 +94,8 @@ class _Deadband:
         """The readings that some anchor would make the first kept, and where each leads."""
         table, times, values = _in_order(table)
         high, low = np.maximum.accumulate(values), np.minimum.accumulate(values)
-        # All readings before an entry fit into one band, and it is later, higher or lower.
-        fits = (high - low)[:-1] <= 2.001 * self.tolerance
+        # All readings before an entry fit into one band and hold, and it is later, higher or lower.
+        fits = ((high - low <= 2.001 * self.tolerance) & (times < times[0] + self.hold))[:-1]
         is_new = (np.diff(times) > 0) | (high[1:] > high[:-1]) | (low[1:] < low[:-1])
         entries = np.flatnonzero(np.concatenate([[True], fits & is_new]))
         exits = self._last_kept(times, values)[entries]

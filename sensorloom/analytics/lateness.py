@@ -4,27 +4,32 @@ The stream's clock is the greatest reading time seen so far, of any device. A mi
 the clock is an allowance past its end, and readings that come for it afterwards are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.analytics.aggregates import to_table_rows, window_aggregates
-from sensorloom.functions.times import MINUTE, SECOND, floor_time, seconds_between, shift
+from sensorloom.functions.times import (
+    MINUTE,
+    SECOND,
+    floor_time,
+    period_number,
+    seconds_between,
+    shift,
+)
 from sensorloom.functions.values import sum_or_zero
-from sensorloom.operators.folds import greatest
+from sensorloom.operators.folds import greatest, least
 from sensorloom.operators.slicing import SLICE, Reach, Slicing
 from sensorloom.schemas import SERIES
+from sensorloom.scratch import materialize
 
 ALLOWANCE = 5 * SECOND
 ALLOWANCES_TO_COMPARE = (0, 5, 30, 60, 300, 3600)
 
-
-def with_newest_seen(readings: DataFrame, arrival: str = "reading_id") -> DataFrame:
-    """Add ``newest_seen``, the clock as each reading found it; null for the first reading."""
-    slicing = Slicing.of(readings, [], [arrival])
-    return slicing.scan(readings, newest_seen=(greatest("reading_time"), Reach.BEFORE)).drop(SLICE)
+# About a year of minutes, each a row of a few integers.
+MAX_BROADCAST_MINUTES = 2**19
 
 
 def closing_time(allowance: timedelta) -> Column:
@@ -32,14 +37,11 @@ def closing_time(allowance: timedelta) -> Column:
     return shift(floor_time("reading_time", MINUTE), MINUTE + allowance)
 
 
-def _is_dropped(allowance: timedelta) -> Column:
-    return F.coalesce(F.col("newest_seen") >= closing_time(allowance), F.lit(False))
-
-
 def find_late_readings(readings: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFrame:
     """The readings over ``allowance`` behind the clock, and whether their minute had closed."""
     return (
-        with_newest_seen(readings)
+        Slicing.of(readings, [], ["reading_id"])
+        .scan(readings, newest_seen=(greatest("reading_time"), Reach.BEFORE))
         .where(F.col("newest_seen") > shift("reading_time", allowance))
         .select(
             "reading_id",
@@ -47,33 +49,62 @@ def find_late_readings(readings: DataFrame, allowance: timedelta = ALLOWANCE) ->
             "reading_time",
             "newest_seen",
             seconds_between("reading_time", "newest_seen").alias("behind_seconds"),
-            _is_dropped(allowance).alias("dropped"),
+            (F.col("newest_seen") >= closing_time(allowance)).alias("dropped"),
         )
     )
 
 
+def with_closers(
+    readings: DataFrame,
+    arrival: str,
+    allowances: Mapping[str, timedelta],
+    max_broadcast_minutes: int = MAX_BROADCAST_MINUTES,
+) -> DataFrame:
+    """Add each reading's ``minute`` and, per named allowance, the ``arrival`` that closed it.
+
+    That is null for a minute that stays open. It is worked out on one row per minute, so the
+    readings need not be put in order.
+    """
+    numbered = readings.withColumn("minute", period_number("reading_time", MINUTE))
+    oldest_left_open = [
+        period_number(shift("reading_time", -allowance), MINUTE).alias(name)
+        for name, allowance in allowances.items()
+    ]
+    first_under = [F.min(F.when(F.col("under") == n, F.col("first"))).alias(n) for n in allowances]
+    minutes = materialize(
+        numbered.groupBy("minute", *oldest_left_open)
+        .agg(F.min(arrival).alias("first"))
+        .unpivot("first", ["minute", *allowances], "under", "minute")
+        .groupBy("minute")
+        .agg(*first_under)
+    )
+    first_later = {name: (least(name), Reach.AFTER) for name in allowances}
+    closers = Slicing.of(minutes, [], ["minute"]).scan(minutes, **first_later).drop(SLICE)
+    if minutes.count() <= max_broadcast_minutes:
+        return numbered.join(F.broadcast(closers), "minute")
+    return Slicing.of(numbered, ["minute"], [arrival]).attach(numbered, closers)
+
+
 def losses_by_allowance(
     readings: DataFrame, allowance_seconds: Sequence[int] = ALLOWANCES_TO_COMPARE
 ) -> DataFrame:
     """For each allowance, the readings dropped and the series' minutes damaged or wholly lost."""
-    dropped = {seconds: f"dropped_{seconds}" for seconds in allowance_seconds}
+    allowances = {f"after_{seconds}": seconds * SECOND for seconds in allowance_seconds}
+    dropped = [F.count_if(F.col("reading_id") > F.col(name)).alias(name) for name in allowances]
     minutes = (
-        with_newest_seen(readings)
-        .groupBy(*SERIES, floor_time("reading_time", MINUTE))
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.count_if(_is_dropped(s * SECOND)).alias(name) for s, name in dropped.items()),
-        )
+        with_closers(readings, "reading_id", allowances)
+        .groupBy(*SERIES, "minute")
+        .agg(F.count("*").alias("readings"), *dropped)
     )
     outcomes = [
         F.struct(
-            F.lit(seconds).alias("allowance_seconds"),
+            F.lit(allowance // SECOND).alias("allowance_seconds"),
             sum_or_zero(name).alias("dropped_readings"),
             F.try_divide(F.sum(name), F.sum("readings")).alias("dropped_share"),
             F.count_if(F.col(name) > 0).alias("damaged_minutes"),
             F.count_if(F.col(name) == F.col("readings")).alias("lost_minutes"),
         )
-        for seconds, name in dropped.items()
+        for name, allowance in allowances.items()
     ]
     return minutes.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
@@ -82,7 +113,6 @@ def aggregate_as_arrived(
     readings: DataFrame, arrival: str = "reading_id", allowance: timedelta = ALLOWANCE
 ) -> DataFrame:
     """The aggregate rows of a stream that moves its clock after every single reading."""
-    on_time = with_newest_seen(readings, arrival).where(~_is_dropped(allowance))
-    final_clock = readings.agg(F.max("reading_time")).scalar()
-    windows = window_aggregates(on_time, MINUTE, arrival)
-    return to_table_rows(windows.where(shift("window_end", allowance) <= final_clock))
+    closed = with_closers(readings, arrival, {"closer": allowance})
+    on_time = closed.where(F.col(arrival) < F.col("closer"))
+    return to_table_rows(window_aggregates(on_time, MINUTE, arrival))

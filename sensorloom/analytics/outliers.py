@@ -88,9 +88,8 @@ def median_outliers(readings: DataFrame, score_limit: float = 3.5) -> DataFrame:
     """
     finite = readings.where(is_finite()).select(*READING)
     values = histogram(finite, SERIES, "value")
-    medians = with_ranks(values, SERIES, "value").groupBy(*SERIES).agg(
-        median("value").alias("median_value")
-    )
+    ranked = with_ranks(values, SERIES, "value")
+    medians = ranked.groupBy(*SERIES).agg(median("value").alias("median_value"))
     distances = materialize(
         Slicing.of(values, SERIES, ["value"])
         .attach(values, medians)
@@ -160,27 +159,31 @@ def stuck_periods(
 def daily_drift(readings: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each series' day and the day before."""
     keys = (*SERIES, "reading_date")
+    dated = readings.where(is_finite()).withColumn("reading_date", utc_date("reading_time"))
     # Each value is compared twice: on its own day, and as the past of the next day.
     entries = (
-        readings.where(is_finite())
+        histogram(dated, keys, "value")
         .withColumn("age", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("reading_date", F.date_add(utc_date("reading_time"), "age"))
-    )
-    counts = entries.groupBy(*keys, "value").agg(
-        F.count_if(F.col("age") == 0).alias("today"), F.count_if(F.col("age") == 1).alias("before")
+        .withColumn("reading_date", F.date_add("reading_date", "age"))
+    )
+    slicing = Slicing.of(entries, keys, ["value"])
+    counts = (
+        slicing.assign(slicing.arrange(entries))
+        .groupBy(*slicing.group, "value")
+        .agg(
+            F.sum((1 - F.col("age")) * F.col(COPIES)).alias("today"),
+            F.sum(F.col("age") * F.col(COPIES)).alias("before"),
+        )
     )
-    cumulated = Slicing.of(entries, keys, ["value"]).scan(
+    cumulated = slicing.scan(
         counts,
         today_up_to=(total("today"), Reach.THROUGH),
         before_up_to=(total("before"), Reach.THROUGH),
         reading_count=(total("today"), Reach.ALL),
         previous_count=(total("before"), Reach.ALL),
     )
-    distance = F.abs(
-        F.try_divide("today_up_to", "reading_count") - F.try_divide(
-            "before_up_to", "previous_count"
-        )
-    )
+    today_share = F.try_divide("today_up_to", "reading_count")
+    distance = F.abs(today_share - F.try_divide("before_up_to", "previous_count"))
     return (
         cumulated.where((F.col("reading_count") > 0) & (F.col("previous_count") > 0))
         .groupBy(*keys, "reading_count", "previous_count")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import DAY, MINUTE, QUARTER_HOUR, floor_time, period_number
-from sensorloom.functions.values import NORMAL, Bounds
+from sensorloom.functions.values import NORMAL, Bounds, clamp
 from sensorloom.operators.folds import between_parts, greatest, total
 from sensorloom.operators.ranks import midpoint
 from sensorloom.operators.slicing import Reach, Slicing
@@ -110,15 +110,11 @@ def room_correlations(
     varies = F.least(*(F.max(f"max_{side}") - F.min(f"min_{side}") for side in "ab")) >= min_span
     spread = F.sqrt(comoment("aa", "mean_a", "mean_a") * comoment("bb", "mean_b", "mean_b"))
     pearson = F.try_divide(comoment("ab", "mean_a", "mean_b"), spread)
+    correlation = F.when(varies, clamp(pearson, -1.0, 1.0))
     return (
         tiles.applyInArrow(_tile_moments, _PAIR_SCHEMA)
         .groupBy(*_PAIR)
-        .agg(
-            F.sum("n").alias("shared_minutes"),
-            F.when(
-                varies, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))
-            ).alias("correlation"),
-        )
+        .agg(F.sum("n").alias("shared_minutes"), correlation.alias("correlation"))
         .where(F.col("shared_minutes") >= min_minutes)
     )
 
@@ -158,7 +154,7 @@ def _tile_moments(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
 
 
 def _run_moments(x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """The size and the ``_PAIR_MOMENTS`` of the runs of ``x`` and ``y`` that begin at ``starts``."""
+    """The size and ``_PAIR_MOMENTS`` of the runs of ``x`` and ``y`` that begin at ``starts``."""
     sizes = np.diff(starts, append=len(x))
     mean_x, mean_y = (np.add.reduceat(side, starts) / sizes for side in (x, y))
     dx, dy = x - np.repeat(mean_x, sizes), y - np.repeat(mean_y, sizes)

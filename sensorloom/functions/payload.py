@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.values import clamp
+
 _FIELDS = "_fields"
 _UNREADABLE = "_unreadable"
 _STRICT_JSON = {
@@ -98,8 +100,7 @@ class Field:
 
     def as_time(self, default: Column) -> Column:
         """Epoch milliseconds as a time: ``default`` if missing, the epoch if not in 1970-9999."""
-        # NaN sorts above every number, so it is clamped to the upper end and then discarded.
-        upper_end = F.lit(float(_YEAR_10000_MILLIS))
-        clamped = F.least(F.greatest(self.as_number(), F.lit(0.0)), upper_end)
+        # Whatever is clamped to the upper end, NaN included, wraps around to the epoch.
+        clamped = clamp(self.as_number(), 0.0, float(_YEAR_10000_MILLIS))
         millis = clamped.cast("bigint") % _YEAR_10000_MILLIS
         return F.when(self.is_missing(), default).otherwise(F.timestamp_millis(millis))

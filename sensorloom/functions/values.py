@@ -96,3 +96,8 @@ def channel_average(sensor_type: str, bounds: Bounds = NORMAL) -> Column:
 
 def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest number from ``low`` to ``high``. NaN gives ``high``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -21,7 +21,7 @@ from sensorloom.functions.times import (
     period_number,
     period_start,
 )
-from sensorloom.functions.values import NORMAL, Bounds, weighted_average
+from sensorloom.functions.values import NORMAL, Bounds, clamp, weighted_average
 from sensorloom.schemas import SERIES
 
 _HOURS = DAY // HOUR
@@ -82,9 +82,7 @@ def forecast_day(versions: DataFrame, start: datetime, bounds: Bounds = NORMAL)
         "training_rows",
         "training_avg",
         "actual_avg",
-        F.round(
-            F.least(F.greatest(forecast, F.lit(bounds.low)), F.lit(bounds.high)), 6
-        ).alias("forecast_avg"),
+        F.round(clamp(forecast, bounds.low, bounds.high), 6).alias("forecast_avg"),
     )
 
 

@@ -98,6 +98,5 @@ def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> Dat
         )
         if ranges.where(F.col("rounds") > done).isEmpty():
             break
-    return ranges.withColumn(
-        "discarded_count", F.col("size") - F.col("kept_count")
-    ).drop("size", "stddev")
+    discarded = F.col("size") - F.col("kept_count")
+    return ranges.withColumn("discarded_count", discarded).drop("size", "stddev")

@@ -84,7 +84,7 @@ def stream_raw_landing(
     """Land every incoming reading beside the earlier ones in the raw table, which keeps one day."""
     data, database = Dataset(spark, data_dir), Database.scratch(spark)
     raw = database.table(RAW_READINGS)
-    raw.append(to_raw_rows(data.readings), cluster=True)
+    raw.append(to_raw_rows(data.readings))
     settings = JobSettings(detect_anomalies=False, land_raw=True, retention_clock=lambda: as_of)
     finish(start_intake(follow(data.topic, database), database, settings))
     expire(raw, as_of)
@@ -95,7 +95,7 @@ def resume_after_stop(
     spark: SparkSession, data_dir: str, stop_at: datetime = MID_TOPIC
 ) -> DataFrame:
     """Aggregate in two runs with a stop between them, and tell which run closed each minute."""
-    source, database = Dataset(spark, data_dir).messages, Database.scratch(spark)
+    source, database = _whole_topic(spark, data_dir), Database.scratch(spark)
     topic, table = FolderTopic(scratch_path(spark, "topic")), database.table(MINUTE_AGGREGATES)
 
     def receive_and_run(arrivals: DataFrame) -> None:
@@ -117,7 +117,7 @@ def start_from_latest(
     start_at: Start = Start.LATEST,
 ) -> DataFrame:
     """Start a job at the newest message, past the backlog, and total per series what it sees."""
-    source, database = Dataset(spark, data_dir).messages, Database.scratch(spark)
+    source, database = _whole_topic(spark, data_dir), Database.scratch(spark)
     topic = FolderTopic(scratch_path(spark, "topic"))
     is_backlog = F.col("received_at") < instant(first_start)
     for arrivals in (source.where(is_backlog), source.where(~is_backlog)):

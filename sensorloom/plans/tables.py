@@ -27,9 +27,9 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data, database = Dataset(spark, data_dir), Database.scratch(spark)
     database.set_up()
     database.check_access()
-    database.table(RAW_READINGS).append(to_raw_rows(data.readings), cluster=True)
-    database.table(MINUTE_AGGREGATES).append(data.aggregates, cluster=True)
-    database.table(ANOMALIES).append(data.anomalies, cluster=True)
+    database.table(RAW_READINGS).append(to_raw_rows(data.readings))
+    database.table(MINUTE_AGGREGATES).append(data.aggregates)
+    database.table(ANOMALIES).append(data.anomalies)
     database.set_up()
     return database.describe()
 
@@ -47,13 +47,12 @@ def expire_readings(
 ) -> DataFrame:
     """Enforce the raw table's one-day retention, and report per day what was removed."""
     raw = Database.scratch(spark).table(RAW_READINGS)
-    raw.append(to_raw_rows(Dataset(spark, data_dir).readings), cluster=True)
+    raw.append(to_raw_rows(Dataset(spark, data_dir).readings))
     day = utc_date("timestamp").alias("reading_date")
     before = materialize(raw.read().groupBy(day).agg(F.count("*").alias("rows_before")))
     upkeep.expire(raw, as_of)
-    after = raw.read().groupBy(day).agg(
-        F.count("*").alias("kept"), F.min("timestamp").alias("oldest_kept")
-    )
+    remaining = raw.read().groupBy(day)
+    after = remaining.agg(F.count("*").alias("kept"), F.min("timestamp").alias("oldest_kept"))
     kept = F.coalesce("kept", F.lit(0))
     return before.join(after, "reading_date", "left").select(
         "reading_date",
@@ -95,7 +94,7 @@ def backfill_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect anomalies in landed readings, and add those that the anomaly table lacks."""
     data = Dataset(spark, data_dir)
     target = Database.scratch(spark).table(ANOMALIES)
-    target.append(data.anomalies, cluster=True)
+    target.append(data.anomalies)
     upkeep.add_missing_anomalies(data.readings, target)
     return target.read()
 

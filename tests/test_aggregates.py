@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from sensorloom.analytics import aggregates, thresholds
+from sensorloom.analytics import aggregates, lateness, thresholds
 from sensorloom.analytics.aggregates import EventTime, to_table_rows, window_aggregates
 from sensorloom.functions.times import HOUR
 from sensorloom.functions.values import ABOVE, BELOW, STATISTICS, Bounds
@@ -75,3 +75,11 @@ def test_too_many_rules_to_broadcast_give_the_same_anomalies(spark, awkward_dir,
         thresholds.detect_by_rules(data.readings, data.rules, max_broadcast_rules=0),
         thresholds.detect_by_rules(data.readings, data.rules),
     )
+
+
+def test_too_many_minutes_to_broadcast_give_the_same_closers(spark, awkward_dir, small_slices):
+    arguments = (Dataset(spark, awkward_dir).readings, "reading_id", {"closer": lateness.ALLOWANCE})
+    assert_same_rows(
+        lateness.with_closers(*arguments, max_broadcast_minutes=0),
+        lateness.with_closers(*arguments),
+    )
