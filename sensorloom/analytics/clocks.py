@@ -11,6 +11,7 @@ from sensorloom.functions.payload import Field
 from sensorloom.functions.times import DAY, MILLISECOND, SECOND, seconds_between
 from sensorloom.functions.values import sum_or_zero
 from sensorloom.operators.folds import greatest
+from sensorloom.operators.lookup import look_up
 from sensorloom.operators.ranks import COPIES, histogram, value_at_percent, with_ranks
 from sensorloom.operators.slicing import Reach, Slicing
 from sensorloom.scratch import materialize
@@ -82,8 +83,7 @@ def time_corrections(
         .otherwise(corrected(received, "receipt"))
     )
     return (
-        Slicing.of(stamps, _DEVICE, ["msg_offset"])
-        .attach(stamps, offsets, "left")
+        look_up(stamps, offsets, _DEVICE, ["msg_offset"], "left")
         .withColumn("outcome", outcome)
         .select(*stamps.columns, "outcome.*")
         .where(F.col("corrected_time").isNotNull())

@@ -1,6 +1,5 @@
 """The reads behind dashboards: newest rows, drill-downs, summaries and chart data."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,28 +28,23 @@ from sensorloom.functions.values import (
     value_statistics,
     weighted_average,
 )
+from sensorloom.operators.top import newest
 from sensorloom.schemas import SERIES
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def _top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows, numbered. Each task passes on its own best ``count`` only."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(rank.alias("row_rank"), "*")
-
-
 def newest_aggregates(
     versions: DataFrame, count: int = 10, version: str = "insert_seq"
 ) -> DataFrame:
     """The newest rows of the aggregate table as stored, replaced versions included."""
-    return _top_rows(versions, [F.desc("event_time"), *SERIES, F.desc(version)], count)
+    return newest(versions, "event_time", [*SERIES, F.desc(version)], count)
 
 
 def newest_anomalies(anomalies: DataFrame, count: int = 10) -> DataFrame:
     """The newest rows of the anomaly table; a repeated row takes a place each time."""
     ties = [*SERIES, "sensor_value", "threshold_min", "threshold_max", "anomaly_reason"]
-    return _top_rows(anomalies, [F.desc("anomaly_time"), *ties], count)
+    return newest(anomalies, "anomaly_time", ties, count)
 
 
 def series_history(

@@ -8,6 +8,7 @@ from sensorloom.operators.folds import least, total
 from sensorloom.operators.runs import runs
 from sensorloom.operators.slicing import Reach, Slicing
 from sensorloom.schemas import TIME_ORDER
+from sensorloom.scratch import materialize
 
 _MINUTES_PER_DAY = DAY // MINUTE
 _HOURS_PER_DAY = DAY // HOUR
@@ -19,7 +20,7 @@ _SKETCH_BITS = 14
 def daily_availability(versions: DataFrame) -> DataFrame:
     """Active minutes and longest silence of each device on each day since it first reported.
 
-    The days are those on which any device reported, so an outage of the whole pipeline is not
+    The days are those on which any device reported, so an outage of the whole ingest is not
     held against the devices.
     """
     minute_of_day = F.pmod(period_number("event_time", MINUTE), F.lit(_MINUTES_PER_DAY))
@@ -81,8 +82,8 @@ def stays(readings: DataFrame) -> DataFrame:
     slicing = Slicing.of(readings, ["device_id"], TIME_ORDER)
     found = runs(readings.where(F.col("location").isNotNull()), slicing, level="location")
     # A device that flaps between rooms has as many stays as readings, so stays are sliced too.
-    by_first_reading = found.withColumnsRenamed(
-        {"start_time": "reading_time", "first_reading_id": "reading_id"}
+    by_first_reading = materialize(
+        found.withColumnsRenamed({"start_time": "reading_time", "first_reading_id": "reading_id"})
     )
     return slicing.scan(
         by_first_reading,

@@ -9,6 +9,7 @@ from sensorloom.functions.times import MINUTE, period_number, period_start
 from sensorloom.functions.values import BELOW, NORMAL, Bounds
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.folds import greatest, least, total
+from sensorloom.operators.lookup import look_up
 from sensorloom.operators.runs import runs
 from sensorloom.operators.slicing import Reach, Slicing
 from sensorloom.schemas import SERIES, TIME_ORDER
@@ -42,19 +43,19 @@ def episodes(
     )
 
 
-def _by_room_minute(readings: DataFrame) -> DataFrame:
-    located = readings.where(F.col("location").isNotNull())
-    return located.withColumn("minute", period_number("reading_time", MINUTE))
+def _device_minutes(readings: DataFrame, bounds: Bounds) -> DataFrame:
+    """The ``anomalies`` of each device per location and minute, from one pass over the readings."""
+    minute = period_number("reading_time", MINUTE).alias("minute")
+    devices = readings.groupBy("location", minute, "device_id")
+    return materialize(devices.agg(F.count_if(bounds.broken_by()).alias("anomalies")))
 
 
 def room_incidents(readings: DataFrame, bounds: Bounds = NORMAL, min_devices: int = 2) -> DataFrame:
     """The runs of minutes in which most of a room's reporting devices had an anomaly."""
-    located = _by_room_minute(readings)
-    devices = located.groupBy(*_ROOM_MINUTE, "device_id").agg(
-        F.bool_or(bounds.broken_by()).alias("is_hit")
-    )
+    devices = _device_minutes(readings.where(F.col("location").isNotNull()), bounds)
+    is_hit = F.col("anomalies") > 0
     minutes = devices.groupBy(*_ROOM_MINUTE).agg(
-        F.count_if("is_hit").alias("hit"), F.count("*").alias("reporting")
+        F.count_if(is_hit).alias("hit"), F.count("*").alias("reporting")
     )
     affected = minutes.where(
         (F.col("hit") >= min_devices) & (F.col("hit") * 2 > F.col("reporting"))
@@ -62,17 +63,14 @@ def room_incidents(readings: DataFrame, bounds: Bounds = NORMAL, min_devices: in
     # Adjacent minutes keep the same distance to their rank. A room has one row per minute here.
     rank = F.row_number().over(Window.partitionBy("location").orderBy("minute"))
     numbered = affected.select(*_ROOM_MINUTE, (F.col("minute") - rank).alias("incident"))
-
-    anomalies = located.where(bounds.broken_by())
     return (
-        Slicing.of(anomalies, _ROOM_MINUTE, ["reading_id"])
-        .attach(anomalies, numbered)
+        look_up(devices.where(is_hit), numbered, _ROOM_MINUTE, ["device_id"])
         .groupBy("location", "incident")
         .agg(
             period_start(F.min("minute"), MINUTE).alias("start_time"),
             period_start(F.max("minute") + 1, MINUTE).alias("end_time"),
             F.count_distinct("device_id").alias("device_count"),
-            F.count("*").alias("anomaly_count"),
+            F.sum("anomalies").alias("anomaly_count"),
         )
         .drop("incident")
     )
@@ -80,17 +78,17 @@ def room_incidents(readings: DataFrame, bounds: Bounds = NORMAL, min_devices: in
 
 def shared_fault_groups(readings: DataFrame, bounds: Bounds = NORMAL) -> DataFrame:
     """Group devices that had anomalies in the same room and minute, directly or through others."""
-    anomalies = readings.where(bounds.broken_by())
-    located = _by_room_minute(anomalies).select(*_ROOM_MINUTE, "device_id")
+    hits = _device_minutes(readings.where(bounds.broken_by()), bounds)
+    located = hits.where(F.col("location").isNotNull())
     # Linking each device to one device of the minute connects the same sets as linking all pairs.
     linked = Slicing.of(located, _ROOM_MINUTE, ["device_id"]).scan(
-        located.distinct(), b=(least("device_id"), Reach.ALL)
+        located, b=(least("device_id"), Reach.ALL)
     )
     components = connected_components(linked.select(F.col("device_id").alias("a"), "b"))
 
     devices = materialize(
-        anomalies.groupBy("device_id")
-        .agg(F.count("*").alias("anomaly_count"))
+        hits.groupBy("device_id")
+        .agg(F.sum("anomalies").alias("anomaly_count"))
         .join(components.withColumnRenamed("node", "device_id"), "device_id", "left")
         .withColumn("component", F.coalesce("component", "device_id"))
     )

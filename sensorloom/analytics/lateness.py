@@ -21,6 +21,7 @@ from sensorloom.functions.times import (
 )
 from sensorloom.functions.values import sum_or_zero
 from sensorloom.operators.folds import greatest, least
+from sensorloom.operators.lookup import look_up
 from sensorloom.operators.slicing import SLICE, Reach, Slicing
 from sensorloom.schemas import SERIES
 from sensorloom.scratch import materialize
@@ -28,9 +29,6 @@ from sensorloom.scratch import materialize
 ALLOWANCE = 5 * SECOND
 ALLOWANCES_TO_COMPARE = (0, 5, 30, 60, 300, 3600)
 
-# About a year of minutes, each a row of a few integers.
-MAX_BROADCAST_MINUTES = 2**19
-
 
 def closing_time(allowance: timedelta) -> Column:
     """The time on the clock at which a reading's minute closes."""
@@ -55,10 +53,7 @@ def find_late_readings(readings: DataFrame, allowance: timedelta = ALLOWANCE) ->
 
 
 def with_closers(
-    readings: DataFrame,
-    arrival: str,
-    allowances: Mapping[str, timedelta],
-    max_broadcast_minutes: int = MAX_BROADCAST_MINUTES,
+    readings: DataFrame, arrival: str, allowances: Mapping[str, timedelta]
 ) -> DataFrame:
     """Add each reading's ``minute`` and, per named allowance, the ``arrival`` that closed it.
 
@@ -80,9 +75,7 @@ def with_closers(
     )
     first_later = {name: (least(name), Reach.AFTER) for name in allowances}
     closers = Slicing.of(minutes, [], ["minute"]).scan(minutes, **first_later).drop(SLICE)
-    if minutes.count() <= max_broadcast_minutes:
-        return numbered.join(F.broadcast(closers), "minute")
-    return Slicing.of(numbered, ["minute"], [arrival]).attach(numbered, closers)
+    return look_up(numbered, closers, ["minute"], [arrival])
 
 
 def losses_by_allowance(

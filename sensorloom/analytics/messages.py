@@ -168,8 +168,3 @@ def encode(readings: DataFrame) -> DataFrame:
         F.col("device_id").alias("msg_key"),
         F.to_json(fields, options).alias("payload"),
     )
-
-
-def peek(messages: DataFrame, count: int = 5) -> DataFrame:
-    """The first ``count`` messages of a topic, unparsed."""
-    return messages.orderBy("msg_offset").limit(count)

@@ -16,6 +16,7 @@ from sensorloom.functions.times import (
 )
 from sensorloom.functions.values import NORMAL, Bounds, is_finite
 from sensorloom.operators.folds import moments, sample_stddev, total
+from sensorloom.operators.lookup import look_up
 from sensorloom.operators.ranks import COPIES, histogram, median, with_ranks
 from sensorloom.operators.runs import runs
 from sensorloom.operators.slicing import Reach, Slicing
@@ -108,8 +109,7 @@ def median_outliers(readings: DataFrame, score_limit: float = 3.5) -> DataFrame:
     )
     score = F.try_divide(_MAD_PER_STDDEV * (F.col("value") - F.col("median_value")), "mad")
     return (
-        Slicing.of(readings, SERIES, ["reading_id"])
-        .attach(finite, spreads)
+        look_up(finite, spreads, SERIES, ["reading_id"])
         .select(*READING, "median_value", "mad", score.alias("robust_score"))
         .where((F.abs("robust_score") > score_limit) & ~F.isnan("robust_score"))
     )

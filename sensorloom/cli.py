@@ -14,6 +14,7 @@ from sensorloom.functions.values import NORMAL, Bounds
 from sensorloom.plans.catalog import all_jobs
 from sensorloom.session import build_session
 from sensorloom.sources.dataset import Dataset
+from sensorloom.sources.lines import read_lines
 from sensorloom.sources.topics import Start, Topic, topic_at
 from sensorloom.storage import database as tables
 from sensorloom.storage import loading, upkeep
@@ -86,7 +87,7 @@ def watch(args: Namespace) -> None:
 
 def peek(args: Namespace) -> None:
     """Show the first messages of a topic."""
-    messages.peek(_topic(args).read(_session()), args.count).show(args.count, truncate=False)
+    _topic(args).peek(_session(), args.count).show(args.count, truncate=False)
 
 
 def publish(args: Namespace) -> None:
@@ -94,6 +95,11 @@ def publish(args: Namespace) -> None:
     _topic(args).publish(messages.encode(Dataset(_session(), args.data_dir).readings))
 
 
+def publish_lines(args: Namespace) -> None:
+    """Send the lines of text files to a topic, each as one message."""
+    _topic(args).publish(read_lines(_session(), args.path, args.first_offset))
+
+
 def replay(args: Namespace) -> None:
     """Rebuild, in a new database, the aggregates of a message-by-message run over a topic."""
     database = _database(args)
@@ -111,6 +117,15 @@ def latest(args: Namespace) -> None:
         newest.show(args.count, truncate=False)
 
 
+def sql(args: Namespace) -> None:
+    """Run an SQL statement in the database. Names may be in double quotes, as in standard SQL."""
+    database = _database(args)
+    session = database.spark.newSession()
+    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", True)
+    session.catalog.setCurrentDatabase(database.name)
+    session.sql(args.statement).show(args.count, truncate=False)
+
+
 def expire(args: Namespace) -> None:
     """Remove the raw readings that are past their retention."""
     raw = _database(args).table(tables.RAW_READINGS)
@@ -188,6 +203,14 @@ def _parser() -> ArgumentParser:
     command(publish, topic).add_argument("data_dir")
     command(latest, database).add_argument("--count", type=int, default=10)
 
+    option = command(publish_lines, topic).add_argument
+    option("path", help="a file, folder or pattern; compressed files are unpacked")
+    option("--first-offset", type=int, default=0, help="for a folder that already holds messages")
+
+    option = command(sql, database).add_argument
+    option("statement")
+    option("--count", type=int, default=100, help="the number of rows to show")
+
     option = command(replay, topic).add_argument
     option("database", help="a database other than that of the running job")
     option("--location", help="the folder of a new database")

@@ -72,9 +72,10 @@ class Field:
 
         Nearly all numbers pass, and these few byte comparisons spare them a pattern match.
         """
-        first, last = (F.substring(self._text, position, 1) for position in (1, -1))
+        starts_visibly = self._text >= "!"
+        ends_in_digit = F.substring(self._text, -1, 1).between("0", "9")
         is_hexadecimal = self._text.contains("x") | self._text.contains("X")
-        return (first > " ") & last.between("0", "9") & ~is_hexadecimal
+        return starts_visibly & ends_in_digit & ~is_hexadecimal
 
     def is_missing(self) -> Column:
         """Whether the field is absent or null."""

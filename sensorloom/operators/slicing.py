@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from sensorloom.operators.folds import Fold, in_group
+from sensorloom.session import shuffle_width
 
 SLICE = "_slice"
 
@@ -237,10 +238,9 @@ def _over(frame: WindowSpec) -> Callable[[Column], Column]:
 
 
 def _slice_rows(rows: DataFrame, row_count: int) -> int:
-    settings = rows.sparkSession.conf
-    if chosen := settings.get(SLICE_ROWS_SETTING, None):
+    if chosen := rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None):
         wanted = int(chosen)
     else:
-        slice_count = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        slice_count = shuffle_width(rows.sparkSession) * _SLICES_PER_PARTITION
         wanted = min(max(row_count // slice_count, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
     return max(wanted, math.ceil(row_count / MAX_SLICES), 1)

@@ -165,7 +165,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peek_messages(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the first messages of the topic as they are."""
-    return messages.peek(Dataset(spark, data_dir).messages, count)
+    return Dataset(spark, data_dir).topic.peek(spark, count)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

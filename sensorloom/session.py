@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -30,6 +32,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or one per core on a single machine if none are set."""
+    if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has left unset."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from sensorloom.files import Folder
 from sensorloom.scratch import PARQUET_SETTINGS, scratch_path
-from sensorloom.session import preferring
+from sensorloom.session import preferring, shuffle_width
 from sensorloom.sources.parquet import stream_parquet
 
 
@@ -17,9 +17,8 @@ def replay(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
         raise ValueError("a replay needs at least one delivery")
     spark = rows.sparkSession
     path = scratch_path(spark, "replay")
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with preferring(spark, PARQUET_SETTINGS):
-        rows.repartitionByRange(deliveries * width, arrival).write.parquet(path)
+        rows.repartitionByRange(deliveries * shuffle_width(spark), arrival).write.parquet(path)
 
     # The file source goes by modification time, but tasks finish in any order.
     folder = Folder(spark, path)

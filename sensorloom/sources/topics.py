@@ -7,13 +7,14 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.files import Folder
+from sensorloom.operators.top import lowest
 from sensorloom.sources.parquet import stream_parquet
 
 
@@ -38,7 +39,11 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far. No job's progress is touched."""
-        return self._spread(spark.read.schema(schemas.MESSAGES).parquet(self.path))
+        return self._spread(self._stored(spark))
+
+    def peek(self, spark: SparkSession, count: int) -> DataFrame:
+        """The first ``count`` messages. No job's progress is touched."""
+        return lowest(self._stored(spark), "msg_offset", count)
 
     def stream(self, spark: SparkSession, start: Start, progress_folder: str) -> DataFrame:
         """Follow the topic. Where the job first started is remembered in ``progress_folder``."""
@@ -58,6 +63,9 @@ class FolderTopic:
         columns = ("msg_offset", "msg_key", "payload", "received_at")
         messages.select(*columns).write.mode("append").parquet(self.path)
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         return messages.repartition(self.tasks, "msg_offset") if self.tasks else messages
 
@@ -96,6 +104,10 @@ class KafkaTopic:
         options = {**self.reader_options(Start.EARLIEST), "endingOffsets": "latest"}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
+    def peek(self, spark: SparkSession, count: int) -> DataFrame:
+        """``count`` messages from the start of the partitions. No job's progress is touched."""
+        return self.read(spark).limit(count)
+
     def stream(self, spark: SparkSession, start: Start, progress_folder: str) -> DataFrame:
         """Follow the topic. Spark keeps the first offsets in each query's own checkpoint."""
         reader = spark.readStream.format("kafka").options(**self.reader_options(start))
@@ -120,13 +132,16 @@ Topic = FolderTopic | KafkaTopic
 
 
 def topic_at(address: str, tasks: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder with that path."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder with that path.
+
+    Options of Spark's Kafka source may follow the name, as in ``?maxOffsetsPerTrigger=100000``.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(address, tasks=tasks)
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"), tasks=tasks)
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)), tasks)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

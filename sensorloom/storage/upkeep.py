@@ -3,16 +3,25 @@
 Each can be interrupted and run again.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.analytics.aggregates import aggregate_rows, current_aggregates, rollup
 from sensorloom.analytics.thresholds import detect
-from sensorloom.functions.times import DAY, EPOCH, HOUR, as_utc, instant, utc_date
+from sensorloom.functions.times import (
+    DAY,
+    EPOCH,
+    HOUR,
+    as_utc,
+    instant,
+    period_number,
+    period_start,
+    utc_date,
+)
 from sensorloom.functions.values import NORMAL, STATISTICS, Bounds
-from sensorloom.operators.slicing import Slicing
+from sensorloom.operators.lookup import look_up
 from sensorloom.schemas import AGGREGATE_KEY, SERIES, VALUE_STATISTICS
 from sensorloom.storage.tables import Table, TableSpec, by_date
 
@@ -74,7 +83,7 @@ def add_missing_anomalies(readings: DataFrame, anomalies: Table, bounds: Bounds
     identity = (*SERIES, "anomaly_time", "sensor_value")
     found = detect(readings, bounds, keep=["reading_id"])
     stored = anomalies.read(anomalies.partitions_of(found)).select(*identity).distinct()
-    anomalies.append(Slicing.of(found, identity, ["reading_id"]).attach(found, stored, "left_anti"))
+    anomalies.append(look_up(found, stored, identity, ["reading_id"], "left_anti"))
 
 
 def refresh_daily_rollup(versions: DataFrame, daily: Table) -> list[date]:
@@ -85,18 +94,20 @@ def refresh_daily_rollup(versions: DataFrame, daily: Table) -> list[date]:
     """
     handled = daily.get_property(_LAST_INSERT)
     unseen = versions if handled is None else versions.where(F.col("insert_seq") > int(handled))
-    touched = dict(unseen.groupBy(utc_date("event_time")).agg(F.max("insert_seq")).collect())
+    day_number = period_number("event_time", DAY)
+    touched = dict(unseen.groupBy(day_number).agg(F.max("insert_seq")).collect())
     if not touched:
         return []
 
-    days, last_insert = sorted(touched), max(touched.values())
+    last_insert = max(touched.values())
     # The plain range reaches the Parquet scan; the list of days cannot.
-    first, last = datetime.combine(days[0], time.min), datetime.combine(days[-1], time.max)
     affected = versions.where(
-        F.col("event_time").between(instant(first), instant(last))
-        & utc_date("event_time").isin(days)
+        (F.col("event_time") >= period_start(F.lit(min(touched)), DAY))
+        & (F.col("event_time") < period_start(F.lit(max(touched) + 1), DAY))
+        & day_number.isin(list(touched))
         & (F.col("insert_seq") <= last_insert)
     )
+    days = [(EPOCH + number * DAY).date() for number in sorted(touched)]
     rows = rollup(current_aggregates(affected), DAY, "day_start")
     daily.replace(list(map(str, days)), rows.withColumn("event_date", utc_date("day_start")))
     daily.set_property(_LAST_INSERT, last_insert)

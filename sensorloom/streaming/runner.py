@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.times import duration_text
-from sensorloom.session import preferring
+from sensorloom.session import SHUFFLE_PARTITIONS, preferring, shuffle_width
 from sensorloom.sources.topics import Start, Topic
 from sensorloom.storage.database import Database
 from sensorloom.storage.tables import TableSpec
@@ -64,7 +64,8 @@ def start(
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
     checkpoint = database.progress_folder(job)
     disk_settings = _MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {}
-    with preferring(rows.sparkSession, _STREAM_SETTINGS | disk_settings):
+    width = {SHUFFLE_PARTITIONS: str(shuffle_width(rows.sparkSession))}
+    with preferring(rows.sparkSession, _STREAM_SETTINGS | disk_settings | width):
         return (
             rows.writeStream.queryName(f"{database.name}.{job}")
             .outputMode(output_mode)

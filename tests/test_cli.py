@@ -5,7 +5,7 @@ import pytest
 
 from sensorloom.cli import main
 from sensorloom.storage.database import MINUTE_AGGREGATES, RAW_READINGS
-from tests.rows import reading, tuples, write_dataset
+from tests.rows import payload_of, reading, tuples, write_dataset
 
 
 @pytest.fixture
@@ -35,6 +35,15 @@ def test_from_an_empty_database_to_the_dashboard(command, topic, database):
     shown = command("latest", *target)
     assert "71.75" in shown
     assert "Above Threshold" in shown
+    newest = f'SELECT * FROM "{database.name}"."sensor_anomalies" ORDER BY anomaly_time DESC'
+    assert "123.25" in command("sql", newest, *target)
+    assert MINUTE_AGGREGATES.name in command("sql", "SHOW TABLES", *target)
+
+
+def test_lines_of_text_become_messages(command, tmp_path):
+    (tmp_path / "dump.jsonl").write_text(payload_of(reading(1, 0, 20.25)))
+    command("publish-lines", tmp_path / "dump.jsonl", "--topic", tmp_path / "topic")
+    assert "20.25" in command("peek", "--topic", tmp_path / "topic")
 
 
 def test_peeking_shows_the_first_messages_only(command, topic):

@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from sensorloom.operators.lookup import BROADCAST_BYTES_SETTING
 from sensorloom.operators.slicing import SLICE_ROWS_SETTING
 from sensorloom.plans import has_plain_sql, plain_sql
 from sensorloom.plans.catalog import all_jobs
@@ -19,7 +20,9 @@ CASES = [
 
 def check(spark, name: str, fleet: str, data_dir: str) -> None:
     if fleet == "awkward":
+        # Take the paths that very large tables would take.
         spark.conf.set(SLICE_ROWS_SETTING, 7)
+        spark.conf.set(BROADCAST_BYTES_SETTING, 0)
     result = JOBS[name](spark, data_dir)
     if has_plain_sql(name):
         assert_same_rows(result, run_sql(plain_sql(name), data_dir))

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from sensorloom.analytics import thresholds
+from sensorloom.operators.lookup import BROADCAST_BYTES_SETTING, look_up
 from sensorloom.plans import dashboards, detection, ingest, signals, tables
+from sensorloom.session import preferring
 from sensorloom.sources.dataset import Dataset
 from sensorloom.storage.database import ANOMALIES
 
@@ -53,12 +55,24 @@ def test_a_drill_down_filters_both_scans_by_series_and_time(spark, small_dir, pl
 @pytest.mark.parametrize(
     "job", [dashboards.latest_aggregates, dashboards.latest_anomalies, ingest.peek_messages]
 )
-def test_the_first_few_rows_take_no_sort_of_the_table(spark, small_dir, plan_of, job):
+def test_the_first_few_rows_take_neither_a_sort_nor_a_full_read(spark, small_dir, plan_of, job):
     plan = plan_of(job(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+    assert re.search("PushedFilters: .*ThanOrEqual", plan)
     assert shuffles(plan) == 0
 
 
+@pytest.mark.parametrize("text_length, is_broadcast", [(1, True), (1000, False)])
+def test_a_lookup_table_is_broadcast_by_its_bytes(spark, plan_of, text_length, is_broadcast):
+    per_key = spark.range(100).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
+    rows = spark.range(1000).selectExpr("id", "id % 100 AS key")
+    limits = {BROADCAST_BYTES_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with preferring(spark, limits):
+        joined = look_up(rows, per_key, ["key"], ["id"])
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert joined.count() == 1000
+
+
 def test_reading_some_days_prunes_partitions(database, plan_of):
     plan = plan_of(database.table(ANOMALIES).read(["2025-03-04"]))
     assert re.search(r"PartitionFilters: .*utc_day", plan)

@@ -200,3 +200,11 @@ def test_the_daily_rollup_refreshes_touched_days_only(spark, database):
     assert upkeep.refresh_daily_rollup(corrected, daily) == []
     assert tuples(daily.read(), "min_value", "avg_value") == [(7, 7), (10, 15)]
     assert second_day and second_day < files(database)
+
+
+def test_the_daily_rollup_copes_with_the_first_and_last_years(spark, database):
+    daily, times = database.table(upkeep.DAILY_ROLLUP), [-739_300 * DAY, 2_912_700 * DAY]
+    versions = minutes(spark, *((time, 1, number) for number, time in enumerate(times)))
+    days = upkeep.refresh_daily_rollup(versions, daily)
+    assert [day.year for day in days] == [1, 9999]
+    assert tuples(daily.read(), "event_date") == [(day,) for day in days]

@@ -1,13 +1,17 @@
 """Topics, as far as they can be tried without a broker."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
+from sensorloom.session import preferring
 from sensorloom.sources import topics
+from sensorloom.sources.lines import read_lines
 from sensorloom.sources.topics import FolderTopic, KafkaTopic, Start, topic_at
 from tests.compare import assert_same_rows
-from tests.rows import START, frame, raw_message
+from tests.rows import START, frame, raw_message, tuples
 
 
 def test_an_address_names_a_broker_topic_or_a_folder():
@@ -18,8 +22,10 @@ def test_an_address_names_a_broker_topic_or_a_folder():
 
 
 def test_broker_options_carry_the_start_and_the_number_of_tasks():
-    assert topic_at("kafka://one:9092/fleet", tasks=64).reader_options(Start.LATEST) == {
+    topic = topic_at("kafka://one:9092/fleet?groupIdPrefix=ingest", tasks=64)
+    assert topic.reader_options(Start.LATEST) == {
         "kafka.bootstrap.servers": "one:9092",
+        "groupIdPrefix": "ingest",
         "subscribe": "fleet",
         "startingOffsets": "latest",
         "minPartitions": "64",
@@ -41,3 +47,17 @@ def test_a_topic_of_one_file_can_be_spread_over_tasks(spark, tmp_path):
     topic.publish(sent.coalesce(1))
     assert_same_rows(topic.read(spark), sent)
     assert topic.read(spark).select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
+    # The payloads are made up for the test, two of them broken on purpose.
+    keys = ["зонд", None, None, *map(str, range(60))]
+    lines = [f'{{"device_id":"{key}"}}' for key in keys]
+    lines[1:3] = ["", "not json"]
+    (tmp_path / "1.jsonl").write_bytes("\r\n".join(lines[:5]).encode())
+    (tmp_path / "2.jsonl").write_bytes("\n".join(lines[5:50]).encode() + b"\n")
+    (tmp_path / "3.jsonl.gz").write_bytes(gzip.compress("\n".join(lines[50:]).encode()))
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        messages = read_lines(spark, str(tmp_path), first_offset=10)
+    found = tuples(messages, "msg_offset", "msg_key", "payload")
+    assert found == list(zip(range(10, 10 + len(lines)), keys, lines))
