@@ -42,9 +42,7 @@ def thin(
     ``represented_count`` counts a kept reading and the skipped ones that follow it.
     """
     if tolerance < 0 or max_hold <= timedelta(0):
-        raise ValueError(
-            "the tolerance must not be negative, and the holding time must be positive"
-        )
+        raise ValueError("the tolerance must be at least zero, and the holding time above it")
     band = _Deadband(tolerance, micros(max_hold))
     slicing = Slicing.of(readings, SERIES, TIME_ORDER)
     rows = slicing.assign(readings.where(is_finite())).select(
@@ -78,14 +76,7 @@ class _Deadband:
         table, times, values = _in_order(table)
         carried = table.slice(0, 1).to_pylist()[0]
         first, after = carried.get("skipped_first") or 0, carried.get("skipped_after") or 0
-        kept, anchor = [], None
-        for position, point in enumerate(
-            zip(times[first:].tolist(), values[first:].tolist()), first
-        ):
-            if anchor is None or self.is_news(*point, *anchor):
-                kept.append(position)
-                anchor = point
-        kept = np.array(kept, dtype=np.int64)
+        kept = first + np.fromiter(self._walk(times[first:], values[first:]), np.int64)
         represented = np.diff(kept, append=len(times) + after)
         columns = table.select(["reading_id", *SERIES, "time", "value"])
         return columns.take(kept).append_column("represented_count", pa.array(represented))
@@ -128,6 +119,14 @@ class _Deadband:
         if starts:
             yield pd.DataFrame(starts)
 
+    def _walk(self, times: np.ndarray, values: np.ndarray) -> Iterator[int]:
+        """The positions of the kept readings, the first of which is kept."""
+        anchor_time = anchor_value = None
+        for position, (time, value) in enumerate(zip(times.data, values.data)):
+            if position == 0 or self.is_news(time, value, anchor_time, anchor_value):
+                anchor_time, anchor_value = time, value
+                yield position
+
     def _last_kept(self, times: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For every reading, the last one kept in the slice if that reading is kept."""
         size = len(times)

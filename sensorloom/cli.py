@@ -19,6 +19,7 @@ from sensorloom.sources.topics import Start, Topic, topic_at
 from sensorloom.storage import database as tables
 from sensorloom.storage import loading, upkeep
 from sensorloom.storage.database import Database
+from sensorloom.storage.export import export_dataset
 from sensorloom.storage.sql_database import SqlDatabase
 from sensorloom.storage.tables import LOAD_ID
 from sensorloom.streaming.ingest import (
@@ -27,6 +28,7 @@ from sensorloom.streaming.ingest import (
     run_telemetry_job,
     watch_anomalies,
 )
+from sensorloom.streaming.monitors import MONITORS, run_monitors
 from sensorloom.streaming.runner import finish, follow
 
 # Tables must outlive the command, which Spark's in-memory catalog would not let them do.
@@ -78,6 +80,15 @@ def ingest(args: Namespace) -> None:
         print(report)
 
 
+def monitor(args: Namespace) -> None:
+    """Keep further tables up to date from a topic: sessions, alerts, alarms and live views."""
+    database = _database(args)
+    readings = messages.parse(follow(_topic(args), database, args.start))
+    numbered = readings.withColumnRenamed("msg_offset", "reading_id")
+    for report in run_monitors(numbered, database, [MONITORS[t] for t in args.tables], args.every):
+        print(report)
+
+
 def watch(args: Namespace) -> None:
     """Show a topic's anomalies on the console as they come, writing no table."""
     database = Database.scratch(_session())
@@ -139,6 +150,13 @@ def compact(args: Namespace) -> None:
         print(f"{spec.name}: compacted {len(database.table(spec).compact())} partitions")
 
 
+def export(args: Namespace) -> None:
+    """Copy the tables, and a topic if one is named, to a dataset folder for the ready-made jobs."""
+    database = _database(args)
+    topic = topic_at(args.topic).read(database.spark) if args.topic else None
+    export_dataset(database, args.data_dir, topic)
+
+
 def jobs(_: Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
@@ -176,21 +194,21 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    database, topic, stream = (ArgumentParser(add_help=False) for _ in range(3))
+    database, topic, stream, bounds = (ArgumentParser(add_help=False) for _ in range(4))
     database.add_argument("--database", default=tables.DEFAULT_NAME)
     database.add_argument("--location", help="the folder of a new database")
     topic.add_argument("--topic", default=DEFAULT_SOURCE, help="kafka://host:port/name or a folder")
     topic.add_argument("--tasks", type=int, help="spread a narrow topic over this many tasks")
     stream.add_argument("--start", type=Start, choices=Start, default=Start.LATEST)
     stream.add_argument("--every", type=seconds, help="keep running, at intervals of seconds")
-    stream.add_argument(
+    bounds.add_argument(
         "--bounds", type=float, nargs=2, default=(NORMAL.low, NORMAL.high), metavar=("LOW", "HIGH")
     )
 
     option = command(set_up, database).add_argument
     option("--reset", action="store_true", help="drop the core tables first, losing their rows")
 
-    option = command(ingest, topic, database, stream).add_argument
+    option = command(ingest, topic, database, stream, bounds).add_argument
     option("--on-bad", choices=list(messages.OnBadMessage), default=defaults.on_bad)
     option("--window", type=seconds, default=defaults.window, help="in seconds")
     option("--allowance", type=seconds, default=defaults.allowance, help="in seconds")
@@ -198,7 +216,8 @@ def _parser() -> ArgumentParser:
     option("--event-time", choices=list(EventTime), default=defaults.event_time)
     option("--land-raw", action="store_true", help="keep every reading for one day")
 
-    command(watch, topic, stream)
+    command(monitor, topic, database, stream).add_argument("tables", nargs="+", choices=MONITORS)
+    command(watch, topic, stream, bounds)
     command(peek, topic).add_argument("--count", type=int, default=5)
     command(publish, topic).add_argument("data_dir")
     command(latest, database).add_argument("--count", type=int, default=10)
@@ -219,6 +238,10 @@ def _parser() -> ArgumentParser:
     option("--as-of", type=datetime.fromisoformat, help="an ISO time; now by default")
     option("--retention", type=seconds, default=upkeep.RAW_RETENTION, help="in seconds")
 
+    option = command(export, database).add_argument
+    option("data_dir", help="a new folder")
+    option("--topic", help="kafka://host:port/name or a folder")
+
     command(compact, database)
     command(jobs)
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from sensorloom.operators.cuts import Cuts
 from sensorloom.operators.folds import Fold, in_group
 from sensorloom.session import shuffle_width
 
@@ -57,8 +58,7 @@ class Slicing:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: tuple[str, ...] = ()
-    cut_type: str = ""
+    cuts: Cuts | None = None
     cut_hashes: tuple[int, ...] = ()
 
     @classmethod
@@ -85,13 +85,9 @@ class Slicing:
             .orderBy("hash", "rank")
             .take(MAX_SLICES)
         )
-        return cls(
-            uncut.keys,
-            uncut.order,
-            cuts=tuple(cut["json"] for cut in chosen),
-            cut_type=sample.schema["cut"].dataType.simpleString(),
-            cut_hashes=tuple(sorted({cut["hash"] for cut in chosen})),
-        )
+        cut_type = sample.schema["cut"].dataType.simpleString()
+        cuts = Cuts(rows.sparkSession, [cut["json"] for cut in chosen], cut_type)
+        return cls(uncut.keys, uncut.order, cuts, tuple(sorted({cut["hash"] for cut in chosen})))
 
     @property
     def group(self) -> list[str]:
@@ -114,8 +110,11 @@ class Slicing:
         """Add the slice number, which never falls along a key's order, unless it is there."""
         if SLICE in rows.columns:
             return rows
-        placed = rows.withColumn("_position", self._position(rows)) if self.cuts else rows
-        counted = self._count_cuts(placed, SLICE, lambda cut: cut <= F.col("_position"))
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        # Without this cast, which only makes fields nullable, each comparison would make its own.
+        placed = rows.withColumn("_position", self._position(rows).cast(self.cuts.struct_type))
+        counted = self.cuts.count_passed(placed, SLICE, lambda cut: cut <= F.col("_position"))
         return counted.drop("_position")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -129,8 +128,8 @@ class Slicing:
         if not self.cuts:
             return rows.join(per_key, list(self.keys), how)
         span = per_key.withColumn("_hash", self._hash())
-        span = self._count_cuts(span, "_first", lambda cut: cut["hash"] < F.col("_hash"))
-        span = self._count_cuts(span, "_last", lambda cut: cut["hash"] <= F.col("_hash"))
+        span = self.cuts.count_passed(span, "_first", lambda cut: cut["hash"] < F.col("_hash"))
+        span = self.cuts.count_passed(span, "_last", lambda cut: cut["hash"] <= F.col("_hash"))
         copies = span.select(
             *per_key.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE)
         )
@@ -220,18 +219,6 @@ class Slicing:
         named = (place.alias(f"place{index}") for index, place in enumerate(places))
         return F.struct(self._hash().alias("hash"), *named)
 
-    def _count_cuts(
-        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add the number of leading cuts that a row has passed, found by binary search."""
-        rows = rows.withColumn(name, F.lit(0))
-        for level in reversed(range(len(self.cuts).bit_length())):
-            probes = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
-            probe = F.get(F.from_json(F.lit(f"[{probes}]"), f"array<{self.cut_type}>"), name)
-            bit = F.when(is_passed(probe), 1).otherwise(0)
-            rows = rows.withColumn(name, F.col(name) * 2 + bit)
-        return rows
-
 
 def _over(frame: WindowSpec) -> Callable[[Column], Column]:
     return lambda aggregate: aggregate.over(frame)

@@ -1,35 +1,19 @@
 """Text files with one payload per line, as gateways log them and console consumers dump them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.operators.lookup import look_up
-from sensorloom.scratch import materialize
-
-_SPLIT = ("file", "split_start")
+from sensorloom.operators.numbering import number_in_file_order
 
 
 def read_lines(spark: SparkSession, path: str, first_offset: int = 0) -> DataFrame:
-    """The lines as messages, numbered without gaps in the order of file names and lines.
+    """The lines as messages, in the order of file names and lines.
 
     A message is keyed by the device that it names, and was received when its file was written.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("value").alias("payload"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-    )
-    # The lines of a split have consecutive numbers, so one row per split is enough to order all.
-    splits = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("size")
-    shifts = splits.select(*_SPLIT, (first_offset + before - F.col("first")).alias("shift"))
-    return look_up(lines, shifts, _SPLIT, ["line"]).select(
-        (F.col("line") + F.col("shift")).alias("msg_offset"),
-        F.get_json_object("payload", "$.device_id").alias("msg_key"),
-        "payload",
-        "received_at",
+    messages = spark.read.text(path).select(
+        F.get_json_object("value", "$.device_id").alias("msg_key"),
+        F.col("value").alias("payload"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
     )
+    return number_in_file_order(messages, "msg_offset", first_offset)

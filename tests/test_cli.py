@@ -5,6 +5,8 @@ import pytest
 
 from sensorloom.cli import main
 from sensorloom.storage.database import MINUTE_AGGREGATES, RAW_READINGS
+from sensorloom.streaming.live_tables import SENSOR_STATE
+from sensorloom.streaming.windows import MOVING_WINDOWS
 from tests.rows import payload_of, reading, tuples, write_dataset
 
 
@@ -40,6 +42,20 @@ def test_from_an_empty_database_to_the_dashboard(command, topic, database):
     assert MINUTE_AGGREGATES.name in command("sql", "SHOW TABLES", *target)
 
 
+def test_several_monitors_run_side_by_side(command, topic, database):
+    options = (*topic, "--database", database.name, "--start", "earliest")
+    command("monitor", SENSOR_STATE.name, MOVING_WINDOWS.name, *options)
+    assert tuples(database.table(SENSOR_STATE).read(), "latest_value") == [(30.5,)]
+    assert tuples(database.table(MOVING_WINDOWS).read(), "avg_value") == [(71.75,)]
+
+
+def test_ready_made_jobs_run_on_an_export(command, topic, database, tmp_path):
+    command("replay", database.name, *topic)
+    command("export", tmp_path / "snapshot", "--database", database.name, *topic)
+    assert "71.75" in command("run", "rollup_hourly", tmp_path / "snapshot")
+    assert "123.25" in command("run", "parse_messages", tmp_path / "snapshot")
+
+
 def test_lines_of_text_become_messages(command, tmp_path):
     (tmp_path / "dump.jsonl").write_text(payload_of(reading(1, 0, 20.25)))
     command("publish-lines", tmp_path / "dump.jsonl", "--topic", tmp_path / "topic")

@@ -1,5 +1,6 @@
 """The general operators against plain windows and loops, with one key that dominates."""
 
+import bisect
 import random
 import statistics
 from collections import defaultdict
@@ -12,6 +13,7 @@ from sensorloom.analytics import deadband, peers
 from sensorloom.operators import folds, ranks
 from sensorloom.operators.asof import asof_join
 from sensorloom.operators.components import connected_components
+from sensorloom.operators.cuts import Cuts
 from sensorloom.operators.slicing import SLICE, SLICE_ROWS_SETTING, Reach, Slicing
 from sensorloom.plans import plain_sql
 from sensorloom.session import preferring
@@ -32,6 +34,16 @@ def points(count: int, seed: int) -> list[dict]:
     ]
 
 
+@pytest.mark.parametrize("count", [1, 511, 512, 5001])
+def test_the_search_among_cuts_equals_bisection(spark, count):
+    places = [number // 2 * 3 for number in range(count)]
+    cuts = Cuts(spark, [f'{{"place":{place}}}' for place in places], "struct<place:bigint>")
+    ids = range(-1, places[-1] + 2)
+    rows = spark.range(ids.start, ids.stop)
+    counted = cuts.count_passed(rows, "passed", lambda cut: cut["place"] <= F.col("id"))
+    assert tuples(counted, "id", "passed") == [(n, bisect.bisect_right(places, n)) for n in ids]
+
+
 def test_a_flood_of_copies_is_cut_evenly_and_small_keys_stay_whole(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(90_000).select("id", key.alias("key"), F.lit(0).alias("time"))
@@ -71,7 +83,7 @@ def test_neighbours_are_found_across_slices_shorter_than_the_distance(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_attaching_equals_a_plain_join(spark, small_slices, how):
-    rows = frame(spark, points(200, seed=3), POINTS)
+    rows = frame(spark, points(4000, seed=3), POINTS)
     per_key = rows.where("key != 'a'").groupBy("key").count()
     expected = rows.join(per_key, "key", how)
     assert_same_rows(Slicing.of(rows, ["key"], ["id"]).attach(rows, per_key, how), expected)

@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
+from sensorloom.analytics.aggregates import current_aggregates
 from sensorloom.storage import upkeep
 from sensorloom.storage.database import (
     ANOMALIES,
@@ -23,6 +24,7 @@ from sensorloom.storage.database import (
     Database,
     to_raw_rows,
 )
+from sensorloom.storage.export import export_dataset
 from sensorloom.storage.tables import Table
 from tests.rows import at, frame, reading, tuples
 
@@ -208,3 +210,14 @@ def test_the_daily_rollup_copes_with_the_first_and_last_years(spark, database):
     days = upkeep.refresh_daily_rollup(versions, daily)
     assert [day.year for day in days] == [1, 9999]
     assert tuples(daily.read(), "event_date") == [(day,) for day in days]
+
+
+def test_an_export_numbers_rows_load_by_load_and_overwrites_nothing(spark, database, tmp_path):
+    for value in (9, 1):
+        database.table(MINUTE_AGGREGATES).append(minutes(spark, (0, value), (DAY, value)))
+        database.table(RAW_READINGS).append(to_raw_rows(frame(spark, [reading(0, value, value)])))
+    snapshot = export_dataset(database, str(tmp_path))
+    assert tuples(current_aggregates(snapshot.aggregates), "avg_value") == [(1,), (1,)]
+    assert tuples(snapshot.readings, "reading_id", "reading_time") == [(0, at(9)), (1, at(1))]
+    with pytest.raises(PySparkException, match="already exists"):
+        export_dataset(database, str(tmp_path))
