@@ -13,20 +13,24 @@ from sensorloom.scratch import materialize
 
 # A task holds this many Arrow batches of links at a time: a million links by default.
 _BATCHES_AT_ONCE = 100
+_LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, at_most: int | None = None) -> DataFrame:
     """Give each linked ``node`` of the undirected links (``a``, ``b``) a ``component``.
 
     A component is named after one of its nodes. Each task first turns the links that it sees into
     stars. While stars of different tasks overlap, every node merges into the neighbour with the
     least hash, or stays. That shrinks the graph by a constant factor in expectation, so even a
     long chain takes a logarithmic number of steps.
+
+    Fuller tasks leave fewer overlaps. To have them filled from the first step on, say how many
+    links there are ``at_most``.
     """
-    graph, merges = _stars(links), []
+    graph, merges = _stars(links, at_most), []
     while _overlap(graph):
         merges.append(materialize(_merge_targets(graph, seed=len(merges))))
-        graph = _stars(_rename_ends(graph, merges[-1]))
+        graph = _stars(_rename_ends(graph, merges[-1]), graph.count())
 
     ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("component"))
     components = ends.distinct()
@@ -37,10 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def _stars(links: DataFrame, at_most: int | None) -> DataFrame:
     """Links from centres ``a`` to leaves ``b`` that connect the same nodes, with no lineage."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     distinct = ordered.where(F.col("a") != F.col("b")).distinct()
+    if at_most is not None:
+        distinct = distinct.coalesce(at_most // _LINKS_PER_TASK + 1)
     return materialize(distinct.mapInArrow(_stars_in_task, distinct.schema))
 
 
@@ -48,12 +54,12 @@ def _stars_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for held in batched(batches, _BATCHES_AT_ONCE):
         ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
         nodes = ends.dictionary
-        centres = _least_connected(*np.split(ends.indices.to_numpy(), 2), len(nodes))
+        centres = least_connected(*np.split(ends.indices.to_numpy(), 2), len(nodes))
         leaves = np.flatnonzero(centres != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(centres[leaves]), nodes.take(leaves)], held[0].schema)
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For the nodes numbered below ``size``, the least number that each is connected with."""
     least = np.arange(size)
     while (is_apart := least[a] != least[b]).any():
