@@ -177,8 +177,9 @@ class _Segment:
         start = anchor - shifts[bounds[phrase]] - np.arange(len(anchor)) % (slop + 1)
         row = np.searchsorted(self.doc_offsets, anchor, "right") - 1
 
-        candidates, step = np.array([phrase, start, row, anchor, anchor]), 1
-        matches = []
+        # A term counts at its first position in reach, which for the rarest may precede the anchor.
+        candidates = np.array([phrase, start, row, anchor, np.zeros_like(anchor)])
+        matches, step = [], 0
         while candidates.size:
             is_done = bounds[candidates[0]] + step == bounds[candidates[0] + 1]
             matches.append(candidates[:, is_done])
