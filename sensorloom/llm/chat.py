@@ -24,6 +24,10 @@ _ROLE, _TEXT, _NEXT, _END = "<|role|>", "<|text|>", "<|next|>", "<|end|>"
 # marks, and the instruction brackets of other common templates.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]")
 
+# Appending to an array copies it, and a substring is sought from the start of its text. Taking the
+# turns in batches keeps both from making a very long conversation very slow.
+_BATCH = 256
+
 
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", turns_per_part: int | None = None
@@ -82,15 +86,23 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
             lambda said: F.struct(role.alias("role"), unescape(said).alias("text")),
         )
 
-    def under(span: Column) -> Column:
-        return unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
+    def under(spans: Column) -> Column:
+        first, last = F.element_at(spans, 1)["start"], F.element_at(spans, -1)["end"]
+
+        def within(stretch: Column) -> Column:
+            return F.transform(
+                spans, lambda s: unescape(stretch.substr(s["start"] - first + 1, s["end"] - s["start"]))
+            )
+
+        return F.flatten(F.transform(F.array(text.substr(first + 1, last - first)), within))
 
     blocks = F.filter(F.split(text, re.escape(_ROLE)), lambda _, index: index > 0)
+    masked = F.flatten(F.transform(_in_batches(F.col("loss_spans")), under))
     return with_fields(
         formatted,
         F.struct(
             F.flatten(F.transform(blocks, turns_in)).alias("turns"),
-            F.array_join(F.transform("loss_spans", under), "").alias("loss_text"),
+            F.array_join(masked, "").alias("loss_text"),
         ),
     )
 
@@ -130,12 +142,28 @@ def _lay_out(roles: Column, texts: Column, loss_role: str) -> Column:
             end.alias("end"),
         )
 
-    nothing = F.struct(
-        F.array().cast("array<int>").alias("firsts"),
-        F.array().cast("array<struct<start: int, end: int>>").alias("spans"),
-        F.lit(len(_BEGIN)).alias("end"),
-    )
-    return F.aggregate(F.sequence(F.lit(0), F.size(roles) - 1), nothing, add_turn)
+    def empty(end: Column) -> Column:
+        return F.struct(
+            F.array().cast("array<int>").alias("firsts"),
+            F.array().cast("array<struct<start: int, end: int>>").alias("spans"),
+            end.alias("end"),
+        )
+
+    def add_batch(layout: Column, indexes: Column) -> Column:
+        def attach(batch: Column) -> Column:
+            lists = (F.concat(layout[name], batch[name]).alias(name) for name in ("firsts", "spans"))
+            return F.struct(*lists, batch["end"].alias("end"))
+
+        return F.aggregate(indexes, empty(layout["end"]), add_turn, attach)
+
+    batches = _in_batches(F.sequence(F.lit(0), F.size(roles) - 1))
+    return F.aggregate(batches, empty(F.lit(len(_BEGIN))), add_batch)
+
+
+def _in_batches(array: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.size(array), F.lit(_BATCH))
+    batches = F.transform(starts, lambda start: F.slice(array, start, _BATCH))
+    return F.when(F.size(array) > 0, batches).otherwise(F.array())
 
 
 def _appended(array: Column, element: Column, condition: Column) -> Column:
