@@ -64,8 +64,8 @@ class Limits:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_char_distance: float = 0.25
-    max_word_distance: float = 0.35
-    min_judged_chars: int = 50
+    max_word_distance: float = 0.25
+    min_judged_chars: int = 200
     min_judged_words: int = 30
     noise_factor: float = 2.0
 
