@@ -107,8 +107,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return frames.with_fields(docs, label(frames.whole_text()))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows of which at least the share ``min_score`` is in one known language."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The unchanged rows of which at least the share ``min_score`` is in one known language.
+
+    The default keeps any text in two languages, and drops those that are in none for the most part.
+    """
     row = frames.unused_name()
     whole = docs.select(F.struct("*").alias(row), "text")
     is_clear = (F.size("lang_spans") > 0) & (F.col("score") >= min_score)
