@@ -19,7 +19,7 @@ from sensorloom.scratch import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, null ones included, and those in no one language by half.
+    """Drop documents without letters, null ones included, and those with no main language.
 
     The languages are learned from the rows that have a ``lang``. If none has, no row stays.
     """
