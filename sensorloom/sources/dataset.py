@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import schemas
-from sensorloom.files import Folder
 from sensorloom.sources.parquet import stream_parquet
 from sensorloom.sources.topics import FolderTopic
 
@@ -15,9 +14,6 @@ TABLES = {
     "threshold_rules": schemas.THRESHOLD_RULES,
 }
 
-# By default Spark gives a task no less of a file than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,11 +57,8 @@ class Dataset:
 
     @property
     def topic(self) -> FolderTopic:
-        """The messages as a topic, spread over all cores if its files would leave most idle."""
-        path = self.path("sensor_messages")
-        cores = self._spark.sparkContext.defaultParallelism
-        splits = Folder(self._spark, path).size() / _SMALLEST_SPLIT_BYTES
-        return FolderTopic(path, tasks=cores if 0.25 < splits < cores / 2 else None)
+        """The messages as a topic."""
+        return FolderTopic(self.path("sensor_messages"))
 
     def reading_stream(self) -> DataFrame:
         return self.stream("sensor_readings")
