@@ -35,9 +35,9 @@ class Folder:
         self._system.deleteOnExit(child)
         return child.toString()
 
-    def size(self) -> int:
-        """The bytes of all files at or below the path."""
-        return self._system.getContentSummary(self._path).getLength()
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the same run has made."""
+        self._system.delete(self._path, True)
 
     def data_files(self) -> Iterator[DataFile]:
         """The files that a Spark reader would read, in no particular order."""
@@ -48,9 +48,6 @@ class Folder:
             if status.isFile() and not name.startswith(("_", ".")):
                 yield DataFile(name, status.getModificationTime())
 
-    def set_modified(self, name: str, modified_ms: int) -> None:
-        self._system.setTimes(self._child(name), modified_ms, -1)
-
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self._system.exists(self._child(name)):

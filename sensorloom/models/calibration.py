@@ -9,7 +9,7 @@ from sensorloom.analytics.peers import ROOM_WINDOW, device_means
 from sensorloom.functions.times import QUARTER_HOUR
 from sensorloom.operators.slicing import Slicing
 from sensorloom.schemas import SERIES
-from sensorloom.scratch import cached, materialize
+from sensorloom.scratch import cached, materialize, release
 
 _PASSES_PER_CHECKPOINT = 2
 
@@ -30,12 +30,14 @@ def sensor_offsets(
 
     # The cells are kept in both arrangements, so that a pass shuffles only levels and offsets.
     with cached(by_room.arrange(cells)) as rooms, cached(by_series.arrange(cells)) as series:
-        offsets = _offsets(by_room.attach(rooms, _levels(rooms, F.lit(0.0))))
+        offsets = saved = _offsets(by_room.attach(rooms, _levels(rooms, F.lit(0.0))))
         for done in range(2, passes + 1):
             levels = _levels(by_series.attach(series, offsets), F.col("sensor_offset"))
             offsets = _offsets(by_room.attach(rooms, levels))
             if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
                 offsets = materialize(offsets)
+                release(saved)
+                saved = offsets
     return offsets
 
 

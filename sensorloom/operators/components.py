@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.operators.slicing import Slicing
-from sensorloom.scratch import materialize
+from sensorloom.scratch import materialize, release
 
 # A task holds this many Arrow batches of links at a time: a million links by default.
 _BATCHES_AT_ONCE = 100
@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, at_most: int | None = None) -> DataFr
     graph, merges = _stars(links, at_most), []
     while _overlap(graph):
         merges.append(materialize(_merge_targets(graph, seed=len(merges))))
-        graph = _stars(_rename_ends(graph, merges[-1]), graph.count())
+        finished, graph = graph, _stars(_rename_ends(graph, merges[-1]), graph.count())
+        release(finished)
 
     ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("component"))
     components = ends.distinct()

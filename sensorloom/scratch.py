@@ -3,9 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's default timestamp encoding carries no Parquet statistics, so time filters skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# The folders that ``materialize`` has made: by table, and within the innermost ``passing_scratch``.
+_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_passing: ContextVar[list[DataFrame] | None] = ContextVar("passing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; the temporary folder stands in on a single machine."""
@@ -44,7 +50,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     with preferring(spark, PARQUET_SETTINGS):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = Folder(spark, path)
+    if (passing := _passing.get()) is not None:
+        passing.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Free, at the end of the block, all that was materialized in it."""
+    token = _passing.set(tables := [])
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        release(*tables)
 
 
 @contextmanager

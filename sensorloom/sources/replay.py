@@ -1,28 +1,33 @@
 """Replaying a stored table through a stream job, as when a new job must catch up on history."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorloom.files import Folder
 from sensorloom.scratch import PARQUET_SETTINGS, scratch_path
-from sensorloom.session import preferring, shuffle_width
+from sensorloom.session import preferring
 from sensorloom.sources.parquet import stream_parquet
 
 
-def replay(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    """Stream all of ``rows`` in ``arrival`` order, cut into about equal deliveries.
+def replay(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame]:
+    """Publish all of ``rows`` in about equal deliveries by ``arrival``, yielding the stream after each.
 
-    Each delivery is a set of files, one per shuffle partition, and is read in parallel.
+    Let the job catch up before asking for the next. A delivery does not exist until then, so the
+    order does not rest on file times, which object stores set as they please.
     """
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
-    spark = rows.sparkSession
+    spark, shares = rows.sparkSession, [(number + 1) / deliveries for number in range(deliveries)]
+    (ends,) = rows.agg(F.percentile_approx(arrival, shares)).first()
     path = scratch_path(spark, "replay")
-    with preferring(spark, PARQUET_SETTINGS):
-        rows.repartitionByRange(deliveries * shuffle_width(spark), arrival).write.parquet(path)
-
-    # The file source goes by modification time, but tasks finish in any order.
-    folder = Folder(spark, path)
-    files = sorted(folder.data_files(), key=lambda file: (int(file.name.split("-")[1]), file.name))
-    for position, file in enumerate(files):
-        folder.set_modified(file.name, files[0].modified_ms - (len(files) - position) * 1000)
-    return stream_parquet(spark, path, rows.schema, max(len(files) // deliveries, 1))
+
+    def publish(delivery: DataFrame) -> DataFrame:
+        with preferring(spark, PARQUET_SETTINGS):
+            delivery.write.mode("append").parquet(path)
+        return stream_parquet(spark, path, delivery.schema)
+
+    for end in (ends or [])[:-1]:
+        yield publish(rows.where(F.col(arrival) <= end))
+        rows = rows.where(F.col(arrival) > end)
+    yield publish(rows)

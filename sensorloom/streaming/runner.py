@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.times import duration_text
+from sensorloom.scratch import passing_scratch
 from sensorloom.session import SHUFFLE_PARTITIONS, preferring, shuffle_width
 from sensorloom.sources.topics import Start, Topic
 from sensorloom.storage.database import Database
@@ -59,7 +60,8 @@ def start(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint, so labels of a fresh start collide with none.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink(batch, f"{query_id.replace('-', '')[:12]}_{batch_id}")
+        with passing_scratch():
+            sink(batch, f"{query_id.replace('-', '')[:12]}_{batch_id}")
 
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
     checkpoint = database.progress_folder(job)

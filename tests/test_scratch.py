@@ -1,10 +1,18 @@
 """Where intermediate results go, and how session settings are borrowed."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 
-from sensorloom.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from sensorloom.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    passing_scratch,
+    release,
+    shared_folder,
+)
 from sensorloom.session import preferring
 
 
@@ -15,6 +23,17 @@ def test_intermediate_results_are_read_back_from_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in rows.inputFiles())
 
 
+def test_only_what_was_materialized_is_ever_freed(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/own")
+    tables = [spark.read.parquet(f"{tmp_path}/own"), materialize(spark.range(1))]
+    with passing_scratch():
+        tables.append(materialize(spark.range(1)))
+        files = [Path(urlsplit(table.inputFiles()[0]).path) for table in tables]
+    assert [file.exists() for file in files] == [True, True, False]
+    release(*tables)
+    assert [file.exists() for file in files] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(conf={})
     cluster.sparkContext.master = "yarn"
