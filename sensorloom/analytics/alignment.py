@@ -30,12 +30,13 @@ def resample(
 
     Of readings at one instant, the last to arrive counts.
     """
-    slicing = Slicing.of(readings, SERIES, TIME_ORDER)
-    finite = readings.where(is_finite())
-    instants = slicing.lead(finite, ["reading_time"], "next").where(
-        ~F.col("next.reading_time").eqNullSafe(F.col("reading_time"))
+    # Of all later rows this picks the last to arrive at the earliest instant.
+    counting = F.struct("reading_time", F.bitwise_not("reading_id").alias("recency"), "value")
+    segments = (
+        Slicing.of(readings, SERIES, TIME_ORDER)
+        .scan(readings.where(is_finite()), next=(least(counting), Reach.AFTER))
+        .where(~F.col("next.reading_time").eqNullSafe(F.col("reading_time")))
     )
-    segments = slicing.lead(instants, ["reading_time", "value"], "next")
 
     # A reading answers for the grid from its own time up to just before the next reading's.
     gap = micros_between("reading_time", "next.reading_time")

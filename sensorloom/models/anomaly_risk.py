@@ -34,11 +34,12 @@ def situations(readings: DataFrame, bounds: Bounds = NORMAL) -> DataFrame:
     value = F.col("value")
     side = F.when(value < bounds.low, -1).when(value > bounds.high, 1).otherwise(0)
     slicing = Slicing.of(readings, SERIES, TIME_ORDER)
-    rows = readings.where(~F.isnan(value)).withColumn("side", side)
-    rows = slicing.lag(rows, ["side"], *_LOOK_BACK)
-    rows = slicing.lead(rows, ["reading_time", "side"], "next")
-    rows = slicing.scan(
-        rows, anomalies=(total(F.abs("side")), Reach.THROUGH), seen=(total(F.lit(1)), Reach.THROUGH)
+    so_far = {"anomalies": total(F.abs("side")), "seen": total(F.lit(1))}
+    rows = slicing.add(
+        readings.where(~F.isnan(value)).withColumn("side", side),
+        slicing.neighbours(Reach.BEFORE, ["side"], *_LOOK_BACK),
+        slicing.neighbours(Reach.AFTER, ["reading_time", "side"], "next"),
+        slicing.folded(**{name: (fold, Reach.THROUGH) for name, fold in so_far.items()}),
     )
 
     earlier = [F.coalesce(f"{name}.side", F.lit(0)) for name in _LOOK_BACK]

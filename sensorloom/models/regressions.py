@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import HOUR, MINUTE, floor_time, micros, micros_between
 from sensorloom.functions.values import NORMAL, channel_average, has_battery_level
-from sensorloom.operators.folds import greatest
-from sensorloom.operators.slicing import Reach, Slicing
+from sensorloom.operators.folds import between_parts
+from sensorloom.operators.slicing import SLICE, Slicing
 from sensorloom.schemas import TIME_ORDER
 
 
@@ -18,24 +18,30 @@ def battery_outlook(
     min_cycle: timedelta = 10 * MINUTE,
     min_drain: float = 0.01,
 ) -> DataFrame:
-    """Each device's drain per hour since its last recharge, and the hours until it is flat."""
-    slicing = Slicing.of(readings, ["device_id"], TIME_ORDER)
-    levels = slicing.lag(readings.where(has_battery_level()), ["battery_level"], "previous")
-    rise = F.col("battery_level") - F.col("previous.battery_level")
-    place = F.struct(*TIME_ORDER)
-    last_cycle = slicing.scan(
-        levels,
-        recharge=(greatest(F.when(rise > recharge_rise, place)), Reach.ALL),
-        last_time=(greatest("reading_time"), Reach.ALL),
-    ).where(F.col("recharge").isNull() | (place >= F.col("recharge")))
+    """Each device's drain per hour since its last recharge, and the hours until it is flat.
 
+    Each slice is reduced to the co-moments of its last cycle, so the readings are read only once.
+    """
+    parts = _last_cycles_of_slices(readings, recharge_rise)
+    device = Window.partitionBy("device_id")
+    rise = F.col("first_level") - F.lag("last_level").over(device.orderBy(SLICE))
     # With time counted from the last reading, the intercept is the level now.
-    hours = micros_between("last_time", "reading_time") / micros(HOUR)
+    hours = F.col("hours") + micros_between("last_time", "slice_end") / micros(HOUR)
+    last_cycle = (
+        parts.withColumn("restart", F.when(F.col("recharged") | (rise > recharge_rise), F.col(SLICE)))
+        .withColumn("restart", F.max("restart").over(device))
+        .withColumn("last_time", F.max("slice_end").over(device))
+        .where(F.col(SLICE) >= F.zeroifnull("restart"))
+        .withColumn("hours", hours)
+    )
+
+    n, x, y = F.col("n"), F.col("hours"), F.col("mean_level")
+    slope = F.try_divide(F.sum("xy") + between_parts(n, x, y), F.sum("xx") + between_parts(n, x, x))
     fits = last_cycle.groupBy("device_id", "last_time").agg(
-        F.min("reading_time").alias("cycle_start"),
-        F.count("*").alias("reading_count"),
-        F.regr_slope("battery_level", hours).alias("slope"),
-        F.regr_intercept("battery_level", hours).alias("level"),
+        F.min("cycle_start").alias("cycle_start"),
+        F.sum(n).alias("reading_count"),
+        slope.alias("slope"),
+        ((F.sum(n * y) - slope * F.sum(n * x)) / F.sum(n)).alias("level"),
     )
     is_long_enough = micros_between("cycle_start", "last_time") >= micros(min_cycle)
     drain = F.when(is_long_enough, 0.0 - F.col("slope"))
@@ -49,6 +55,34 @@ def battery_outlook(
     )
 
 
+def _last_cycles_of_slices(readings: DataFrame, recharge_rise: float) -> DataFrame:
+    """Per slice, its readings since any recharge within it, with hours counted from its end."""
+    slicing = Slicing.of(readings, ["device_id"], TIME_ORDER)
+    level, place = F.col("battery_level"), F.struct(*TIME_ORDER)
+    whole_slice = Window.partitionBy(*slicing.group)
+    hours = micros_between("slice_end", "reading_time") / micros(HOUR)
+    return (
+        slicing.assign(readings.where(has_battery_level()))
+        .withColumn("rises", level - F.lag(level).over(slicing.window) > recharge_rise)
+        .withColumn("recharge", F.max(F.when(F.col("rises"), place)).over(whole_slice))
+        .withColumn("slice_end", F.max("reading_time").over(whole_slice))
+        .where(F.col("recharge").isNull() | (place >= F.col("recharge")))
+        .groupBy(*slicing.group)
+        .agg(
+            (F.count_if("rises") > 0).alias("recharged"),
+            F.min("reading_time").alias("cycle_start"),
+            F.max("reading_time").alias("slice_end"),
+            F.min_by(level, place).alias("first_level"),
+            F.max_by(level, place).alias("last_level"),
+            F.count("*").alias("n"),
+            F.avg(hours).alias("hours"),
+            F.avg(level).alias("mean_level"),
+            F.regr_sxx(level, hours).alias("xx"),
+            F.regr_sxy(level, hours).alias("xy"),
+        )
+    )
+
+
 def estimate_humidity(
     readings: DataFrame, min_minutes: int = 5, min_span: float = 0.001
 ) -> DataFrame:

@@ -1,61 +1,84 @@
-"""Finding each row's place in a sorted list of cuts, by binary search in column expressions."""
+"""Finding each row's place among sorted cuts, by binary search in column expressions."""
 
-from collections.abc import Callable, Sequence
-from itertools import batched
+from collections.abc import Callable
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.broadcasting import fits_broadcast
 from sensorloom.scratch import materialize
+from sensorloom.session import shuffle_width
 
-# A plan is unpacked by every task, and a broadcast once per executor. So only the cuts for this
-# many steps of the search are literals; these lead to a page of the others in a broadcast table.
-_LITERAL_STEPS = 9
+# A plan is unpacked by every task. So no more cuts than this are literals, or are collected at all;
+# they lead to a page of the others, which stay in a table.
+_GUIDES = 2**9 - 1
 
 
 class Cuts:
-    """A sorted list of structs of one type, each given as JSON."""
+    """The structs in the column ``cut`` of a table, however many there are."""
 
-    def __init__(self, spark: SparkSession, cuts: Sequence[str], struct_type: str):
-        self.struct_type = struct_type
-        self._cuts = cuts
-        self._array_type = f"array<{struct_type}>"
-        self._steps = len(cuts).bit_length()
-        self._paged_steps = max(self._steps - _LITERAL_STEPS, 0)
-        self._pages = self._write_pages(spark) if self._paged_steps else None
+    def __init__(self, cuts: DataFrame):
+        self.struct_type = cuts.schema["cut"].dataType.simpleString()
+        guides = cuts.orderBy(F.xxhash64("cut")).limit(_GUIDES).orderBy("cut")
+        self._guides = [guide for (guide,) in guides.select(F.to_json("cut")).collect()]
+        self._pages, self._page_sizes = None, [len(self._guides)]
+        if len(self._guides) == _GUIDES:
+            paged = self._search_guides(cuts, "_number", lambda guide: guide < F.col("cut"))
+            page = F.sort_array(F.collect_list("cut")).alias("_page")
+            self._pages = materialize(paged.groupBy("_number").agg(page))
+            sizes = dict(self._pages.select("_number", F.size("_page")).collect())
+            self._page_sizes = [sizes.get(number, 0) for number in range(_GUIDES + 1)]
+            self._is_small = fits_broadcast(self._pages)
 
     def __len__(self) -> int:
-        return len(self._cuts)
+        return sum(self._page_sizes)
 
     def count_passed(
-        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]
+        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column], beside: str = ""
     ) -> DataFrame:
-        """Add the number of leading cuts that a row has passed."""
-        found = F.col(name)
-
-        def halve(searching: DataFrame, middle: Column) -> DataFrame:
-            return searching.withColumn(name, found * 2 + F.when(is_passed(middle), 1).otherwise(0))
-
-        rows = rows.withColumn(name, F.lit(0))
-        for level in reversed(range(self._paged_steps, self._steps)):
-            middles = _json_array(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            rows = halve(rows, F.get(F.from_json(F.lit(middles), self._array_type), found))
-        if self._pages is None:
-            return rows
-
-        rows = rows.join(F.broadcast(self._pages.toDF(name, "_page")), name, "left")
-        for level in reversed(range(self._paged_steps)):
-            in_page = (found * 2 + 1) * 2**level % 2**self._paged_steps
-            rows = halve(rows, F.get("_page", in_page - 1))
-        return rows.drop("_page")
-
-    def _write_pages(self, spark: SparkSession) -> DataFrame:
-        texts = list(map(_json_array, batched(self._cuts, 2**self._paged_steps)))
-        pages = spark.createDataFrame(pa.table({"number": range(len(texts)), "page": texts}))
-        page = F.from_json("page", self._array_type).alias("page")
-        return materialize(pages.select(F.col("number").cast("int"), page))
-
-
-def _json_array(elements: Sequence[str]) -> str:
-    return f"[{','.join(elements)}]"
+        """Add the number of leading cuts that a row has passed.
+
+        ``beside`` names a column of the rows that is also the first field of the cuts. The number
+        is then null for a row that shares this value with no cut.
+        """
+        rows = self._search_guides(rows, name, is_passed, beside)
+        if self._pages is not None:
+            rows = self._with_pages(rows.withColumnRenamed(name, "_number")).withColumn(name, F.lit(0))
+            for level in reversed(range(max(self._page_sizes).bit_length())):
+                middle = F.get("_page", (F.col(name) * 2 + 1) * 2**level - 1)
+                rows = _halve(rows, name, middle, is_passed, beside)
+            firsts = F.from_json(F.lit(str([0, *accumulate(self._page_sizes)])), "array<int>")
+            rows = rows.withColumn(name, F.get(firsts, "_number") + F.col(name))
+        if beside:
+            rows = rows.withColumn(name, F.when(F.col("_is_beside"), F.col(name)))
+        return rows.drop("_number", "_page", "_is_beside")
+
+    def _search_guides(
+        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column], beside: str = ""
+    ) -> DataFrame:
+        rows = rows.withColumns({name: F.lit(0), "_is_beside": F.lit(False)})
+        for level in reversed(range(len(self._guides).bit_length())):
+            middles = F.lit(f"[{','.join(self._guides[2**level - 1 :: 2 ** (level + 1)])}]")
+            middle = F.get(F.from_json(middles, f"array<{self.struct_type}>"), name)
+            rows = _halve(rows, name, middle, is_passed, beside)
+        return rows
+
+    def _with_pages(self, rows: DataFrame) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._pages), "_number", "left")
+        # There are only so many pages, so each is copied until all tasks have one.
+        copies = shuffle_width(rows.sparkSession) // _GUIDES + 1
+        pages = self._pages.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        salted = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(copies)))
+        return salted.join(pages, ["_number", "_copy"], "left").drop("_copy")
+
+
+def _halve(
+    rows: DataFrame, name: str, middle: Column, is_passed: Callable[[Column], Column], beside: str
+) -> DataFrame:
+    """One step of the search, which by its end has looked at the cuts on both sides of the row."""
+    changes = {name: F.col(name) * 2 + F.when(is_passed(middle), 1).otherwise(0)}
+    if beside:
+        changes["_is_beside"] = F.col("_is_beside") | middle[beside].eqNullSafe(F.col(beside))
+    return rows.withColumns(changes)

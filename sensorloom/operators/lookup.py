@@ -5,15 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.broadcasting import broadcast_if_small, fits_broadcast
 from sensorloom.operators.slicing import Slicing
 from sensorloom.scratch import materialize
 
-BROADCAST_BYTES_SETTING = "spark.sensorloom.broadcastBytes"
-
-_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 8
-_BYTES_PER_ROW = 40
-
 
 def look_up(
     rows: DataFrame,
@@ -22,20 +17,22 @@ def look_up(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` with ``per_key``, whose columns are not nested.
+    """Join ``rows`` with ``per_key``.
 
     ``per_key`` is computed and measured first. If it is small it is broadcast, and ``rows`` stay
     where they are. If not, the rows of large keys are spread over slices along ``spread_by``.
     """
     per_key = materialize(per_key)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    if _bytes_in_memory(per_key) <= limit:
+    if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
     return Slicing.of(rows, keys, spread_by).attach(rows, per_key, how)
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
-    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    (size,) = rows.agg(F.sum(sum(texts, fixed))).first()
-    return size or 0
+def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table, sorted by a first key of text, whose keys occur in ``wanted``.
+
+    The range of that first key reaches the scan. If few keys are wanted, nothing is shuffled.
+    """
+    low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
+    distinct = broadcast_if_small(wanted.select(*keys).distinct())
+    return stored.where(F.col(keys[0]).between(low, high)).join(distinct, list(keys), "left_semi")

@@ -3,23 +3,26 @@
 A window partitioned by device sends all rows of the busiest device to one task. ``Slicing`` cuts
 such keys into slices of about equal size along their sort order, and leaves other keys whole.
 Windows then run per slice. What a slice must know about its neighbours, such as the last row or
-the running sum before it, comes from a table with one row per slice of a cut key. There are at
-most ``2 * MAX_SLICES`` such rows however large the input is, so that table is broadcast.
+the running sum before it, comes from a table with one row per slice of a cut key. Slices do not
+grow beyond about two million rows, however large the input is.
 
 Cuts are chosen from a sample, and only balance the work: results are exact for any cuts.
 """
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from sensorloom.operators.broadcasting import broadcast_if_small
 from sensorloom.operators.cuts import Cuts
 from sensorloom.operators.folds import Fold, in_group
+from sensorloom.scratch import materialize
 from sensorloom.session import shuffle_width
 
 SLICE = "_slice"
@@ -27,7 +30,6 @@ SLICE = "_slice"
 # Overrides the number of rows per slice, which otherwise follows from the input and the session.
 SLICE_ROWS_SETTING = "spark.sensorloom.sliceRows"
 
-MAX_SLICES = 2**17
 _MIN_SLICE_ROWS = 2**14
 _MAX_SLICE_ROWS = 2**21
 _SLICES_PER_PARTITION = 8
@@ -52,6 +54,23 @@ class Reach(Enum):
         return window.orderBy(*ordering).rowsBetween(Window.unboundedPreceding, last)
 
 
+@dataclass(frozen=True)
+class Lookout:
+    """Columns that depend on other rows of the key, and what they need to know of other slices.
+
+    ``local`` computes them within a slice. ``summary`` aggregates the slice's rows that are
+    ``relevant``, after the ``helpers`` are added. ``carried`` turns the summaries of a key into what
+    each slice is told, and ``completed`` corrects the local columns by that.
+    """
+
+    local: dict[str, Column]
+    summary: dict[str, Column]
+    carried: dict[str, Column]
+    completed: dict[str, Column]
+    helpers: dict[str, Column] = field(default_factory=dict)
+    relevant: Column = field(default_factory=lambda: F.lit(True))
+
+
 @dataclass(frozen=True)
 class Slicing:
     """The cuts through the large keys of a table. Keys and order columns must not be null."""
@@ -59,35 +78,28 @@ class Slicing:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
-    cut_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
-        """Choose cuts by counting and sampling ``rows``.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> "Slicing":
+        """Choose cuts by counting and sampling ``rows``; for heavy rows, ask for more ``slices``.
 
         That reads the key and order columns, so pass a table rather than a costly plan; the cuts
         serve anything derived from it. Rows that tie in ``order`` share a slice.
         """
         uncut = cls(tuple(keys), tuple(order))
         row_count = rows.count()
-        slice_rows = _slice_rows(rows, row_count)
+        slice_rows = _slice_rows(rows, row_count, slices)
         if row_count <= slice_rows:
             return uncut
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *order).sample(fraction=stride / slice_rows, seed=1)
         sample = sample.select(uncut._position(rows).alias("cut"))
-        rank = F.row_number().over(Window.partitionBy("cut.hash").orderBy("cut"))
-        chosen = (
-            sample.withColumn("rank", rank)
-            .where(F.col("rank") % stride == 0)
-            .select("cut.hash", "rank", F.to_json("cut").alias("json"))
-            .orderBy("hash", "rank")
-            .take(MAX_SLICES)
-        )
-        cut_type = sample.schema["cut"].dataType.simpleString()
-        cuts = Cuts(rows.sparkSession, [cut["json"] for cut in chosen], cut_type)
-        return cls(uncut.keys, uncut.order, cuts, tuple(sorted({cut["hash"] for cut in chosen})))
+        rank = F.row_number().over(Window.partitionBy("cut._hash").orderBy("cut"))
+        chosen = sample.withColumn("rank", rank).where(F.col("rank") % stride == 0)
+        return cls(uncut.keys, uncut.order, Cuts(chosen.select("cut")))
 
     @property
     def group(self) -> list[str]:
@@ -100,22 +112,27 @@ class Slicing:
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
     def is_cut(self) -> Column:
-        """Whether the row's key has several slices."""
-        if not self.cuts or not self.keys:
-            return F.lit(bool(self.cuts))
-        names = ", ".join(f"`{key}`" for key in self.keys)
-        return F.expr(f"xxhash64({names}) IN ({', '.join(f'{h}L' for h in self.cut_hashes)})")
+        """Whether the key of an assigned row has several slices."""
+        return F.col(SLICE) > 0
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which never falls along a key's order, unless it is there."""
+        """Add the slice number unless it is there: 0 for a whole key, else rising along its order."""
         if SLICE in rows.columns:
             return rows
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         # Without this cast, which only makes fields nullable, each comparison would make its own.
-        placed = rows.withColumn("_position", self._position(rows).cast(self.cuts.struct_type))
-        counted = self.cuts.count_passed(placed, SLICE, lambda cut: cut <= F.col("_position"))
-        return counted.drop("_position")
+        position = self._position(rows).cast(self.cuts.struct_type)
+        counted = self.cuts.count_passed(
+            rows.withColumns({"_position": position, "_hash": self._hash()}),
+            SLICE,
+            lambda cut: cut <= F.col("_position"),
+            beside="_hash",
+        )
+        # Spark takes a filter on the slice down through the search, at each step doubling its size,
+        # but does not take it past a generator.
+        number = F.explode(F.array(F.zeroifnull(F.col(SLICE) + 1)))
+        return counted.withColumn(SLICE, number).drop("_position", "_hash")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` by slice. Once cached, they stay in place for every ``attach``."""
@@ -128,83 +145,87 @@ class Slicing:
         if not self.cuts:
             return rows.join(per_key, list(self.keys), how)
         span = per_key.withColumn("_hash", self._hash())
-        span = self.cuts.count_passed(span, "_first", lambda cut: cut["hash"] < F.col("_hash"))
-        span = self.cuts.count_passed(span, "_last", lambda cut: cut["hash"] <= F.col("_hash"))
-        copies = span.select(
-            *per_key.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE)
-        )
+        span = self.cuts.count_passed(span, "_first", lambda cut: cut["_hash"] < F.col("_hash"))
+        span = self.cuts.count_passed(span, "_last", lambda cut: cut["_hash"] <= F.col("_hash"))
+        first, last = F.col("_first") + 1, F.col("_last") + 1
+        slices = F.when(first < last, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+        copies = span.select(*per_key.columns, F.explode(slices).alias(SLICE))
         return self.assign(rows).join(copies, self.group, how).drop(SLICE)
 
     def scan(self, rows: DataFrame, **folds: tuple[Fold, Reach]) -> DataFrame:
         """Add one column per fold, as a window aggregate over the whole key would."""
-        rows = self.assign(rows)
-        local = rows.withColumns(
-            {
-                name: fold.of_rows(_over(reach.frame(self.group, self.order)))
-                for name, (fold, reach) in folds.items()
-            }
-        )
-        if not self.cuts:
-            return local
-
-        carried, merged = {}, {}
-        for name, (fold, reach) in folds.items():
-            across = Reach.BEFORE if reach is Reach.THROUGH else reach
-            outside = f"_outside_{name}"
-            carried[outside] = fold.of_parts(F.col(name), _over(across.frame(self.keys, [SLICE])))
-            merge = F.coalesce if reach is Reach.ALL else fold.of_two
-            merged[name] = merge(F.col(outside), F.col(name))
-        summaries = self.summarise(
-            rows, *(fold.of_rows(in_group).alias(name) for name, (fold, _) in folds.items())
-        )
-        carry = summaries.withColumns(carried).drop(*folds)
-        return self.hand_over(local, carry).withColumns(merged).drop(*carried)
+        return self.add(rows, self.folded(**folds))
 
     def lag(self, rows: DataFrame, columns: Sequence[str], *names: str) -> DataFrame:
         """Add ``columns`` of the preceding rows as one struct per name, nearest row first."""
-        return self._neighbours(rows, columns, names, forward=False)
+        return self.add(rows, self.neighbours(Reach.BEFORE, columns, *names))
 
     def lead(self, rows: DataFrame, columns: Sequence[str], *names: str) -> DataFrame:
         """Add ``columns`` of the following rows as one struct per name, nearest row first."""
-        return self._neighbours(rows, columns, names, forward=True)
+        return self.add(rows, self.neighbours(Reach.AFTER, columns, *names))
 
-    def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row of aggregates for each slice of a cut key."""
-        return rows.where(self.is_cut()).groupBy(*self.group).agg(*aggregates)
+    def add(self, rows: DataFrame, *lookouts: Lookout) -> DataFrame:
+        """Add the columns of several lookouts, for which the slices are summarised in one pass."""
 
-    def hand_over(self, rows: DataFrame, carry: DataFrame) -> DataFrame:
-        """Join a table of at most one row per slice of a cut key; other rows get nulls."""
-        return rows.join(F.broadcast(carry), self.group, "left")
+        def all_of(part: str) -> dict[str, Column]:
+            return reduce(or_, (getattr(lookout, part) for lookout in lookouts))
 
-    def _neighbours(
-        self, rows: DataFrame, columns: Sequence[str], names: Sequence[str], forward: bool
-    ) -> DataFrame:
         rows = self.assign(rows)
-        row, depth = F.struct(*columns), len(names)
-        step = F.lead if forward else F.lag
-        local = rows.withColumns(
-            {name: step(row, distance).over(self.window) for distance, name in enumerate(names, 1)}
-        )
+        local = rows.withColumns(all_of("local"))
         if not self.cuts:
             return local
+        relevant = reduce(or_, (lookout.relevant for lookout in lookouts))
+        summaries = self.summarise(
+            rows.withColumns(all_of("helpers")).where(relevant),
+            *(summary.alias(name) for name, summary in all_of("summary").items()),
+        )
+        carry = summaries.withColumns(all_of("carried")).drop(*all_of("summary"))
+        return self.hand_over(local, carry).withColumns(all_of("completed")).drop(*all_of("carried"))
+
+    def folded(self, **folds: tuple[Fold, Reach]) -> Lookout:
+        """The lookout of ``scan``."""
+        lookout = Lookout({}, {}, {}, {})
+        for name, (fold, reach) in folds.items():
+            across = (Reach.BEFORE if reach is Reach.THROUGH else reach).frame(self.keys, [SLICE])
+            merge, outside = F.coalesce if reach is Reach.ALL else fold.of_two, f"_outside_{name}"
+            lookout.local[name] = fold.of_rows(_over(reach.frame(self.group, self.order)))
+            lookout.summary[name] = fold.of_rows(in_group)
+            lookout.carried[outside] = fold.of_parts(F.col(name), _over(across))
+            lookout.completed[name] = merge(F.col(outside), F.col(name))
+        return lookout
+
+    def neighbours(self, side: Reach, columns: Sequence[str], *names: str) -> Lookout:
+        """The lookout of ``lag`` for the side ``BEFORE``, and of ``lead`` for ``AFTER``."""
+        row, depth = F.struct(*columns), len(names)
+        step, inward, onward = (F.lead, F.asc, F.desc) if side is Reach.AFTER else (F.lag, F.desc, F.asc)
+        from_edge, edge, outside = (f"_{part}_{names[0]}" for part in ("depth", "edge", "outside"))
 
         # A slice may be shorter than the depth, so the rows at the facing edges of as many
         # slices are lined up, nearest first.
-        inward, onward = (F.asc, F.desc) if forward else (F.desc, F.asc)
-        from_edge = Window.partitionBy(*self.group).orderBy(*map(inward, self.order))
-        edge_rows = rows.withColumn("_depth", F.row_number().over(from_edge))
-        edge = F.sort_array(F.collect_list(F.struct("_depth", row.alias("row"))))["row"]
-        edges = self.summarise(edge_rows.where(F.col("_depth") <= depth), edge.alias("edge"))
+        towards_middle = Window.partitionBy(*self.group).orderBy(*map(inward, self.order))
+        is_near = F.col(from_edge) <= depth
+        near_rows = F.collect_list(F.when(is_near, F.struct(from_edge, row.alias("row"))))
         nearby = Window.partitionBy(*self.keys).orderBy(onward(SLICE)).rowsBetween(-depth, -1)
-        outside = F.flatten(F.reverse(F.collect_list("edge").over(nearby)))
-        joined = self.hand_over(local, edges.select(*self.group, outside.alias("_outside")))
-
         found = sum(F.col(name).isNotNull().cast("int") for name in names)
-        completed = {
-            name: F.coalesce(name, F.get("_outside", index - found))
-            for index, name in enumerate(names)
-        }
-        return joined.withColumns(completed).drop("_outside")
+        return Lookout(
+            local={name: step(row, at + 1).over(self.window) for at, name in enumerate(names)},
+            summary={edge: F.sort_array(near_rows)["row"]},
+            carried={outside: F.flatten(F.reverse(F.collect_list(edge).over(nearby)))},
+            completed={n: F.coalesce(n, F.get(outside, at - found)) for at, n in enumerate(names)},
+            helpers={from_edge: F.row_number().over(towards_middle)},
+            relevant=is_near,
+        )
+
+    def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row of aggregates for each slice of a cut key."""
+        return rows.where(self.is_cut()).groupBy(*self.group).agg(*aggregates)
+
+    def hand_over(self, rows: DataFrame, carry: DataFrame) -> DataFrame:
+        """Join a table of at most one row per slice of a cut key; other rows get nulls.
+
+        It is computed at once, so that later steps do not repeat the pass that it takes.
+        """
+        return rows.join(broadcast_if_small(materialize(carry)), self.group, "left")
 
     def _hash(self) -> Column:
         return F.xxhash64(*self.keys) if self.keys else F.lit(0).cast("bigint")
@@ -217,17 +238,17 @@ class Slicing:
             for name in self.order
         ]
         named = (place.alias(f"place{index}") for index, place in enumerate(places))
-        return F.struct(self._hash().alias("hash"), *named)
+        return F.struct(self._hash().alias("_hash"), *named)
 
 
 def _over(frame: WindowSpec) -> Callable[[Column], Column]:
     return lambda aggregate: aggregate.over(frame)
 
 
-def _slice_rows(rows: DataFrame, row_count: int) -> int:
+def _slice_rows(rows: DataFrame, row_count: int, slices: int | None) -> int:
     if chosen := rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None):
-        wanted = int(chosen)
-    else:
-        slice_count = shuffle_width(rows.sparkSession) * _SLICES_PER_PARTITION
-        wanted = min(max(row_count // slice_count, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    return max(wanted, math.ceil(row_count / MAX_SLICES), 1)
+        return max(int(chosen), 1)
+    if slices:
+        return min(row_count // slices + 1, _MAX_SLICE_ROWS)
+    slice_count = shuffle_width(rows.sparkSession) * _SLICES_PER_PARTITION
+    return min(max(row_count // slice_count, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from sensorloom.operators.lookup import BROADCAST_BYTES_SETTING
+from sensorloom.operators.broadcasting import BROADCAST_BYTES_SETTING
 from sensorloom.operators.slicing import SLICE_ROWS_SETTING
 from sensorloom.plans import has_plain_sql, plain_sql
 from sensorloom.plans.catalog import all_jobs
