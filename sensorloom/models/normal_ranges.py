@@ -1,26 +1,21 @@
 """Each sensor's own normal range, by sigma clipping."""
 
-from functools import partial
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.values import is_finite
-from sensorloom.operators.folds import between_parts
-from sensorloom.operators.ranks import COPIES, histogram
-from sensorloom.operators.slicing import Slicing
+from sensorloom.operators.lookup import look_up
 from sensorloom.schemas import SERIES
 from sensorloom.scratch import materialize
 
 # Keeps rounding noise from discarding the values of a steady series.
 _MARGIN = 1e-6
 
-_RANGE_SCHEMA = (
-    "device_id string, sensor_type string, rounds int, kept_count bigint, discarded_count bigint, "
-    "normal_avg double, normal_min double, normal_max double"
-)
+# Squares of values beyond this could overflow, so such a series is judged on a smaller scale.
+_HUGE = 2.0**400
+_SHRINK = 2.0**-600
 
 
 def sigma_clipped_ranges(
@@ -28,75 +23,54 @@ def sigma_clipped_ranges(
 ) -> DataFrame:
     """What remains of each series after repeatedly discarding values ``sigmas`` from the mean.
 
-    The work is done on the counts of distinct values. A series whose counts fit into one slice
-    makes all its passes inside a task; larger ones make each pass as a distributed aggregation.
+    What remains is always a range of values, so a pass is one aggregation of the readings within
+    their series' range. A series takes part until a pass discards none of its values.
     """
-    values = histogram(readings.where(is_finite()), SERIES, "value")
-    slicing = Slicing.of(values, SERIES, ["value"])
-    clip = partial(_clip_in_task, sigmas=sigmas, max_passes=max_passes)
-    small = values.where(~slicing.is_cut()).groupBy(*SERIES)
-    ranges = small.applyInArrow(lambda table: clip(table), _RANGE_SCHEMA)
-    if not slicing.cuts:
-        return ranges
-    return ranges.unionByName(
-        _clip_across_tasks(values.where(slicing.is_cut()), sigmas, max_passes)
+    if sigmas < 1:
+        raise ValueError("less than one deviation could discard every value")
+    values = readings.where(is_finite())
+    value, scale = F.col("value"), F.col("scale")
+    distance = F.abs(value * scale - F.col("normal_avg") * scale)
+    stays = value.between(F.col("normal_min"), F.col("normal_max")) & (
+        distance <= sigmas * F.col("scaled_stddev") + _MARGIN * scale
     )
 
-
-def _clip_in_task(table: pa.Table, sigmas: float, max_passes: int) -> pa.Table:
-    table = table.sort_by("value")
-    values, copies = table["value"].to_numpy(), table[COPIES].to_numpy()
-    size, passes = copies.sum(), 0
-    while passes < max_passes:
-        distances = np.abs(values - np.average(values, weights=copies))
-        stddev = np.sqrt(copies @ distances**2 / max(copies.sum() - 1, 1))
-        is_far = distances > sigmas * stddev + _MARGIN
-        if not is_far.any():
+    unsettled, settled = values.groupBy(*SERIES).agg(F.count("*").alias("size"), *_describe()), []
+    for done in range(max_passes):
+        before = unsettled.withColumnRenamed("kept_count", "count_before")
+        remaining = look_up(values, before, SERIES, ["reading_id"]).where(stays)
+        ranges = materialize(remaining.groupBy(*SERIES, "size", "count_before").agg(*_describe()))
+        has_shrunk = F.col("kept_count") < F.col("count_before")
+        settled.append(_result(ranges.where(~has_shrunk), done))
+        unsettled = ranges.where(has_shrunk).drop("count_before")
+        if unsettled.isEmpty():
             break
-        values, copies, passes = values[~is_far], copies[~is_far], passes + 1
-    return pa.table(
-        {
-            **{name: table[name].slice(0, 1) for name in SERIES},
-            "rounds": pa.array([passes], pa.int32()),
-            "kept_count": [copies.sum()],
-            "discarded_count": [size - copies.sum()],
-            "normal_avg": [np.average(values, weights=copies)],
-            "normal_min": [values[0]],
-            "normal_max": [values[-1]],
-        }
-    )
+    return reduce(DataFrame.union, settled, _result(unsettled, max_passes))
 
 
-def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """Clip the cut series. They are fewer than the cuts, so their ranges can be broadcast."""
-    value, copies = F.col("value"), F.col(COPIES)
-    squares = F.greatest(between_parts(copies, value, value), F.lit(0.0))
-    description = [
-        F.sum(copies).alias("kept_count"),
-        (F.sum(value * copies) / F.sum(copies)).alias("normal_avg"),
-        F.min(value).alias("normal_min"),
-        F.max(value).alias("normal_max"),
-        F.sqrt(squares / F.greatest(F.sum(copies) - 1, F.lit(1))).alias("stddev"),
+def _describe() -> list[Column]:
+    value = F.col("value")
+    low, high = F.min(value), F.max(value)
+    is_huge = F.greatest(-low, high) > _HUGE
+    mean = F.when(is_huge, F.avg(value * _SHRINK) / _SHRINK).otherwise(F.avg(value))
+    stddev = F.when(is_huge, F.stddev(value * _SHRINK)).otherwise(F.stddev(value))
+    return [
+        F.count("*").alias("kept_count"),
+        F.least(F.greatest(mean, low), high).alias("normal_avg"),
+        low.alias("normal_min"),
+        high.alias("normal_max"),
+        F.when(is_huge, _SHRINK).otherwise(1.0).alias("scale"),
+        F.zeroifnull(stddev).alias("scaled_stddev"),
     ]
-    ranges = values.groupBy(*SERIES).agg(
-        *description, F.sum(copies).alias("size"), F.lit(0).alias("rounds")
-    )
-    stays = value.between(F.col("normal_min"), F.col("normal_max")) & (
-        F.abs(value - F.col("normal_avg")) <= sigmas * F.col("stddev") + _MARGIN
+
+
+def _result(ranges: DataFrame, passes: int) -> DataFrame:
+    return ranges.select(
+        *SERIES,
+        F.lit(passes).alias("rounds"),
+        "kept_count",
+        (F.col("size") - F.col("kept_count")).alias("discarded_count"),
+        "normal_avg",
+        "normal_min",
+        "normal_max",
     )
-    for done in range(max_passes):
-        has_discarded = F.col("kept_count") < F.col("count_before")
-        ranges = materialize(
-            values.join(
-                F.broadcast(ranges.withColumnRenamed("kept_count", "count_before")), list(SERIES)
-            )
-            .where(stays)
-            .groupBy(*SERIES, "size", "rounds", "count_before")
-            .agg(*description)
-            .withColumn("rounds", F.col("rounds") + has_discarded.cast("int"))
-            .drop("count_before")
-        )
-        if ranges.where(F.col("rounds") > done).isEmpty():
-            break
-    discarded = F.col("size") - F.col("kept_count")
-    return ranges.withColumn("discarded_count", discarded).drop("size", "stddev")
