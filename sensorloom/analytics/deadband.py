@@ -76,7 +76,7 @@ class _Deadband:
         table, times, values = _in_order(table)
         carried = table.slice(0, 1).to_pylist()[0]
         first, after = carried.get("skipped_first") or 0, carried.get("skipped_after") or 0
-        kept = first + np.fromiter(self._walk(times[first:], values[first:]), np.int64)
+        kept = first + self._kept(times[first:], values[first:])
         represented = np.diff(kept, append=len(times) + after)
         columns = table.select(["reading_id", *SERIES, "time", "value"])
         return columns.take(kept).append_column("represented_count", pa.array(represented))
@@ -119,20 +119,23 @@ class _Deadband:
         if starts:
             yield pd.DataFrame(starts)
 
-    def _walk(self, times: np.ndarray, values: np.ndarray) -> Iterator[int]:
-        """The positions of the kept readings, the first of which is kept."""
-        anchor_time = anchor_value = None
-        for position, (time, value) in enumerate(zip(times.data, values.data)):
-            if position == 0 or self.is_news(time, value, anchor_time, anchor_value):
-                anchor_time, anchor_value = time, value
-                yield position
+    def _successors(self, times: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For every reading, the next one kept if that reading is kept; else the length."""
+        return np.minimum(
+            np.searchsorted(times, times + self.hold), _next_outside(values, self.tolerance)
+        )
+
+    def _kept(self, times: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The chain of successors from the first reading. Each step doubles the part known."""
+        size = len(times)
+        chain, leap = np.zeros(1, np.int64), np.append(self._successors(times, values), size)
+        while chain[-1] < size:
+            chain, leap = np.concatenate([chain, leap[chain]]), leap[leap]
+        return chain[chain < size]
 
     def _last_kept(self, times: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For every reading, the last one kept in the slice if that reading is kept."""
-        size = len(times)
-        following = np.minimum(
-            np.searchsorted(times, times + self.hold), _next_outside(values, self.tolerance)
-        )
+        size, following = len(times), self._successors(times, values)
         last = np.where(following < size, following, np.arange(size))
         for _ in range(size.bit_length()):
             last = last[last]

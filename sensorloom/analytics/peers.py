@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import DAY, MINUTE, QUARTER_HOUR, floor_time, period_number
@@ -83,14 +83,18 @@ def room_correlations(
 
     Readings are never paired. A device's day is packed into one row, a room's devices are split
     into blocks, and each tile of two blocks is reduced to co-moments on its own. So a task holds
-    at most two blocks of 1440 minutes, however crowded the room is.
+    at most two blocks of 1440 minutes, however crowded the room is. Devices with too few minutes
+    for any pair are left out beforehand.
     """
     room_day = (*ROOM, "day")
     point = F.struct(period_number("window_start", MINUTE).alias("minute"), "device_avg")
+    all_minutes = F.sum(F.size("points")).over(Window.partitionBy(*ROOM, "device_id"))
     days = materialize(
         device_means(readings, MINUTE)
         .groupBy(*ROOM, period_number("window_start", DAY).alias("day"), "device_id")
         .agg(F.collect_list(point).alias("points"))
+        .withColumn("all_minutes", all_minutes)
+        .where(F.col("all_minutes") >= min_minutes)
         .select(*room_day, "device_id", "points.minute", "points.device_avg")
     )
     block, last_block = (F.floor((F.col(name) - 1) / block_size) for name in _RANK_AND_SIZE)

@@ -22,7 +22,9 @@ from sensorloom.functions.times import (
     period_start,
 )
 from sensorloom.functions.values import NORMAL, Bounds, clamp, weighted_average
+from sensorloom.operators.lookup import look_up
 from sensorloom.schemas import SERIES
+from sensorloom.scratch import materialize
 
 _HOURS = DAY // HOUR
 _KERNEL_WIDTH_HOURS = 2.0
@@ -61,15 +63,15 @@ def forecast_day(versions: DataFrame, start: datetime, bounds: Bounds = NORMAL)
             ),
             "level": F.try_divide(F.sum("means").over(series), F.sum("days").over(series)),
         }
-    ).where(F.col("training_rows") > 0)
+    )
+    slots = materialize(slots.where(F.col("training_rows") > 0))
     type_slots = slots.groupBy("sensor_type", "slot").agg(
         F.sum(F.col("means") - F.col("level") * F.col("days")).alias("residual"),
         F.sum("days").alias("days"),
     )
     type_patterns = _with_pattern(type_slots, ["sensor_type"], "type_pattern")
-    slots = slots.join(
-        type_patterns.select("sensor_type", "slot", "type_pattern"), ["sensor_type", "slot"]
-    )
+    type_slot = ("sensor_type", "slot")
+    slots = look_up(slots, type_patterns.select(*type_slot, "type_pattern"), type_slot, ["device_id"])
 
     # The level is fitted again, as a series seen only at night would otherwise look cold.
     unexplained = F.col("means") - F.col("type_pattern") * F.col("days")

@@ -25,13 +25,13 @@ def fit_centres(
     """Run Lloyd's algorithm until at most the share ``tolerance`` of points would still move.
 
     Every centre returned is nearest to some point. There are fewer than ``k`` only if there are
-    fewer distinct points.
+    fewer distinct points. It is an error if ``max_iterations`` do not suffice.
     """
     centres = _seed(points, features, [], k)
     previous = None
     for _ in range(max_iterations):
         if not centres:
-            break
+            return centres
         cluster = nearest(features, centres)
         has_moved = F.lit(True) if previous is None else cluster != nearest(features, previous)
         clusters = sorted(
@@ -41,11 +41,11 @@ def fit_centres(
         )
         size, moved = (sum(row[index] for row in clusters) for index in (1, 2))
         if previous is not None and moved <= tolerance * size:
-            break
+            return previous
         means = [tuple(round(mean, _DIGITS) for mean in row[3:]) for row in clusters]
         previous = centres if len(means) == len(centres) else None
         centres = _seed(points, features, means, len(centres))
-    return previous or centres
+    raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
 
 
 def nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:

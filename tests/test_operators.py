@@ -10,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorloom.analytics import deadband, peers
-from sensorloom.operators import folds, ranks
+from sensorloom.operators import components, folds, kmeans, ranks
 from sensorloom.operators.asof import asof_join
+from sensorloom.operators.broadcasting import BROADCAST_BYTES_SETTING
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.cuts import Cuts
 from sensorloom.operators.slicing import SLICE, SLICE_ROWS_SETTING, Reach, Slicing
@@ -34,10 +35,14 @@ def points(count: int, seed: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("count", [1, 511, 512, 5001])
-def test_the_search_among_cuts_equals_bisection(spark, count):
+@pytest.mark.parametrize(
+    "count, broadcast_bytes", [(1, 0), (510, 0), (511, 10**6), (512, 0), (5001, 10**6), (5001, 0)]
+)
+def test_the_search_among_cuts_equals_bisection(spark, count, broadcast_bytes):
     places = [number // 2 * 3 for number in range(count)]
-    cuts = Cuts(spark, [f'{{"place":{place}}}' for place in places], "struct<place:bigint>")
+    with preferring(spark, {BROADCAST_BYTES_SETTING: str(broadcast_bytes)}):
+        cuts = Cuts(spark.range(count).selectExpr("struct(id DIV 2 * 3 AS place) AS cut"))
+    assert len(cuts) == count
     ids = range(-1, places[-1] + 2)
     rows = spark.range(ids.start, ids.stop)
     counted = cuts.count_passed(rows, "passed", lambda cut: cut["place"] <= F.col("id"))
@@ -54,6 +59,19 @@ def test_a_flood_of_copies_is_cut_evenly_and_small_keys_stay_whole(spark):
     assert sum(key >= 0 for key, _ in sizes) == 1000
 
 
+def test_slices_keep_their_size_however_many_there_are(spark):
+    rows = spark.range(300_000).withColumn("key", F.lit(0))
+    with preferring(spark, {SLICE_ROWS_SETTING: "2"}):
+        slicing = Slicing.of(rows, ["key"], ["id"])
+    assert slicing.assign(rows).groupBy(SLICE).count().agg(F.max("count")).first()[0] == 2
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    line = spark.range(1000).selectExpr("double(id) AS x")
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.fit_centres(line, ["x"], 4, max_iterations=2)
+
+
 def test_scans_equal_windows_over_the_whole_key(spark, small_slices):
     rows, order = frame(spark, points(300, seed=1), POINTS), ["time", "id"]
     slicing = Slicing.of(rows, ["key"], order)
@@ -113,7 +131,8 @@ def test_medians_are_exact(spark, small_slices):
     assert dict(medians.collect()) == {key: statistics.median(of) for key, of in times.items()}
 
 
-def test_components_join_long_chains_and_hubs_across_tasks(spark):
+def test_components_join_long_chains_and_hubs_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 5)
     nodes = [f"node {number}" for number in random.Random(7).sample(range(10**6), 152)]
     chain, hub, pair = nodes[:100], nodes[100:150], nodes[150:]
     links = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), pair, pair[::-1]]
