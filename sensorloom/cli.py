@@ -21,7 +21,7 @@ from sensorloom.storage import loading, upkeep
 from sensorloom.storage.database import Database
 from sensorloom.storage.export import export_dataset
 from sensorloom.storage.sql_database import SqlDatabase
-from sensorloom.storage.tables import LOAD_ID
+from sensorloom.storage.tables import VERSION
 from sensorloom.streaming.ingest import (
     DEFAULT_SOURCE,
     JobSettings,
@@ -76,8 +76,7 @@ def ingest(args: Namespace) -> None:
         sql_database=SqlDatabase.from_environment(),
     )
     database = _database(args)
-    for report in run_telemetry_job(database.spark, _topic(args), database, args.start, settings):
-        print(report)
+    print(run_telemetry_job(database.spark, _topic(args), database, args.start, settings))
 
 
 def monitor(args: Namespace) -> None:
@@ -90,7 +89,7 @@ def monitor(args: Namespace) -> None:
 
 
 def watch(args: Namespace) -> None:
-    """Show a topic's anomalies on the console as they come, writing no table."""
+    """Print all of a topic's anomalies as they come, writing no table."""
     database = Database.scratch(_session())
     settings = JobSettings(every=args.every, bounds=Bounds(*args.bounds))
     finish(watch_anomalies(follow(_topic(args), database, args.start), database, settings))
@@ -120,9 +119,9 @@ def replay(args: Namespace) -> None:
 def latest(args: Namespace) -> None:
     """Show the newest aggregates and anomalies."""
     database = _database(args)
-    versions = database.table(tables.MINUTE_AGGREGATES).read(load_id=True)
+    versions = database.table(tables.MINUTE_AGGREGATES).read(versions=True)
     for newest in (
-        dashboards.newest_aggregates(versions, args.count, version=LOAD_ID).drop(LOAD_ID),
+        dashboards.newest_aggregates(versions, args.count, version=VERSION).drop(VERSION),
         dashboards.newest_anomalies(database.table(tables.ANOMALIES).read(), args.count),
     ):
         newest.show(args.count, truncate=False)
@@ -144,9 +143,10 @@ def expire(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Merge the small files that deliveries leave. The stream job may keep running."""
+    """Sort and deduplicate the tables fully, while no job writes. Running jobs merge their own."""
     database = _database(args)
-    for spec in (*tables.CORE_TABLES, tables.QUARANTINE):
+    specs = (*tables.CORE_TABLES, tables.QUARANTINE, *MONITORS.values())
+    for spec in filter(database.has_table, specs):
         print(f"{spec.name}: compacted {len(database.table(spec).compact())} partitions")
 
 

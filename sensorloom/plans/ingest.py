@@ -23,7 +23,7 @@ from sensorloom.storage.database import (
     to_raw_rows,
 )
 from sensorloom.storage.loading import ingest_strictly, replay_topic
-from sensorloom.storage.tables import LOAD_ID
+from sensorloom.storage.tables import VERSION
 from sensorloom.storage.upkeep import expire
 from sensorloom.streaming.ingest import (
     JobSettings,
@@ -104,10 +104,10 @@ def resume_after_stop(
 
     is_early = F.col("received_at") < instant(stop_at)
     receive_and_run(source.where(is_early))
-    first_run = [str(load) for loads in table.loads().values() for load in loads]
+    end_of_first_run = table.last_load()
     receive_and_run(source.where(~is_early))
-    run_number = F.when(F.col(LOAD_ID).isin(first_run), 1).otherwise(2)
-    return table.read(load_id=True).withColumn("run_number", run_number).drop(LOAD_ID)
+    run_number = F.when(F.col(VERSION)["load"] <= end_of_first_run, 1).otherwise(2)
+    return table.read(versions=True).withColumn("run_number", run_number).drop(VERSION)
 
 
 def start_from_latest(

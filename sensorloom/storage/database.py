@@ -11,7 +11,7 @@ from sensorloom import schemas
 from sensorloom.functions.times import SECOND, floor_time
 from sensorloom.schemas import AGGREGATE_KEY, SERIES
 from sensorloom.scratch import scratch_path
-from sensorloom.storage.tables import Table, TableSpec, by_day, by_hour
+from sensorloom.storage.tables import Table, TableSpec, by_day, by_hour, storage_database
 
 DEFAULT_NAME = "telemetry"
 
@@ -48,6 +48,15 @@ QUARANTINE = TableSpec(
     order=("msg_offset",),
 )
 
+# The debug log: one line of JSON per anomaly, by the hour in which it was detected.
+ANOMALY_LOG = TableSpec(
+    name="anomaly_log",
+    columns=f"logged_at timestamp, {schemas.ANOMALIES}",
+    partitioning=by_hour("logged_at"),
+    order=(),
+    file_format="json",
+)
+
 ARCHIVE = TableSpec(
     name="archived_readings",
     columns=(
@@ -82,6 +91,10 @@ class Database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {{path}}", path=location)
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{storage_database(name)}` LOCATION {{path}}",
+            path=f"{self.location}/storage",
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Database":
@@ -98,13 +111,13 @@ class Database:
         table.create()
         return table
 
+    def has_table(self, spec: TableSpec) -> bool:
+        return self.spark.catalog.tableExists(Table(self.spark, self.name, spec).name)
+
     def progress_folder(self, job: str) -> str:
         """Where a stream job keeps its checkpoint: beside the tables that it has filled."""
         return f"{self.location}/_progress/{job}"
 
-    def log_folder(self, log: str) -> str:
-        return f"{self.location}/_logs/{log}"
-
     def set_up(self, reset: bool = False) -> None:
         """Create the core tables. Existing rows are lost only if ``reset`` is asked for."""
         for spec in CORE_TABLES:
@@ -125,19 +138,20 @@ class Database:
             raise RuntimeError(f"wrote one row to {probe} but read back {found}")
 
     def describe(self) -> DataFrame:
-        """The data columns that the catalog lists for the core tables, with their row counts."""
+        """The columns that the catalog lists for the core tables, with their row counts."""
         return reduce(DataFrame.unionByName, (self._describe(spec) for spec in CORE_TABLES))
 
     def _describe(self, spec: TableSpec) -> DataFrame:
-        rows = Table(self.spark, self.name, spec).read()
+        name = Table(self.spark, self.name, spec).name
         columns = [
             F.struct(
-                F.lit(name).alias("column_name"),
+                F.lit(column.name).alias("column_name"),
                 F.lit(position).alias("column_position"),
-                F.lit(data_type).alias("data_type"),
+                F.lit(column.dataType).alias("data_type"),
             )
-            for position, (name, data_type) in enumerate(rows.dtypes, 1)
+            for position, column in enumerate(self.spark.catalog.listColumns(name), 1)
         ]
-        return rows.agg(F.count("*").alias("row_count")).select(
+        size = self.spark.table(name).agg(F.count("*").alias("row_count"))
+        return size.select(
             F.lit(spec.name).alias("table_name"), F.inline(F.array(*columns)), "row_count"
         )

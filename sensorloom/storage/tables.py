@@ -1,21 +1,17 @@
-"""Partitioned Parquet tables in Spark's catalog, with writes that are safe to repeat.
+"""Tables in Spark's catalog whose writes appear at once and are safe to repeat.
 
-Every write inserts into partitions of its own, told apart by ``load_id``, and the catalog shows a
-partition only once its files are complete. So no write overwrites anything. Replacing rows takes
-two statements: insert the new content, then drop the loads that it supersedes. If a run dies in
-between, ``read`` passes over the superseded loads and the next replacement drops them.
-
-The tables are managed: Spark creates their folders, refuses one that already holds files, and
-deletes the files of dropped partitions. A table has one writer at a time, except that
-``compact`` may run beside a job that only appends.
+SQL clients read a view of the declared columns. The rows lie in a managed table of the same name
+in the database's storage companion, where each write, or *load*, has partitions of its own. A load
+shows only once it is complete and the view is switched to it, which in the same step hides the
+loads that it supersedes. These are dropped afterwards. If a run dies on the way, the next write
+tidies up. A table has one writer at a time.
 """
 
 import dataclasses
+import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -24,10 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorloom.functions.times import HOUR, period_number, utc_date
+from sensorloom.operators.lookup import with_keys_of
 from sensorloom.scratch import PARQUET_SETTINGS, cached
 from sensorloom.session import preferring
 
-LOAD_ID = "load_id"
+# In a table with a key, the ``load`` that inserted a row and the row's ``place`` in that load.
+VERSION = "row_version"
+
+_LOAD_ID = "load_id"
+_STATE = "sensorloom.state"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REMEMBERED_LABELS = 8
+
+# Every 8th append takes in the 7 loads before it, every 64th the 63 before it, and so on up to the
+# longest run. So there are few loads, and no row is rewritten more than four times.
+_MERGE_RUNS = (1, 8, 64, 512, 4096)
+
+
+def storage_database(database: str) -> str:
+    """The name of the database that holds the rows behind the views of ``database``."""
+    return f"{database}_storage"
 
 
 @dataclass(frozen=True)
@@ -57,122 +69,147 @@ def by_hash(key: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, partitioning, order of rows in files, and key, if it has one."""
+    """A table's columns, partitioning, order of rows in files, and key, if it has one.
+
+    Of rows with the same key, the last inserted replaces the others when their loads are merged.
+    With ``latest_only``, readers do not see the others even before that.
+    """
 
     name: str
     columns: str
     partitioning: Partitioning
     order: tuple[str, ...]
     key: tuple[str, ...] = ()
+    latest_only: bool = False
+    file_format: str = "parquet"
 
     def with_columns(self, columns: str) -> "TableSpec":
         """The same table with further columns at the end."""
         return dataclasses.replace(self, columns=f"{self.columns}, {columns}")
 
 
-class Load(NamedTuple):
-    """One write. Later loads sort higher, and ``label`` identifies a repeat of the same work."""
+@dataclass(frozen=True)
+class _State:
+    """What a table shows: all loads up to the ``last``, but for those that it supersedes.
 
-    number: int
-    replaces: bool
-    label: str
-    attempt: str
+    These are the loads from number ``since`` on, ``within`` some partitions or in all. While a load
+    is under way, ``writing`` names it.
+    """
 
-    def __str__(self) -> str:
-        kind = "replace" if self.replaces else "append"
-        return f"{self.number:010d}-{kind}-{self.label}-{self.attempt}"
+    last: str = "0"
+    since: int | None = None
+    within: Sequence[str] | None = None
+    labels: Sequence[str] = ()
+    compacted: str = "0"
+    writing: str | None = None
 
-    @classmethod
-    def new(cls, number: int, replaces: bool, label: str = "") -> "Load":
-        if not re.fullmatch(r"[a-z0-9_]*", label):
-            raise ValueError(f"a label holds only a-z, 0-9 and _, unlike {label!r}")
-        return cls(number, replaces, label, uuid4().hex[:8])
+    @property
+    def number(self) -> int:
+        return _number_of(self.last)
 
-    def is_same_work(self, other: "Load") -> bool:
-        return self == other or bool(self.label) and self.label == other.label
+    def shows(self, load_id: str, partition: str) -> bool:
+        is_within = self.since is not None and (self.within is None or partition in self.within)
+        return load_id == self.last or _number_of(load_id) < (self.since if is_within else self.number)
 
-    @classmethod
-    def parse(cls, load_id: str) -> "Load":
-        number, kind, label, attempt = load_id.split("-")
-        return cls(int(number), kind == "replace", label, attempt)
+    def condition(self, partition: str) -> str:
+        """The same as ``shows``, in SQL."""
+        earlier = f"{_LOAD_ID} < '{self.number:010d}'"
+        if self.since is not None:
+            is_within = "true" if self.within is None else _among(partition, self.within)
+            earlier += f" AND NOT ({_LOAD_ID} >= '{self.since:010d}' AND {is_within})"
+        return f"({_LOAD_ID} = '{self.last}' OR {earlier})"
 
 
 class Table:
-    """A catalog table. Partitions are named by their value as text, such as ``2025-03-04``."""
+    """A catalog table. Partitions are named by their value as text, such as ``2025-03-04``.
+
+    A write under the ``label`` of a recent one is taken for its repeat, and does nothing. Labelled
+    writes come from running jobs, so they leave what they supersede for the next write to drop,
+    which gives queries under way the time to end.
+    """
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.name = f"`{database}`.`{spec.name}`"
+        self.storage = f"`{storage_database(database)}`.`{spec.name}`"
         self.schema = StructType.fromDDL(spec.columns)
         self._partition = spec.partitioning.column
+        self._versions = [VERSION] if spec.key else []
 
     def create(self) -> None:
         """Create the table if it is missing, and refuse an existing one with other columns."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}, {LOAD_ID} string, "
-            f"{self._partition} {self.spec.partitioning.data_type}) "
-            f"USING parquet PARTITIONED BY ({LOAD_ID}, {self._partition})"
-        )
+        if not self.spark.catalog.tableExists(self.name):
+            version = f"{VERSION} struct<load: bigint, place: bigint>, " if self.spec.key else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.storage} ({self.spec.columns}, {version}"
+                f"{_LOAD_ID} string, {self._partition} {self.spec.partitioning.data_type}) "
+                f"USING {self.spec.file_format} PARTITIONED BY ({_LOAD_ID}, {self._partition})"
+            )
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._query(self._state())}")
         found = self.spark.table(self.name).dtypes
         expected = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        expected += [(LOAD_ID, "string"), (self._partition, self.spec.partitioning.data_type)]
         if found != expected:
             raise ValueError(f"{self.name} has the columns {found}, expected {expected}")
 
     def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.storage}")
 
     def partitions(self) -> list[str]:
-        return sorted(self.loads())
+        state = self._state()
+        return sorted({part for load_id, part in self._stored() if state.shows(load_id, part)})
 
-    def loads(self) -> dict[str, list[Load]]:
-        """The loads of each partition, oldest first."""
-        loads = defaultdict(list)
-        for (listed,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            load_id, partition = (unquote(part.split("=")[1]) for part in listed.split("/"))
-            loads[partition].append(Load.parse(load_id))
-        return {partition: sorted(found) for partition, found in loads.items()}
+    def last_load(self) -> int:
+        """The number of the last write, from 1; 0 for a table that was never written."""
+        return self._state().number
 
     def has_load(self, label: str) -> bool:
-        return any(load.label == label for loads in self.loads().values() for load in loads)
-
-    def read(self, partitions: Collection[str] | None = None, load_id: bool = False) -> DataFrame:
-        """The rows of the given partitions, or of all, optionally with their ``load_id``."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            rows = rows.where(_among(self._partition, partitions))
-        if superseded := [f"{load}/{partition}" for partition, load in _superseded(self.loads())]:
-            rows = rows.where(~_among(f"concat({LOAD_ID}, '/', {self._partition})", superseded))
-        return rows.select(*self.schema.names, *([LOAD_ID] if load_id else []))
+        """Whether one of the last few writes had this label."""
+        return label in self._state().labels
+
+    def read(self, partitions: Collection[str] | None = None, versions: bool = False) -> DataFrame:
+        """The present rows of some partitions or of all, to be used before the table is rewritten.
+
+        A table with a key can give each row's ``VERSION`` as well.
+        """
+        chosen = "true" if partitions is None else _among(self._partition, partitions)
+        return self.spark.sql(self._query(self._state(), chosen, versions))
+
+    def read_keys_of(self, wanted: DataFrame) -> DataFrame:
+        """The last inserted row of each key that occurs in ``wanted``; others are not shuffled."""
+        shown = self.spark.table(self.storage).where(self._state().condition(self._partition))
+        found = with_keys_of(shown, wanted, self.spec.key)
+        return self._last_of_each_key(found).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: some days, hours or buckets."""
         values = rows.select(self.spec.partitioning.of_row().alias("partition")).distinct()
-        return [value for (value,) in values.select(F.col("partition").cast("string")).collect()]
+        return [name for (name,) in values.selectExpr(_as_name("partition")).collect()]
 
     def append(self, rows: DataFrame, label: str = "", cluster: bool = False) -> None:
-        """Add rows. A repeat under the same ``label`` adds only what the earlier try left out.
+        """Add rows. They count as inserted in the order of their ``insert_seq``, or as they come.
 
         Every file is sorted. With ``cluster`` the files also cover separate ranges of the sort
         order, at the price of sampling and shuffling ``rows``.
         """
-        self._add_load(rows, replaces=False, label=label, cluster=cluster)
+        state = self._tidy(self._state())
+        rows, since = self._as_inserted(rows, state), None
+        run = max(run for run in _MERGE_RUNS if (state.number + 1) % run == 0)
+        if run > 1:
+            takes_all = self.spec.latest_only and run == _MERGE_RUNS[-1]
+            since = 0 if takes_all else state.number + 2 - run
+            recent = self._query(state, f"{_LOAD_ID} >= '{since:010d}'", versions=True)
+            rows = self._last_of_each_key(rows.union(rows.sparkSession.sql(recent)))
+        self._write(rows, state, label, cluster, since=since)
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, label: str = "", cluster: bool = False
+        self, partitions: Collection[str] | None, rows: DataFrame, label: str = ""
     ) -> None:
-        """Make ``rows`` the whole content of ``partitions``, within which they must lie."""
-        new = self._add_load(rows, replaces=True, label=label, cluster=cluster)
-        loads = self.loads()
-        emptied = [
-            (partition, load)
-            for partition in partitions
-            if not any(map(new.is_same_work, loads.get(partition, [])))
-            for load in loads.get(partition, [])
-        ]
-        self._drop_loads({*_superseded(loads), *emptied})
+        """Make ``rows`` the content of ``partitions``, within which they lie, or of the table."""
+        state = self._tidy(self._state())
+        within = None if partitions is None else sorted(partitions)
+        self._write(self._as_inserted(rows, state), state, label, since=0, within=within)
 
     def merge(
         self,
@@ -194,60 +231,89 @@ class Table:
             untouched = stored.join(new, list(self.spec.key), "left_anti")
             return untouched.unionByName(new.select(*self.schema.names))
 
-        # The join needs this shuffle anyway. Ahead of the cache it also hides the sort order of a
-        # stream delivery, on which Spark 4.1 trips when it caches one.
-        self.merge(changes.repartition(*self.spec.key), combine, label)
+        if self.spec.latest_only:
+            self.append(changes, label)
+        else:
+            self.merge(changes, combine, label)
 
     def compact(self) -> list[str]:
-        """Merge the loads of each partition into one sorted load, and name those partitions.
+        """Rewrite in sort order the partitions written since the last compaction, and name them.
 
-        In a table with a key, the row of the latest load replaces the others of its key. The last
-        labelled write is left alone, so that a repeat of it is still recognised.
+        In a table with a key, only the last inserted row of each key is left.
         """
-        loads = self.loads()
-        limit = _first_unsettled([load for found in loads.values() for load in found])
-        fragmented = sorted(
-            part for part, found in loads.items() if len(found) > 1 and found[1].number < limit
-        )
-        if not fragmented:
-            return []
-        rows = self.read(fragmented, load_id=True).where(F.col(LOAD_ID) < f"{limit:010d}")
-        if key := self.spec.key:
-            values = F.struct(*(name for name in self.schema.names if name not in key))
-            newest = rows.groupBy(*key).agg(F.max_by(values, LOAD_ID).alias("newest"))
-            rows = newest.select(*key, "newest.*")
-        self._insert(self._conform(rows), Load.new(limit - 1, replaces=True), cluster=True)
-        self._drop_loads(list(_superseded(self.loads())))
-        return fragmented
-
-    def drop_partitions(self, partitions: Collection[str]) -> None:
+        state = self._tidy(self._state())
+        changed = sorted({part for load_id, part in self._stored() if load_id > state.compacted})
+        if changed:
+            rows = self._last_of_each_key(self.read(changed, versions=True))
+            mark = f"{state.number + 2:010d}"
+            self._write(rows, state, cluster=True, since=0, within=changed, compacted=mark)
+        return changed
+
+    def drop_partitions(self, is_dropped: Callable[[str], bool]) -> None:
         """Remove whole partitions without reading them."""
-        loads = self.loads()
-        self._drop_loads([(part, load) for part in partitions for load in loads.get(part, [])])
+        self._drop_stored(lambda _, partition: is_dropped(partition))
 
     def get_property(self, name: str) -> str | None:
-        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        return {key: value for key, value in listed}.get(name)
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.storage}").collect()).get(name)
 
-    def set_property(self, name: str, value: int) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{name}' = '{int(value)}')")
+    def set_property(self, name: str, value: int | dict) -> None:
+        """Keep a number, or names and numbers as JSON, in the catalog."""
+        setting = f"'{name}' = '{json.dumps(value)}'"
+        self.spark.sql(f"ALTER TABLE {self.storage} SET TBLPROPERTIES ({setting})")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _state(self) -> _State:
+        return _State(**json.loads(self.get_property(_STATE) or "{}"))
+
+    def _save(self, state: _State, **changes) -> _State:
+        state = dataclasses.replace(state, **changes)
+        self.set_property(_STATE, dataclasses.asdict(state))
+        return state
+
+    def _query(self, state: _State, chosen: str = "true", versions: bool = False) -> str:
+        columns = _listed([*self.schema.names, *(self._versions if versions else [])])
+        shown = f"{self.storage} WHERE {state.condition(self._partition)} AND {chosen}"
+        if self.spec.latest_only:
+            shown = f"(SELECT *, {self._age()} AS _age FROM {shown}) WHERE _age = 1"
+        return f"SELECT {columns} FROM {shown}"
+
+    def _age(self) -> str:
+        return f"row_number() OVER (PARTITION BY {_listed(self.spec.key)} ORDER BY {VERSION} DESC)"
+
+    def _last_of_each_key(self, rows: DataFrame) -> DataFrame:
+        if not self.spec.key:
+            return rows
+        return rows.withColumn("_age", F.expr(self._age())).where("_age = 1").drop("_age")
+
+    def _as_inserted(self, rows: DataFrame, state: _State) -> DataFrame:
+        place = F.col("insert_seq") if "insert_seq" in rows.columns else F.monotonically_increasing_id()
+        load = F.lit(state.number + 1).cast("bigint")
+        version = F.struct(load.alias("load"), place.alias("place")).alias(VERSION)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return rows.select(*typed).withColumn(self._partition, self.spec.partitioning.of_row())
-
-    def _add_load(self, rows: DataFrame, replaces: bool, label: str, cluster: bool) -> Load:
-        """Write a load after all others, without the partitions that an earlier try completed."""
-        loads = self.loads()
-        number = 1 + max((found[-1].number for found in loads.values()), default=0)
-        load = Load.new(number, replaces, label)
-        rows = self._conform(rows)
-        if done := [part for part, found in loads.items() if any(map(load.is_same_work, found))]:
-            rows = rows.where(~_among(self._partition, done))
-        self._insert(rows, load, cluster)
-        return load
-
-    def _insert(self, rows: DataFrame, load: Load, cluster: bool) -> None:
+        return rows.select(*typed, *([version] if self.spec.key else []))
+
+    def _write(
+        self, rows: DataFrame, state: _State, label: str = "", cluster: bool = False, **changes
+    ) -> None:
+        if not re.fullmatch(r"[a-z0-9_]*", label):
+            raise ValueError(f"a label holds only a-z, 0-9 and _, unlike {label!r}")
+        if label in state.labels:
+            return
+        load_id = f"{state.number + 1:010d}-{uuid4().hex[:8]}"
+        state = self._save(state, writing=load_id)
+        self._insert(rows, load_id, cluster)
+        if self._state().writing != load_id:
+            self._drop_stored(lambda stored_id, _: stored_id == load_id)
+            raise RuntimeError(f"another writer has taken over {self.name}")
+
+        labels = [*state.labels, label][-_REMEMBERED_LABELS:] if label else state.labels
+        state = self._save(state, last=load_id, labels=labels, **changes)
+        self._publish(state)
+        state = self._save(state, writing=None)
+        if not label:
+            self._tidy(state)
+
+    def _insert(self, rows: DataFrame, load_id: str, cluster: bool) -> None:
+        rows = rows.withColumn(self._partition, self.spec.partitioning.of_row())
         order = [self._partition, *self.spec.order]
         if cluster:
             # The input split breaks ties, so that a flood of equal rows is spread as well.
@@ -255,37 +321,50 @@ class Table:
             rows = spread.repartitionByRange(*order, "_split").drop("_split")
         with preferring(rows.sparkSession, PARQUET_SETTINGS):
             rows.sparkSession.sql(
-                f"INSERT INTO {self.name} PARTITION ({LOAD_ID} = '{load}', {self._partition}) "
-                f"SELECT * FROM {{rows}} SORT BY {', '.join(f'`{name}`' for name in order)}",
+                f"INSERT INTO {self.storage} PARTITION ({_LOAD_ID} = '{load_id}', {self._partition}) "
+                f"SELECT * FROM {{rows}} SORT BY {_listed([*order, *self._versions])}",
                 rows=rows,
             )
 
-    def _drop_loads(self, loads: Collection[tuple[str, Load]]) -> None:
-        # Oldest first: an interrupted drop must never uncover a superseded load.
+    def _publish(self, state: _State) -> None:
+        self.spark.sql(f"ALTER VIEW {self.name} AS {self._query(state)}")
+
+    def _tidy(self, state: _State) -> _State:
+        """Finish what the last write left: switch the view, and drop all that it does not show."""
+        if state.writing:
+            self._publish(state)
+        elif state.since is None:
+            return state
+        self._drop_stored(lambda load_id, partition: not state.shows(load_id, partition))
+        return self._save(state, since=None, within=None, writing=None)
+
+    def _stored(self) -> list[tuple[str, ...]]:
+        """Each load's partitions. A plain append does not need this list."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.storage}").collect()
+        return [tuple(unquote(part.split("=")[1]) for part in row[0].split("/")) for row in listed]
+
+    def _drop_stored(self, is_dropped: Callable[[str, str], bool]) -> None:
         specs = [
-            f"PARTITION ({LOAD_ID} = '{load}', {self._partition} = '{partition}')"
-            for partition, load in sorted(loads, key=lambda pair: pair[1])
+            f"PARTITION ({_LOAD_ID} = '{load_id}', {self._partition} = "
+            f"{'NULL' if partition == _NULL_PARTITION else repr(partition)})"
+            for load_id, partition in self._stored()
+            if is_dropped(load_id, partition)
         ]
         if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+            self.spark.sql(f"ALTER TABLE {self.storage} DROP IF EXISTS {', '.join(specs)}")
+
+
+def _number_of(load_id: str) -> int:
+    return int(load_id.split("-")[0])
 
 
-def _first_unsettled(loads: Collection[Load]) -> int:
-    """The least number of a load that may be unfinished, or is yet to come."""
-    newest = max(loads, default=None)
-    if newest is None:
-        return 0
-    if not newest.label:
-        return newest.number + 1
-    return min(load.number for load in loads if newest.is_same_work(load))
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in columns)
 
 
-def _superseded(loads: dict[str, list[Load]]) -> Iterator[tuple[str, Load]]:
-    for partition, found in loads.items():
-        base = max((load for load in found if load.replaces), default=found[0])
-        yield from ((partition, load) for load in found if load < base)
+def _as_name(partition: str) -> str:
+    return f"coalesce(CAST(`{partition}` AS string), '{_NULL_PARTITION}')"
 
 
-def _among(expression: str, values: Collection[str]) -> Column:
-    listed = ", ".join(f"'{value}'" for value in values)
-    return F.expr(f"CAST({expression} AS string) IN ({listed})") if values else F.lit(False)
+def _among(partition: str, names: Collection[str]) -> str:
+    return f"{_as_name(partition)} IN ({', '.join(map(repr, names))})" if names else "false"

@@ -21,7 +21,6 @@ from sensorloom.functions.times import (
     utc_date,
 )
 from sensorloom.functions.values import NORMAL, STATISTICS, Bounds
-from sensorloom.operators.lookup import look_up
 from sensorloom.schemas import AGGREGATE_KEY, SERIES, VALUE_STATISTICS
 from sensorloom.storage.tables import Table, TableSpec, by_date
 
@@ -38,10 +37,10 @@ DAILY_ROLLUP = TableSpec(
 _LAST_INSERT = "sensorloom.last_insert_seq"
 
 
-def drop_expired_hours(raw: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) -> None:
-    """Drop, without reading them, the hours of the raw table in which every reading has expired."""
+def drop_expired_hours(table: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) -> None:
+    """Drop, without reading them, the hours of an hourly table in which every row has expired."""
     border_hour = (as_utc(as_of) - retention - EPOCH) // HOUR
-    raw.drop_partitions([hour for hour in raw.partitions() if int(hour) < border_hour])
+    table.drop_partitions(lambda hour: int(hour) < border_hour)
 
 
 def expire(raw: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) -> None:
@@ -79,11 +78,12 @@ def backfill_aggregates(readings: DataFrame, aggregates: Table) -> None:
 
 
 def add_missing_anomalies(readings: DataFrame, anomalies: Table, bounds: Bounds = NORMAL) -> None:
-    """Append the anomalies of landed readings, unless their series, second and value are there."""
+    """Append anomalies until each series, second and value is stored as often as it was read."""
+    found = detect(readings, bounds)
+    stored = anomalies.read(anomalies.partitions_of(found))
     identity = (*SERIES, "anomaly_time", "sensor_value")
-    found = detect(readings, bounds, keep=["reading_id"])
-    stored = anomalies.read(anomalies.partitions_of(found)).select(*identity).distinct()
-    anomalies.append(look_up(found, stored, identity, ["reading_id"], "left_anti"))
+    missing = found.select(*identity).exceptAll(stored.select(*identity))
+    anomalies.append(detect(missing.toDF(*SERIES, "reading_time", "value"), bounds))
 
 
 def refresh_daily_rollup(versions: DataFrame, daily: Table) -> list[date]:

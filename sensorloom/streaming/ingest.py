@@ -1,10 +1,10 @@
 """The telemetry job: from the message topic to the aggregate, anomaly, raw and quarantine tables.
 
-It is two queries with checkpoints of their own. The aggregation holds the open minutes as state.
-The intake has no state, and feeds all its tables from one parse of each delivery.
+It is one query with one position in the topic, and feeds all its tables from one parse of each
+delivery. Anomalies are written first, so that they do not wait for the aggregation.
 """
 
-import logging
+import dataclasses
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -28,7 +28,7 @@ from sensorloom.analytics.messages import (
 from sensorloom.analytics.strict import first_bad_message
 from sensorloom.analytics.thresholds import detect
 from sensorloom.files import Folder
-from sensorloom.functions.times import MINUTE
+from sensorloom.functions.times import DAY, MINUTE, instant
 from sensorloom.functions.values import NORMAL, Bounds
 from sensorloom.scratch import cached
 from sensorloom.sources.topics import Start, Topic, topic_at
@@ -36,13 +36,11 @@ from sensorloom.storage import database as tables
 from sensorloom.storage.database import Database, to_raw_rows
 from sensorloom.storage.sql_database import SQL_AGGREGATES, SQL_ANOMALIES, SqlDatabase, SqlTable
 from sensorloom.storage.upkeep import drop_expired_hours
+from sensorloom.streaming.open_windows import OpenWindows
 from sensorloom.streaming.runner import RunReport, Sink, finish, follow, start
 from sensorloom.streaming.windows import closed_windows
 
-log = logging.getLogger(__name__)
-
 DEFAULT_SOURCE = "kafka://localhost:9092/sensor_messages"
-ANOMALY_LOG = "anomalies"
 
 
 def _wall_clock() -> datetime:
@@ -67,6 +65,7 @@ class JobSettings:
     bounds: Bounds = NORMAL
     detect_anomalies: bool = True
     land_raw: bool = False
+    log_retention: timedelta = DAY
     retention_clock: Callable[[], datetime] = _wall_clock
     sql_database: SqlDatabase | None = None
 
@@ -77,57 +76,48 @@ def run_telemetry_job(
     target: Database | str = tables.DEFAULT_NAME,
     start_at: Start = Start.LATEST,
     settings: JobSettings = JobSettings(),
-) -> list[RunReport]:
+) -> RunReport:
     """Run the whole job, creating missing tables and resuming from any saved progress."""
     topic = topic_at(source) if isinstance(source, str) else source
     database = Database(spark, target) if isinstance(target, str) else target
+    sink = _aggregate_sink(database, settings)
+    windows = OpenWindows(database, sink, settings.window, settings.allowance)
     messages = follow(topic, database, start_at)
-    intake = start_intake(messages, database, settings)
-    try:
-        aggregation = start_aggregation(messages, database, settings)
-        return finish(intake, aggregation, fail_fast=settings.every is not None)
-    finally:
-        intake.stop()
+    (report,) = finish(start_intake(messages, database, settings, also=windows.add))
+    return dataclasses.replace(report, late_rows_dropped=windows.dropped, state_rows=len(windows))
 
 
-def aggregate_messages(messages: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
-    """The stream of aggregate table rows: one per series and window, when the window closes."""
+def start_aggregation(
+    messages: DataFrame, database: Database, settings: JobSettings = JobSettings()
+) -> StreamingQuery:
+    """Fill the aggregate table alone. With one output, Spark's state store can hold the windows."""
     readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad, settings.max_lead)
     windows = closed_windows(
         readings, settings.window, allowance=settings.allowance, arrival="msg_offset"
     )
-    return to_table_rows(windows, settings.event_time)
-
-
-def start_aggregation(
-    messages: DataFrame, database: Database, settings: JobSettings = JobSettings()
-) -> StreamingQuery:
-    """Append each closed window to the aggregate table, once."""
-    table = database.table(tables.MINUTE_AGGREGATES)
-    rows = aggregate_messages(messages, settings)
-    if settings.sql_database is None:
-        return start(rows, database, "aggregation", table.append, settings.every)
-    sql_table = SqlTable(database.spark, settings.sql_database, SQL_AGGREGATES)
-
-    def append_to_both(delivery: DataFrame, label: str) -> None:
-        with cached(delivery):
-            table.append(delivery, label)
-            sql_table.insert(delivery)
-
-    return start(rows, database, "aggregation", append_to_both, settings.every)
+    sink = _aggregate_sink(database, settings)
+    return start(windows, database, "aggregation", sink, settings.every)
 
 
 def start_intake(
-    messages: DataFrame, database: Database, settings: JobSettings = JobSettings()
+    messages: DataFrame,
+    database: Database,
+    settings: JobSettings = JobSettings(),
+    also: Sink | None = None,
 ) -> StreamingQuery:
-    """Validate messages, and write anomalies and raw readings as far as ``settings`` ask."""
+    """Validate messages, and write anomalies and raw readings as far as ``settings`` ask.
+
+    Each delivery's readings can ``also`` be handed to a further sink.
+    """
     sinks = []
     if settings.detect_anomalies:
-        sinks.append(_anomaly_sink(database, settings.bounds))
+        sinks.append(_anomaly_sink(database, settings))
     if settings.detect_anomalies and settings.sql_database:
         sinks.append(_sql_anomaly_sink(database.spark, settings.sql_database, settings.bounds))
     if settings.land_raw:
         sinks.append(_raw_sink(database, settings.retention_clock))
+    if also:
+        sinks.append(also)
     columns = READING_COLUMNS if settings.land_raw else MEASUREMENT_COLUMNS if sinks else ()
     quarantine = database.table(tables.QUARANTINE)
     halts = Folder(database.spark, database.progress_folder("halts"))
@@ -153,21 +143,34 @@ def start_intake(
             write(readings, label)
 
     validated = without_accepted_payloads(validate(messages, columns, settings.max_lead))
-    if not settings.land_raw:
+    if not settings.land_raw and not also:
         is_anomaly = settings.bounds.broken_by() if settings.detect_anomalies else F.lit(False)
         validated = validated.where(F.col("reason").isNotNull() | is_anomaly)
     return start(validated, database, "intake", take_in, settings.every)
 
 
-def _anomaly_sink(database: Database, bounds: Bounds) -> Sink:
-    table, log_folder = database.table(tables.ANOMALIES), database.log_folder(ANOMALY_LOG)
+def _aggregate_sink(database: Database, settings: JobSettings) -> Sink:
+    table = database.table(tables.MINUTE_AGGREGATES)
+    if settings.sql_database is None:
+        return lambda windows, label: table.append(to_table_rows(windows, settings.event_time), label)
+    sql_table = SqlTable(database.spark, settings.sql_database, SQL_AGGREGATES)
+
+    def write_both(windows: DataFrame, label: str) -> None:
+        with cached(to_table_rows(windows, settings.event_time)) as rows:
+            table.append(rows, label)
+            sql_table.insert(rows, label)
+
+    return write_both
+
+
+def _anomaly_sink(database: Database, settings: JobSettings) -> Sink:
+    table, log = database.table(tables.ANOMALIES), database.table(tables.ANOMALY_LOG)
 
     def write(readings: DataFrame, label: str) -> None:
-        anomalies = detect(readings, bounds)
+        anomalies, now = detect(readings, settings.bounds), settings.retention_clock()
         table.append(anomalies, label)
-        # The tasks print the debug log, one line per anomaly. A repeated delivery prints again.
-        anomalies.write.mode("append").option("timeZone", "UTC").json(log_folder)
-        log.debug("printed the anomalies of delivery %s to %s", label, log_folder)
+        log.append(anomalies.withColumn("logged_at", instant(now)), label)
+        drop_expired_hours(log, now, settings.log_retention)
 
     return write
 
@@ -175,9 +178,9 @@ def _anomaly_sink(database: Database, bounds: Bounds) -> Sink:
 def _sql_anomaly_sink(spark: SparkSession, sql_database: SqlDatabase, bounds: Bounds) -> Sink:
     table = SqlTable(spark, sql_database, SQL_ANOMALIES)
 
-    def write(readings: DataFrame, _label: str) -> None:
+    def write(readings: DataFrame, label: str) -> None:
         numbered = readings.withColumnRenamed("msg_offset", "reading_id")
-        table.insert(detect(numbered, bounds, keep=["reading_id"]))
+        table.insert(detect(numbered, bounds, keep=["reading_id"]), label)
 
     return write
 
@@ -193,12 +196,14 @@ def _raw_sink(database: Database, clock: Callable[[], datetime]) -> Sink:
 
 
 def watch_anomalies(
-    messages: DataFrame, database: Database, settings: JobSettings = JobSettings(), rows: int = 20
+    messages: DataFrame, database: Database, settings: JobSettings = JobSettings()
 ) -> StreamingQuery:
-    """Show up to ``rows`` anomalies of each delivery on the console, and write no table."""
+    """Print every anomaly as a line of JSON, fetching one partition at a time. Write no table."""
 
     def show(anomalies: DataFrame, _label: str) -> None:
-        anomalies.show(rows, truncate=False)
+        lines = anomalies.select(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+        for (line,) in lines.hint("rebalance").toLocalIterator():
+            print(line, flush=True)
 
     readings = parse(messages, MEASUREMENT_COLUMNS, settings.on_bad, settings.max_lead)
     return start(detect(readings, settings.bounds), database, "watch", show, settings.every)

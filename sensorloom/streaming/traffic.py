@@ -20,9 +20,10 @@ SERIES_TOTALS = TableSpec(
         "device_id string, sensor_type string, first_offset bigint, last_offset bigint, "
         "reading_count bigint, anomaly_count bigint"
     ),
-    partitioning=by_hash("device_id", buckets=8),
+    partitioning=by_hash("device_id", buckets=1),
     order=SERIES,
     key=SERIES,
+    latest_only=True,
 )
 
 HEAVY_HITTERS = TableSpec(
@@ -87,6 +88,6 @@ def start_heavy_hitters(
             F.sum("messages").alias("total_count"), F.flatten(F.collect_list("top")).alias("top")
         ).select(F.inline("top").alias("msg_key", "estimated_count"), "total_count")
         heavy = candidates.where(F.col("estimated_count") >= F.col("total_count") * (share - error))
-        table.replace(table.partitions(), heavy, label)
+        table.replace(None, heavy, label)
 
     return start(sketches, database, HEAVY_HITTERS.name, publish, every, output_mode="complete")

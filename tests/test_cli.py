@@ -1,5 +1,7 @@
 """The command line, run in the session of the tests."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -74,6 +76,13 @@ def test_watching_prints_anomalies_under_the_given_bounds(command, topic):
     assert "123.25" not in shown
 
 
+def test_watching_prints_every_anomaly_of_a_large_delivery(command, tmp_path):
+    readings = [reading(n, n, 101 + n) for n in range(150)]
+    command("publish", write_dataset(tmp_path, sensor_readings=readings), "--topic", tmp_path / "t")
+    lines = command("watch", "--topic", tmp_path / "t", "--start", "earliest").splitlines()
+    assert sorted(json.loads(line)["sensor_value"] for line in lines) == list(range(101, 251))
+
+
 def test_a_replay_can_be_repeated(command, topic, database):
     for _ in range(2):
         command("replay", database.name, *topic)

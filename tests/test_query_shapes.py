@@ -1,15 +1,22 @@
 """The physical plans that the jobs' cost at scale depends on."""
 
 import re
+from unittest import mock
 
 import pytest
 
-from sensorloom.analytics import thresholds
-from sensorloom.operators.lookup import BROADCAST_BYTES_SETTING, look_up
+from sensorloom.analytics import alignment, filters, thresholds
+from sensorloom.models import anomaly_risk, regressions
+from sensorloom.operators import slicing
+from sensorloom.operators.broadcasting import BROADCAST_BYTES_SETTING
+from sensorloom.operators.lookup import look_up
 from sensorloom.plans import dashboards, detection, ingest, signals, tables
 from sensorloom.session import preferring
 from sensorloom.sources.dataset import Dataset
 from sensorloom.storage.database import ANOMALIES
+from sensorloom.streaming.alarms import TAILS
+from tests.conftest import data_folder
+from tests.rows import frame, reading
 
 
 @pytest.fixture
@@ -25,8 +32,9 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_parsing_decodes_each_payload_once_without_a_shuffle(spark, small_dir, plan_of):
-    plan = plan_of(ingest.parse_messages(spark, small_dir))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_parsing_decodes_each_payload_once_without_a_shuffle(spark, size, plan_of):
+    plan = plan_of(ingest.parse_messages(spark, data_folder(size)))
     assert plan.count("StructField(_unreadable") == 1
     assert shuffles(plan) == 0
     assert "Python" not in plan
@@ -73,6 +81,33 @@ def test_a_lookup_table_is_broadcast_by_its_bytes(spark, plan_of, text_length, i
         assert joined.count() == 1000
 
 
+def test_stored_series_are_narrowed_to_the_wanted_ones_before_any_shuffle(spark, database, capsys):
+    wanted = frame(spark, [reading(1, 0, 1, "probe")])
+    database.table(TAILS).read_keys_of(wanted).explain()
+    above, below = capsys.readouterr().out.split("BroadcastHashJoin")
+    assert "Window" in above and "Exchange" not in below.split("FileScan")[0]
+    assert "GreaterThanOrEqual(device_id,probe)" in below
+
+
+@pytest.mark.parametrize(
+    "analysis, summary_passes",
+    [
+        (regressions.battery_outlook, 0),
+        (anomaly_risk.situations, 1),
+        (alignment.resample, 1),
+        (filters.cusum_alarms, 2),
+    ],
+)
+def test_sliced_work_scans_once_and_summarises_seldom(
+    spark, awkward_dir, small_slices, plan_of, analysis, summary_passes
+):
+    with mock.patch.object(slicing, "materialize", wraps=slicing.materialize) as stored:
+        result = analysis(Dataset(spark, awkward_dir).readings)
+    plans = [plan_of(rows) for rows in (result, *(call.args[0] for call in stored.call_args_list))]
+    scans = [plan.count("ReadSchema: struct<reading_id") for plan in plans]
+    assert scans == [1] * (1 + summary_passes)
+
+
 def test_reading_some_days_prunes_partitions(database, plan_of):
     plan = plan_of(database.table(ANOMALIES).read(["2025-03-04"]))
     assert re.search(r"PartitionFilters: .*utc_day", plan)

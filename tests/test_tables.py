@@ -1,5 +1,6 @@
 """Stored tables and their upkeep, also when a run is interrupted or repeated."""
 
+import dataclasses
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,10 +51,20 @@ def files(database: Database) -> set[Path]:
 
 
 @contextmanager
-def interrupted_before_cleaning_up() -> Iterator[None]:
-    with mock.patch.object(Table, "_drop_loads", side_effect=InterruptedError):
-        with pytest.raises(InterruptedError):
-            yield
+def interrupted_after(step: str) -> Iterator[None]:
+    original = getattr(Table, step)
+
+    def do_and_die(*arguments) -> None:
+        original(*arguments)
+        raise InterruptedError
+
+    with mock.patch.object(Table, step, do_and_die), pytest.raises(InterruptedError):
+        yield
+
+
+def seen_by_sql(table: Table) -> list[float]:
+    client = table.spark.newSession()
+    return [value for (value,) in tuples(client.sql(f"SELECT * FROM {table.name}"), "avg_value")]
 
 
 def test_set_up_keeps_rows_unless_a_reset_is_asked_for(spark, database):
@@ -95,7 +106,9 @@ def test_files_are_sorted_and_cover_separate_ranges(spark, database):
 
 def test_a_repeated_append_adds_only_what_is_missing(spark, database):
     table, rows = database.table(MINUTE_AGGREGATES), minutes(spark, (0, 1), (DAY, 2))
-    table.append(rows.where("avg_value = 1"), label="delivery_1")
+    with interrupted_after("_insert"):
+        table.append(rows.where("avg_value = 1"), label="delivery_1")
+    assert seen_by_sql(table) == []
     table.append(rows, label="delivery_1")
     table.append(rows, label="delivery_1")
     assert values(table) == [1, 2]
@@ -136,13 +149,13 @@ def test_an_interrupted_backfill_loses_nothing_and_can_be_repeated(spark, databa
     table = database.table(MINUTE_AGGREGATES)
     table.append(minutes(spark, (0, 1), (61, 2)))
     readings = frame(spark, [reading(1, 61.5, 20), reading(2, 130, 30)])
-    with interrupted_before_cleaning_up():
+    with interrupted_after("_publish"):
         upkeep.backfill_aggregates(readings, table)
     assert values(table) == [1, 20, 30]
 
     upkeep.backfill_aggregates(readings, table)
     assert values(table) == [1, 20, 30]
-    assert spark.table(table.name).count() == 3
+    assert spark.table(table.storage).count() == 3
 
 
 def test_backfilled_anomalies_are_added_once(spark, database):
@@ -153,17 +166,95 @@ def test_backfilled_anomalies_are_added_once(spark, database):
     assert values(table, "sensor_value") == [-math.inf, 150, 150]
 
 
+def test_a_backfill_restores_a_missing_repeat_and_then_adds_nothing(spark, database):
+    table, rows = database.table(ANOMALIES), [reading(n, n / 10, 150) for n in range(3)]
+    for sent in (rows[:1], rows, rows, rows[:2]):
+        upkeep.add_missing_anomalies(frame(spark, sent), table)
+    assert values(table, "sensor_value") == [150] * 3
+
+
+def test_the_catalog_lists_the_declared_columns_only(spark, database):
+    database.set_up()
+    tables = [table.name for table in spark.catalog.listTables(database.name) if not table.isTemporary]
+    assert sum(len(spark.catalog.listColumns(f"{database.name}.{name}")) for name in tables) == 20
+
+
+def test_sql_sees_the_old_or_the_new_rows_at_every_step_of_an_upsert(spark, database):
+    table, seen = database.table(MINUTE_AGGREGATES), []
+    table.append(minutes(spark, (0, 1), (60, 2)))
+    set_property = table.set_property
+
+    def look_and_go_on(*arguments) -> None:
+        seen.append(tuple(seen_by_sql(table)))
+        set_property(*arguments)
+
+    with mock.patch.object(table, "set_property", look_and_go_on):
+        table.upsert(minutes(spark, (60, 20)))
+    assert seen == [(1, 2), (1, 2), (1, 20), (1, 20)]
+
+
+def test_a_write_that_died_before_switching_the_view_is_shown_by_its_repeat(spark, database):
+    table, rows = database.table(MINUTE_AGGREGATES), minutes(spark, (0, 1))
+    with mock.patch.object(Table, "_publish", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            table.append(rows, label="delivery_1")
+    table.append(rows, label="delivery_1")
+    assert seen_by_sql(table) == [1]
+
+
+def test_of_two_writers_at_once_one_fails_and_leaves_nothing(spark, database):
+    table, rival = database.table(MINUTE_AGGREGATES), database.table(MINUTE_AGGREGATES)
+    insert = table._insert
+
+    def insert_after_rival(*arguments) -> None:
+        rival.append(minutes(spark, (0, 1)))
+        insert(*arguments)
+
+    with mock.patch.object(table, "_insert", insert_after_rival):
+        with pytest.raises(RuntimeError, match="another writer"):
+            table.append(minutes(spark, (60, 2)))
+    table.append(minutes(spark, (120, 3)))
+    assert seen_by_sql(table) == [1, 3]
+
+
+def test_many_deliveries_leave_few_partitions_and_seldom_list_them(spark, database):
+    table, sizes = database.table(MINUTE_AGGREGATES), []
+    with mock.patch.object(table, "_stored", wraps=table._stored) as listing:
+        for number in range(66):
+            table.append(minutes(spark, (60 * number, number)), label=f"delivery_{number}")
+            sizes.append(len(spark.sql(f"SHOW PARTITIONS {table.storage}").collect()))
+    assert (max(sizes), sizes[-1], listing.call_count) == (15, 3, 8)
+    assert seen_by_sql(table) == list(range(66))
+
+
+def test_a_table_of_latest_rows_shows_one_per_key_before_and_after_merging(spark, database):
+    table = database.table(dataclasses.replace(MINUTE_AGGREGATES, latest_only=True))
+    table.upsert(minutes(spark, (0, 100), (60, 50)))
+    for value in range(8, 0, -1):
+        table.upsert(minutes(spark, (60, value)))
+        assert seen_by_sql(table) == [value, 100]
+    assert spark.table(table.storage).count() == 3
+
+
+def test_compaction_goes_by_insert_order_within_one_load(spark, database):
+    table = database.table(MINUTE_AGGREGATES)
+    table.append(minutes(spark, (0, 7, 2), (0, 5, 3), (0, 9, 1)))
+    assert values(table) == [5, 7, 9]
+    table.compact()
+    assert values(table) == [5]
+
+
 def test_compaction_keeps_the_last_insert_of_each_key_even_if_interrupted(spark, database):
     table = database.table(MINUTE_AGGREGATES)
     table.append(minutes(spark, (0, 9), (60, 2)))
     table.append(minutes(spark, (0, 1)))
-    with interrupted_before_cleaning_up():
+    with interrupted_after("_publish"):
         table.compact()
     assert values(table) == [1, 2]
 
     table.compact()
     assert table.compact() == []
-    assert tuples(spark.table(table.name), "avg_value") == [(1,), (2,)]
+    assert tuples(spark.table(table.storage), "avg_value") == [(1,), (2,)]
 
 
 def test_the_last_delivery_is_still_recognised_after_a_compaction(spark, database):

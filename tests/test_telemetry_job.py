@@ -1,6 +1,7 @@
 """The stream job from topic to tables, delivery by delivery and across stops."""
 
 import json
+import random
 from unittest import mock
 
 import pytest
@@ -13,6 +14,7 @@ from sensorloom.functions.values import STATISTICS
 from sensorloom.sources.topics import Start
 from sensorloom.storage.database import (
     ANOMALIES,
+    ANOMALY_LOG,
     MINUTE_AGGREGATES,
     QUARANTINE,
     RAW_READINGS,
@@ -20,8 +22,9 @@ from sensorloom.storage.database import (
 )
 from sensorloom.storage.sql_database import SQL_AGGREGATES, SQL_ANOMALIES, SqlDatabase, SqlTable
 from sensorloom.storage.tables import Table, TableSpec
-from sensorloom.streaming.ingest import ANOMALY_LOG, JobSettings, run_telemetry_job
-from sensorloom.streaming.runner import RunReport
+from sensorloom.streaming.ingest import JobSettings, run_telemetry_job, start_aggregation
+from sensorloom.streaming.open_windows import OPEN_WINDOWS
+from sensorloom.streaming.runner import RunReport, finish
 from tests.compare import assert_same_rows
 from tests.rows import Feed, at, message, raw_message, tuples
 
@@ -34,10 +37,10 @@ class Job:
         self.feed = feed
 
     def run(self, *messages: dict, start_at: Start = Start.EARLIEST, **settings) -> RunReport:
-        """Send ``messages``, handle all that is waiting, and report on the aggregation."""
+        """Send ``messages``, handle all that is waiting, and report on the run."""
         self.feed.send(*messages)
         spark, topic = self.database.spark, str(self.feed.path)
-        return run_telemetry_job(spark, topic, self.database, start_at, JobSettings(**settings))[1]
+        return run_telemetry_job(spark, topic, self.database, start_at, JobSettings(**settings))
 
     def rows(self, table: TableSpec, *columns: str) -> list[tuple]:
         return tuples(self.database.table(table).read(), *columns)
@@ -64,17 +67,17 @@ def test_a_minute_is_written_once_when_the_clock_is_five_seconds_past_it(job):
     assert job.rows(ANOMALIES, "anomaly_time", "sensor_value") == [(at(31), 700)]
 
 
-@pytest.mark.parametrize("table", [ANOMALIES, MINUTE_AGGREGATES], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [ANOMALIES, MINUTE_AGGREGATES, OPEN_WINDOWS], ids=lambda t: t.name)
 def test_a_crash_right_after_a_write_doubles_no_rows(job, table):
-    append = Table.append
+    write = Table._write
 
-    def append_and_crash(self: Table, *arguments, **options) -> None:
-        append(self, *arguments, **options)
+    def write_and_crash(self: Table, *arguments, **options) -> None:
+        write(self, *arguments, **options)
         if self.spec == table and self.partitions():
             raise InterruptedError
 
     sent = [message(1, 0, 150), message(2, 0, 150), raw_message(3, None), message(4, 70, 20)]
-    with mock.patch.object(Table, "append", append_and_crash):
+    with mock.patch.object(Table, "_write", write_and_crash):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job.run(*sent)
     job.run()
@@ -119,11 +122,33 @@ def test_landing_keeps_every_reading_until_its_hour_has_expired(job):
     assert job.rows(RAW_READINGS, "value", "location") == [(2, "room")] * 2
 
 
+def test_the_debug_log_keeps_one_day(job):
+    for offset, hours in enumerate((0, 1, 25)):
+        job.run(message(offset, 0, 101 + offset), retention_clock=lambda: at(3600 * hours))
+    assert job.rows(ANOMALY_LOG, "sensor_value") == [(102,), (103,)]
+    assert len(job.rows(ANOMALIES, "sensor_value")) == 3
+
+
+def test_one_query_reads_each_message_once_for_both_outputs(job):
+    job.run(message(1, 0, 101), start_at=Start.LATEST)
+    assert job.run(message(2, 1, 102), message(3, 70, 20), start_at=Start.LATEST).input_rows == 2
+    assert job.rows(MINUTE_AGGREGATES, "avg_value") == job.rows(ANOMALIES, "sensor_value") == [(102,)]
+
+
+def test_the_job_closes_and_drops_just_as_sparks_watermark_does(spark, job):
+    chance, other = random.Random(0), Database.scratch(spark)
+    for first in range(0, 300, 100):
+        offsets = range(first, first + 100)
+        job.run(*(message(n, n - chance.choice([0, 5, 90]), n % 7, "ab"[n % 2]) for n in offsets))
+        finish(start_aggregation(job.feed.send(), other))
+    assert_same_rows(*(side.table(MINUTE_AGGREGATES).read() for side in (job.database, other)))
+
+
 def test_results_also_reach_the_debug_log_and_an_sql_database(spark, job):
     sql_database = SqlDatabase.embedded(spark)
     job.run(message(1, 0, -5), message(2, 1, 20), message(3, 70, 20), sql_database=sql_database)
 
-    (line,) = spark.read.text(job.database.log_folder(ANOMALY_LOG)).collect()
+    (line,) = spark.read.text(job.database.table(ANOMALY_LOG).read().inputFiles()).collect()
     assert json.loads(line.value)["sensor_value"] == -5
     for table, copy in ((MINUTE_AGGREGATES, SQL_AGGREGATES), (ANOMALIES, SQL_ANOMALIES)):
         delivered = SqlTable(spark, sql_database, copy).read().drop("reading_id")
