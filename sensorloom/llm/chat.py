@@ -91,7 +91,8 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
 
         def within(stretch: Column) -> Column:
             return F.transform(
-                spans, lambda s: unescape(stretch.substr(s["start"] - first + 1, s["end"] - s["start"]))
+                spans,
+                lambda s: unescape(stretch.substr(s["start"] - first + 1, s["end"] - s["start"])),
             )
 
         return F.flatten(F.transform(F.array(text.substr(first + 1, last - first)), within))
@@ -151,7 +152,7 @@ def _lay_out(roles: Column, texts: Column, loss_role: str) -> Column:
 
     def add_batch(layout: Column, indexes: Column) -> Column:
         def attach(batch: Column) -> Column:
-            lists = (F.concat(layout[name], batch[name]).alias(name) for name in ("firsts", "spans"))
+            lists = (F.concat(layout[key], batch[key]).alias(key) for key in ("firsts", "spans"))
             return F.struct(*lists, batch["end"].alias("end"))
 
         return F.aggregate(indexes, empty(layout["end"]), add_turn, attach)

@@ -1,7 +1,7 @@
 """Forward-backward inference in linear-chain conditional random fields, for many chains at once.
 
-Chains lie end to end, and ``offsets`` says where each starts. ``scores[i, y]`` is the score of label
-y at position i, and ``transitions[x, y]`` that of label y after label x.
+Chains lie end to end, and ``offsets`` says where each starts. ``scores[i, y]`` is the score of
+label y at position i, and ``transitions[x, y]`` that of label y after label x.
 """
 
 from itertools import count

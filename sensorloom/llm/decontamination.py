@@ -32,6 +32,7 @@ def contamination(
         )
     )
     n_hit = F.zeroifnull("n_hit")
+    is_much = 100 * n_hit >= min_hit_percent * F.col("n_words")
     return (
         index.documents()
         .join(hits, ["segment", "row"], "left")
@@ -40,7 +41,7 @@ def contamination(
             "n_words",
             n_hit.alias("n_hit"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))).alias("contaminated"),
+            ((n_hit > 0) & is_much).alias("contaminated"),
         )
     )
 

@@ -43,7 +43,8 @@ class InterpolatedModel:
         if order < 1:
             raise ValueError("the order must be at least 1")
         is_deleted = F.pmod(F.xxhash64(frames.whole_text()), 100) < deleted_percent
-        role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
+        side = F.when(is_deleted, DELETED).otherwise(RETAINED)
+        role = F.when(is_training, side).otherwise(UNSEEN)
         self._id_type = docs.select("doc_id").dtypes[0][1]
         self._counts = NgramCounts(docs, role, order)
         self.weights = _learn_weights(self._counts)
@@ -99,7 +100,7 @@ def _interpolate(
 
 
 def _learn_weights(counts: NgramCounts) -> list[np.ndarray]:
-    """All deleted tokens are tallied by bucket and likelihood ratio, which bounds what is collected."""
+    """All deleted tokens are tallied by bucket and likelihood ratio, a table of bounded size."""
     names = [f"{kind}{n}" for kind in ("count", "context") for n in range(counts.order)]
     tokens = counts.map_deleted_blocks(
         lambda block: pa.table([*block.counts, *block.contexts], names),

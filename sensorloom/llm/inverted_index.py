@@ -74,7 +74,7 @@ class PositionalIndex:
         items = items.select("item_id", frames.whole_text().alias("text")).distinct()
         size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
         block = F.pmod(F.xxhash64("item_id", "text"), math.ceil(size / block_bytes))
-        blocks = items.groupBy(block).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        blocks = items.groupBy(block).agg(F.collect_list(F.struct(*items.columns)).alias("items"))
         asked = self._segments.crossJoin(frames.staged(blocks.select("items"), "query-blocks"))
         schema = f"""
             segment bigint, row int, doc_id {dict(self.documents().dtypes)["doc_id"]},

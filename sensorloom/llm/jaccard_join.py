@@ -25,7 +25,7 @@ from sensorloom.operators.components import connected_components, least_connecte
 _TILE = ("tree", "root", "low", "high")
 _LEAF = (*_TILE, "chunk", "node")
 
-# A chunk holds about this many shingles per leaf that it may have, so fewer leaves if they are long.
+# In filling a chunk, a leaf counts once for so many shingles.
 _SHINGLES_PER_LEAF = 500
 
 
@@ -66,7 +66,7 @@ class JaccardJoin:
         )
 
     def one_per_class(self) -> DataFrame:
-        """The unchanged row with the least id of each class; one of them if several have that id."""
+        """The unchanged row with the least id of each class; just one if several have that id."""
         digest, class_id, is_first = (frames.unused_name() for _ in range(3))
         linked = self._linked.select("digest", "class_id", "is_first")
         joined = self._docs.withColumn(digest, frames.text_digest()).join(
@@ -81,20 +81,23 @@ class JaccardJoin:
         return F.col("signature").substr(start, F.lit(levels * LEVEL_BYTES))
 
     def _as_tries(self, leaves: DataFrame) -> DataFrame:
-        return leaves.repartition(*_TILE).sortWithinPartitions(*_TILE, self._label(self._forest.depth))
+        label = self._label(self._forest.depth)
+        return leaves.repartition(*_TILE).sortWithinPartitions(*_TILE, label)
 
     def _search(self, chunk_leaves: int) -> DataFrame:
         """The leaves that have a match in a tile, with the ``prefix`` length that covers it."""
         trees = F.explode(F.sequence(F.lit(0), F.lit(self._forest.trees - 1)))
+        weight = F.ceil(F.col("size") / _SHINGLES_PER_LEAF)
+        chunks = F.ceil(F.sum("weight") / chunk_leaves)
         leaves = self._texts.withColumn("tree", trees).select(
             "tree",
             F.xxhash64(self._label(self._forest.shortest_prefix)).alias("root"),
             "node",
-            F.least(F.ceil(F.col("size") / _SHINGLES_PER_LEAF), F.lit(chunk_leaves)).alias("weight"),
+            F.least(weight, F.lit(chunk_leaves)).alias("weight"),
         )
         roots = (
             leaves.groupBy("tree", "root")
-            .agg(F.count("*").alias("leaves"), F.ceil(F.sum("weight") / chunk_leaves).alias("chunks"))
+            .agg(F.count("*").alias("leaves"), chunks.alias("chunks"))
             .where(F.col("leaves") > 1)
         )
         # Both sides are plain scans, so Spark splits the leaves of a very large node over tasks.
@@ -184,4 +187,5 @@ def _verify(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             for one, other in ((a, b), (b, a)):
                 np.add.at(links[tile], one, copies[tile][other])
             centres[tile] = nodes[tile][least_connected(a, b, tile.stop - tile.start)]
-        yield pa.record_batch([nodes, centres, links], ["node", "centre", "links"]).filter(links > 0)
+        found = pa.record_batch([nodes, centres, links], ["node", "centre", "links"])
+        yield found.filter(links > 0)

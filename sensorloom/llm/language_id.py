@@ -21,7 +21,8 @@ from sensorloom.llm.texts import code_points, hash_spans, map_characters
 UNDETERMINED = "und"
 
 _LABELLED = """
-    lang_pred string, score double, lang_spans array<struct<start: bigint, end: bigint, lang: string>>
+    lang_pred string, score double,
+    lang_spans array<struct<start: bigint, end: bigint, lang: string>>
 """
 
 _FEATURE_BITS = 16

@@ -134,7 +134,8 @@ class Subtrie:
     def _overlaps(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of each leaf, and those that each left and right leaf share."""
         count = len(offsets) - 1
-        cells = np.sort(np.unique(shingles, return_inverse=True)[1] * count + arrays.owners(offsets))
+        _, numbers = np.unique(shingles, return_inverse=True)
+        cells = np.sort(numbers * count + arrays.owners(offsets))
         shingle, leaf = np.divmod(cells[arrays.run_offsets(cells)[:-1]], count)
         sizes, is_shared = np.bincount(leaf), np.bincount(shingle) > 1
         kept = is_shared[shingle]

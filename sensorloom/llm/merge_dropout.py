@@ -143,7 +143,8 @@ class PieceModel:
         """The bytes that each group of ids spells, without the leading space."""
         data, piece_offsets = arrays.from_binaries(self._spellings.take(ids))
         spelt = arrays.to_binaries(data, piece_offsets[offsets])
-        return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        without_first = pc.binary_replace_slice(spelt, 0, 1, "")
+        return pc.if_else(pc.starts_with(spelt, " "), without_first, spelt)
 
     def _spell_out(
         self, symbols: np.ndarray, points: np.ndarray, offsets: np.ndarray
@@ -217,7 +218,8 @@ class _Merging:
             if after[left] == size:
                 return
             piece = model.merges.get(symbols[left] << 32 | symbols[after[left]], -1)
-            if piece >= 0 and draws[left] * model.multipliers.item(piece) % 2**64 >= self._skip_below:
+            draw = draws[left] * model.multipliers.item(piece) % 2**64
+            if piece >= 0 and draw >= self._skip_below:
                 candidates[left] = piece
                 heapq.heappush(agenda, (priority(piece), left, piece))
 

@@ -93,7 +93,7 @@ class NgramCounts:
         def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
             return use(_counted(block, replies, order, *sizes))
 
-        replies = self._replies.where(chosen).select("block", "n", "shard", F.col(counts).alias("c"))
+        replies = self._replies.where(chosen).selectExpr("block", "n", "shard", f"{counts} counts")
         blocks = self._blocks.where(chosen).groupBy("block")
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
 
@@ -189,7 +189,7 @@ def _counted(
     counts = np.empty((order, len(tokens)), np.int64)
     contexts = np.full_like(counts, n_tokens)
     for row, ngrams in enumerate(_ngrams(tokens, offsets, order)):
-        answers = replies.filter(pc.equal(replies["n"], row + 1)).sort_by("shard")["c"]
+        answers = replies.filter(pc.equal(replies["n"], row + 1)).sort_by("shard")["counts"]
         totals = np.concatenate([arrays.unpack(part, np.int64) for part in answers.to_pylist()])
         counts[row] = totals[np.unique(ngrams, return_inverse=True)[1]]
         if row:

@@ -1,9 +1,9 @@
 """Finding secrets in every version of every file, without ever scanning the same thing twice.
 
-A distinct text, a *blob*, is known by its SHA-256. The ledger, a Parquet folder that only grows, records
-which blobs were scanned with which rule versions, and what was found. A run scans the pairs that
-the ledger lacks, so new history costs its new blobs and a changed rule costs that one rule. The
-ledger holds positions, never the secrets themselves.
+A distinct text, a *blob*, is known by its SHA-256. The ledger, a Parquet folder that only grows,
+records which blobs were scanned with which rule versions, and what was found. A run scans the pairs
+that the ledger lacks, so new history costs its new blobs and a changed rule costs that one rule.
+The ledger holds positions, never the secrets themselves.
 """
 
 import hashlib

@@ -33,7 +33,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     longer = np.flatnonzero(sizes > 8)
     tails = (sizes[longer] - 1) // 8
     skipped, span = 8 * ranges(1, tails), np.repeat(longer, tails)
-    tail = eight_from[starts[span] + skipped] & _FIRST_BYTES.take(sizes[span] - skipped, mode="clip")
+    left = sizes[span] - skipped
+    tail = eight_from[starts[span] + skipped] & _FIRST_BYTES.take(left, mode="clip")
     placed = mix(tail ^ mix(skipped.view(np.uint64) * GOLDEN))
     hashes[longer] += np.add.reduceat(placed, offsets_of(tails)[:-1])
     return hashes

@@ -26,15 +26,17 @@ def hostile_turns() -> list[tuple]:
         )
         for _ in range(400)
     ]
-    long = [(77, turn, roles[turn % 3], "word " * (100_000 if turn == 1 else 3)) for turn in range(900)]
+    long = [(77, n, roles[n % 3], "word " * (100_000 if n == 1 else 3)) for n in range(900)]
     return rows + rows[:20] + long
 
 
 def test_adjacent_turns_of_a_role_share_a_block(spark):
-    rows = [(1, 2, "assistant", "é"), (1, 0, "user", "a</s>"), (1, 3, "assistant", ""), (1, 1, "user", "b")]
+    rows = [(1, 2, "assistant", "é"), (1, 0, "user", "a</s>")]
+    rows += [(1, 3, "assistant", ""), (1, 1, "user", "b")]
     row = format_conversations(spark.createDataFrame(rows, TURNS)).first()
     assert row.formatted == (
-        "<s><|role|>user<|text|>a<\\/s><|next|>b<|end|><|role|>assistant<|text|>é<|next|><|end|></s>"
+        "<s><|role|>user<|text|>a<\\/s><|next|>b<|end|>"
+        "<|role|>assistant<|text|>é<|next|><|end|></s>"
     )
     assert [row.formatted[span.start : span.end] for span in row.loss_spans] == ["é", ""]
 
@@ -42,7 +44,7 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
 def test_hostile_conversations_are_read_back_exactly(spark):
     rows, expected = hostile_turns(), []
     for conv_id, group in groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0]):
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in group)
+        turns = sorted((n is None, n or 0, role or "", text or "") for _, n, role, text in group)
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
@@ -58,7 +60,8 @@ def test_no_control_string_survives_escaping(spark):
 
 def test_a_long_conversation_can_be_cut_into_parts_without_loss(spark):
     turns = spark.createDataFrame([(1, n, "assistant", f"{n} ") for n in range(25)], TURNS)
-    parts = parse_conversations(format_conversations(turns, turns_per_part=10)).orderBy("part").collect()
+    formatted = format_conversations(turns, turns_per_part=10)
+    parts = parse_conversations(formatted).orderBy("part").collect()
     assert [len(part.turns) for part in parts] == [10, 10, 5]
     assert "".join(part.loss_text for part in parts) == "".join(f"{n} " for n in range(25))
 

@@ -28,7 +28,8 @@ def plain_report(doc_id: int | None, text: str | None, items: list[tuple]) -> tu
             found.add(item_id)
     listed = sorted(map(str, found - {None}))
     digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
-    return doc_id, len(words), len(hit), len(listed), digest, bool(hit) and 20 * len(hit) >= len(words)
+    contaminated = bool(hit) and 20 * len(hit) >= len(words)
+    return doc_id, len(words), len(hit), len(listed), digest, contaminated
 
 
 def plain_matches(words: list[str], phrase: list[str], slop: int) -> list[tuple[int, int]]:
@@ -65,7 +66,8 @@ def test_matches_equal_a_plain_search_over_many_segments_and_blocks(spark, tmp_p
     rng = random.Random(slop)
     texts = [rng.choices("aaabbcdef", k=rng.randrange(30)) for _ in range(40)]
     phrases = [rng.choices("abcdefg", k=rng.randrange(1, 5)) for _ in range(25)]
-    PositionalIndex.build(numbered(spark, map(" ".join, texts)), f"{tmp_path}/index", segment_bytes=200)
+    docs = numbered(spark, map(" ".join, texts))
+    PositionalIndex.build(docs, f"{tmp_path}/index", segment_bytes=200)
     items = spark.createDataFrame(list(enumerate(map(" ".join, phrases))), ITEMS)
     found = PositionalIndex(spark, f"{tmp_path}/index").search(items, slop=slop, block_bytes=150)
     assert bag(found.select("doc_id", "item_id", "start", "end")) == bag(
@@ -77,9 +79,10 @@ def test_matches_equal_a_plain_search_over_many_segments_and_blocks(spark, tmp_p
 
 
 def test_dropping_goes_by_text_and_leaves_other_rows_unchanged(spark):
-    rows = [(1, "the quote", None), (1, "clean", None), (None, "The quote!", None), (None, None, None)]
+    rows = [(1, "the quote", None), (1, "clean", None), (None, "The quote!", None), (None,) * 3]
     docs = documents(spark, rows * 2).withColumn("contaminated", F.lit(True))
-    kept = drop_contaminated(docs, spark.createDataFrame([("q", "the quote")], "item_id string, text string"))
+    benchmark = spark.createDataFrame([("q", "the quote")], "item_id string, text string")
+    kept = drop_contaminated(docs, benchmark)
     assert bag(kept) == bag((*row, True) for row in rows[1::2] * 2)
 
 

@@ -19,7 +19,8 @@ def events(text: str | None, order: int) -> list[tuple]:
 
 class PlainModel:
     def __init__(self, texts: list, order: int):
-        ngrams = [event[cut:] for text in texts for event in events(text, order) for cut in range(order)]
+        longest = [event for text in texts for event in events(text, order)]
+        ngrams = [event[cut:] for event in longest for cut in range(order)]
         self.counts, self.contexts = Counter(ngrams), Counter(ngram[:-1] for ngram in ngrams)
         self.types = sum(len(ngram) == 1 for ngram in self.counts)
 
@@ -71,7 +72,8 @@ def test_learned_weights_maximise_the_likelihood_of_the_deleted_texts(spark):
 def test_held_out_texts_have_no_influence(spark):
     texts, found = [prose(n, 60) for n in range(30)], []
     for held_out in (prose(0, 60), "something else"):
-        model = InterpolatedModel(numbered(spark, [*texts, held_out]), F.col("doc_id") < 30, order=2)
+        docs = numbered(spark, [*texts, held_out])
+        model = InterpolatedModel(docs, F.col("doc_id") < 30, order=2)
         found.append(model.scores().where("NOT held_out"))
     assert_same_rows(*found)
 

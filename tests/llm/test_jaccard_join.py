@@ -64,7 +64,8 @@ def test_no_link_in_the_sample_corpus_is_lost(spark, sample_dir):
 
 
 def test_signatures_agree_as_often_as_the_theory_says():
-    forest, texts = Forest(), [counted(n, n + size) for n in range(0, 90_000, 60) for size in (44, 54)]
+    forest = Forest()
+    texts = [counted(n, n + size) for n in range(0, 90_000, 60) for size in (44, 54)]
     values, _ = arrays.from_binaries(forest.sketch(pa.array(texts)).field("signature"), np.uint16)
     one, other = values.reshape(-1, 2, forest.trees, forest.depth).swapaxes(0, 1)
     meets = (one == other)[:, :, : forest.shortest_prefix].all(axis=2)

@@ -22,7 +22,8 @@ def test_the_posterior_equals_a_sum_over_all_labellings():
     for start, end in ((0, 4), (4, 5), (5, 8)):
         places = np.arange(start, end)
         paths = np.array(list(product(range(3), repeat=end - start)))
-        chances = np.exp([scores[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        totals = [scores[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        chances = np.exp(totals)
         for path, chance in zip(paths, chances / chances.sum()):
             marginals[places, path] += chance
             np.add.at(pairs, (path[:-1], path[1:]), chance)
@@ -54,7 +55,8 @@ def test_only_texts_without_a_letter_are_undetermined(odd_docs, odd, model):
     assert len(rows) == len(odd)
     for row in rows:
         has_letter = any(character.isalpha() for character in row.text or "")
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (SYLLABLES if has_letter else ["und"])
+        assert (row.score > 0) == has_letter
         assert 0 <= row.score <= 1
 
 

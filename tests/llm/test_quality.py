@@ -39,7 +39,8 @@ def test_base_measures_equal_a_plain_count(spark, odd, odd_docs):
     docs = odd_docs.union(numbered(spark, borders))
     judged = judge_quality(docs, learn_references(docs))
     rows = [*odd, *enumerate(borders)]
-    assert bag(judged.select("doc_id", *BASE)) == bag((r[0], *base_measures(r[1] or "")) for r in rows)
+    expected = [(row[0], *base_measures(row[1] or "")) for row in rows]
+    assert bag(judged.select("doc_id", *BASE)) == bag(expected)
 
 
 def test_references_count_every_document_and_break_ties_by_sort_order(spark):
@@ -56,16 +57,17 @@ def test_the_distance_of_known_distributions():
 
 
 def test_prose_of_any_length_stays_and_junk_goes(spark, references):
-    clean = {prose(50 + size, size, lang): lang for lang in SYLLABLES for size in (12, 31, 80, 3000)}
+    clean = {prose(50 + n, n, lang): lang for lang in SYLLABLES for n in (12, 31, 80, 3000)}
     junk = [
         prose(1, 200).upper(),
         prose(2, 200).replace(" ", " ### "),
         " ".join(str(n * 7919) for n in range(200)),
         " ".join(word for word in prose(3, 900).split() if len(word) > 8),
     ]
-    verdicts = {row.text: row for row in judge_quality(numbered(spark, [*clean, *junk]), references).collect()}
+    judged = judge_quality(numbered(spark, [*clean, *junk]), references)
+    verdicts = {row.text: row for row in judged.collect()}
     assert {text: verdicts[text].nearest_lang for text in clean if verdicts[text].kept} == clean
-    assert [(verdicts[text].base_failed, verdicts[text].kept) for text in junk] == [(False, False)] * 4
+    assert not any(verdicts[text].base_failed or verdicts[text].kept for text in junk)
 
 
 def test_a_histogram_below_its_minimum_length_is_not_judged(spark, references):

@@ -19,8 +19,10 @@ TEXTS = [
 
 
 def generic_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
+    rules += [("hex", "[0-9a-f]+", 0, 24)]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
@@ -52,11 +54,13 @@ def test_only_new_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     new = history(spark, *old, (None, 3, HEX), ("c", 3, ACCESS))
     assert [ledger.update(rows) for rows in (history(spark, *old), new, new)] == [2, 1, 0]
     found = ledger.find_secrets(new).select("path", "commit", F.explode("secrets.kind"))
-    assert bag(found) == bag([("a", 1, "hex"), ("b", 1, "hex"), (None, 3, "hex"), ("c", 3, "access")])
+    expected = [("a", 1, "hex"), ("b", 1, "hex"), (None, 3, "hex"), ("c", 3, "access")]
+    assert bag(found) == bag(expected)
 
     stricter = Rule("hex", "[0-9a-f]{32,}")
     changed = Ledger(spark, str(tmp_path), [*GENERIC_RULES[:2], stricter])
-    assert bag(changed.find_secrets(new).select("path", F.explode("secrets.kind"))) == [("c", "access")]
+    found = changed.find_secrets(new).select("path", F.explode("secrets.kind"))
+    assert bag(found) == [("c", "access")]
     scans = [row.rules for row in changed.entries().collect()]
     assert scans.count([stricter.version]) == 3 and len(scans) == 6
 

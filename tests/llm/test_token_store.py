@@ -51,14 +51,16 @@ def test_a_tokenizer_that_splits_otherwise_is_refused():
 @given(st.lists(st.integers(1, 500), min_size=1, max_size=6), st.integers(3, 4))
 @settings(deadline=None)
 def test_limited_lengths_are_as_short_as_any_prefix_code(counts, limit):
-    codes = (c for c in product(range(1, limit + 1), repeat=len(counts)) if sum(0.5**n for n in c) <= 1)
+    choices = product(range(1, limit + 1), repeat=len(counts))
+    codes = (choice for choice in choices if sum(0.5**n for n in choice) <= 1)
     lengths = code_lengths(np.array([0, *counts]), limit)
     assert lengths[0] == 0 and lengths.max() <= limit and (0.5 ** lengths[1:]).sum() <= 1
     assert np.dot(lengths[1:], counts) == min(np.dot(code, counts) for code in codes)
 
 
 def test_codes_count_up_by_length_and_then_by_symbol():
-    coded = CanonicalCode(np.array([3, 1, 0, 3, 2])).encode(np.array([1, 4, 0, 3]), np.array([0, 4]))
+    code = CanonicalCode(np.array([3, 1, 0, 3, 2]))
+    coded = code.encode(np.array([1, 4, 0, 3]), np.array([0, 4]))
     assert coded.to_pylist() == [{"bits": bytes([0b0_10_110_11, 0b1_0000000]), "checkpoints": [0]}]
 
 
@@ -75,16 +77,19 @@ def test_a_block_decodes_from_its_checkpoint_although_earlier_bits_are_lost():
 def test_a_store_of_many_shards_holds_all_ids_in_order(
     spark, odd, odd_docs, path, library_ids, tmp_path, small_slices
 ):
-    write_token_store(odd_docs.withColumns({"start": F.lit(-1), "ids": F.lit("")}), str(tmp_path), path)
+    docs = odd_docs.withColumns({"start": F.lit(-1), "ids": F.lit("")})
+    write_token_store(docs, str(tmp_path), path)
     stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     assert bag(found) == bag((doc_id, [*library_ids(text), 0]) for doc_id, text, _ in odd)
-    assert [row.start for row in stored] == arrays.offsets_of([len(i) for _, i in found])[:-1].tolist()
+    sizes = [len(ids) for _, ids in found]
+    assert [row.start for row in stored] == [sum(sizes[:n]) for n in range(len(sizes))]
 
     shards = sorted(tmp_path.glob("tokens/shard=*"), key=lambda shard: int(shard.name[6:]))
     on_disk = [doc_id for shard in shards for doc_id in pq.read_table(shard)["doc_id"].to_pylist()]
     assert len(shards) > 3
-    assert on_disk == [row.doc_id for row in stored] == sorted(on_disk, key=lambda i: (i is None, i))
+    assert on_disk == [row.doc_id for row in stored]
+    assert on_disk == sorted(on_disk, key=lambda doc_id: (doc_id is None, doc_id))
 
 
 def test_any_range_of_positions_can_be_read(spark, path, library_ids, tmp_path):
@@ -93,7 +98,8 @@ def test_any_range_of_positions_can_be_read(spark, path, library_ids, tmp_path):
     corpus = [token for text in texts for token in [*library_ids(text), 0]]
     for start, end in ((0, 1), (256, 512), (300, len(corpus) - 5), (9, 9), (len(corpus) - 1, None)):
         parts = read_token_store(spark, str(tmp_path), start, end).orderBy("start").collect()
-        assert np.frombuffer(b"".join(row.ids for row in parts), "<u4").tolist() == corpus[start:end]
+        ids = np.frombuffer(b"".join(row.ids for row in parts), "<u4")
+        assert ids.tolist() == corpus[start:end]
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["Hello world", None]])

@@ -73,7 +73,8 @@ def test_a_payload_that_has_changed_is_refused(spark, tmp_path):
     warc.archive_pages(pages(spark, ROWS[:1]), f"{tmp_path}/good")
     stored = pq.read_table(tmp_path / "good/payloads")
     spark.read.parquet(f"{tmp_path}/good/heads").write.parquet(f"{tmp_path}/bad/heads")
-    pq.write_to_dataset(stored.set_column(1, "payload", pa.array([b"?"])), tmp_path / "bad/payloads")
+    corrupted = stored.set_column(1, "payload", pa.array([b"?"]))
+    pq.write_to_dataset(corrupted, tmp_path / "bad/payloads")
     with pytest.raises(PySparkException, match="missing or corrupt payload"):
         warc.restore_records(spark, f"{tmp_path}/bad").collect()
 
