@@ -71,7 +71,8 @@ def forecast_day(versions: DataFrame, start: datetime, bounds: Bounds = NORMAL)
     )
     type_patterns = _with_pattern(type_slots, ["sensor_type"], "type_pattern")
     type_slot = ("sensor_type", "slot")
-    slots = look_up(slots, type_patterns.select(*type_slot, "type_pattern"), type_slot, ["device_id"])
+    type_patterns = type_patterns.select(*type_slot, "type_pattern")
+    slots = look_up(slots, type_patterns, type_slot, ["device_id"])
 
     # The level is fitted again, as a series seen only at night would otherwise look cold.
     unexplained = F.col("means") - F.col("type_pattern") * F.col("days")

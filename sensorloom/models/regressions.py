@@ -25,10 +25,11 @@ def battery_outlook(
     parts = _last_cycles_of_slices(readings, recharge_rise)
     device = Window.partitionBy("device_id")
     rise = F.col("first_level") - F.lag("last_level").over(device.orderBy(SLICE))
+    restarts = F.col("recharged") | (rise > recharge_rise)
     # With time counted from the last reading, the intercept is the level now.
     hours = F.col("hours") + micros_between("last_time", "slice_end") / micros(HOUR)
     last_cycle = (
-        parts.withColumn("restart", F.when(F.col("recharged") | (rise > recharge_rise), F.col(SLICE)))
+        parts.withColumn("restart", F.when(restarts, F.col(SLICE)))
         .withColumn("restart", F.max("restart").over(device))
         .withColumn("last_time", F.max("slice_end").over(device))
         .where(F.col(SLICE) >= F.zeroifnull("restart"))

@@ -44,7 +44,7 @@ class Cuts:
         """
         rows = self._search_guides(rows, name, is_passed, beside)
         if self._pages is not None:
-            rows = self._with_pages(rows.withColumnRenamed(name, "_number")).withColumn(name, F.lit(0))
+            rows = self._with_pages(rows.withColumns({"_number": F.col(name), name: F.lit(0)}))
             for level in reversed(range(max(self._page_sizes).bit_length())):
                 middle = F.get("_page", (F.col(name) * 2 + 1) * 2**level - 1)
                 rows = _halve(rows, name, middle, is_passed, beside)

@@ -59,8 +59,8 @@ class Lookout:
     """Columns that depend on other rows of the key, and what they need to know of other slices.
 
     ``local`` computes them within a slice. ``summary`` aggregates the slice's rows that are
-    ``relevant``, after the ``helpers`` are added. ``carried`` turns the summaries of a key into what
-    each slice is told, and ``completed`` corrects the local columns by that.
+    ``relevant``, after the ``helpers`` are added. ``carried`` turns the summaries of a key into
+    what each slice is told, and ``completed`` corrects the local columns by that.
     """
 
     local: dict[str, Column]
@@ -116,7 +116,7 @@ class Slicing:
         return F.col(SLICE) > 0
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number unless it is there: 0 for a whole key, else rising along its order."""
+        """Add the slice number unless it is there: 0 for a whole key, else rising in its order."""
         if SLICE in rows.columns:
             return rows
         if not self.cuts:
@@ -180,7 +180,8 @@ class Slicing:
             *(summary.alias(name) for name, summary in all_of("summary").items()),
         )
         carry = summaries.withColumns(all_of("carried")).drop(*all_of("summary"))
-        return self.hand_over(local, carry).withColumns(all_of("completed")).drop(*all_of("carried"))
+        completed = self.hand_over(local, carry).withColumns(all_of("completed"))
+        return completed.drop(*all_of("carried"))
 
     def folded(self, **folds: tuple[Fold, Reach]) -> Lookout:
         """The lookout of ``scan``."""
@@ -197,7 +198,8 @@ class Slicing:
     def neighbours(self, side: Reach, columns: Sequence[str], *names: str) -> Lookout:
         """The lookout of ``lag`` for the side ``BEFORE``, and of ``lead`` for ``AFTER``."""
         row, depth = F.struct(*columns), len(names)
-        step, inward, onward = (F.lead, F.asc, F.desc) if side is Reach.AFTER else (F.lag, F.desc, F.asc)
+        is_forward = side is Reach.AFTER
+        step, inward, onward = (F.lead, F.asc, F.desc) if is_forward else (F.lag, F.desc, F.asc)
         from_edge, edge, outside = (f"_{part}_{names[0]}" for part in ("depth", "edge", "outside"))
 
         # A slice may be shorter than the depth, so the rows at the facing edges of as many

@@ -11,7 +11,7 @@ from sensorloom.sources.parquet import stream_parquet
 
 
 def replay(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame]:
-    """Publish all of ``rows`` in about equal deliveries by ``arrival``, yielding the stream after each.
+    """Publish ``rows`` in about equal deliveries by ``arrival``, yielding the stream after each.
 
     Let the job catch up before asking for the next. A delivery does not exist until then, so the
     order does not rest on file times, which object stores set as they please.

@@ -109,7 +109,8 @@ class _State:
 
     def shows(self, load_id: str, partition: str) -> bool:
         is_within = self.since is not None and (self.within is None or partition in self.within)
-        return load_id == self.last or _number_of(load_id) < (self.since if is_within else self.number)
+        first_hidden = self.since if is_within else self.number
+        return load_id == self.last or _number_of(load_id) < first_hidden
 
     def condition(self, partition: str) -> str:
         """The same as ``shows``, in SQL."""
@@ -285,7 +286,8 @@ class Table:
         return rows.withColumn("_age", F.expr(self._age())).where("_age = 1").drop("_age")
 
     def _as_inserted(self, rows: DataFrame, state: _State) -> DataFrame:
-        place = F.col("insert_seq") if "insert_seq" in rows.columns else F.monotonically_increasing_id()
+        is_numbered = "insert_seq" in rows.columns
+        place = F.col("insert_seq") if is_numbered else F.monotonically_increasing_id()
         load = F.lit(state.number + 1).cast("bigint")
         version = F.struct(load.alias("load"), place.alias("place")).alias(VERSION)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -321,7 +323,8 @@ class Table:
             rows = spread.repartitionByRange(*order, "_split").drop("_split")
         with preferring(rows.sparkSession, PARQUET_SETTINGS):
             rows.sparkSession.sql(
-                f"INSERT INTO {self.storage} PARTITION ({_LOAD_ID} = '{load_id}', {self._partition}) "
+                f"INSERT INTO {self.storage} "
+                f"PARTITION ({_LOAD_ID} = '{load_id}', {self._partition}) "
                 f"SELECT * FROM {{rows}} SORT BY {_listed([*order, *self._versions])}",
                 rows=rows,
             )

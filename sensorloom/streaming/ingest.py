@@ -152,7 +152,7 @@ def start_intake(
 def _aggregate_sink(database: Database, settings: JobSettings) -> Sink:
     table = database.table(tables.MINUTE_AGGREGATES)
     if settings.sql_database is None:
-        return lambda windows, label: table.append(to_table_rows(windows, settings.event_time), label)
+        return lambda rows, label: table.append(to_table_rows(rows, settings.event_time), label)
     sql_table = SqlTable(database.spark, settings.sql_database, SQL_AGGREGATES)
 
     def write_both(windows: DataFrame, label: str) -> None:

@@ -54,7 +54,8 @@ class OpenWindows:
         left_open, clock = self._table.read(), F.max(F.unix_micros("latest_time"))
         is_late = self._is_closed(left_open.agg(clock).first()[0])
         with cached(self._aggregate(readings, left_open)) as windows:
-            now, late = windows.agg(clock, sum_or_zero(F.when(is_late, F.col("reading_count")))).first()
+            late_count = sum_or_zero(F.when(is_late, F.col("reading_count")))
+            now, late = windows.agg(clock, late_count).first()
             self._sink(windows.where(self._is_closed(now) & ~is_late), label)
             self._table.replace(None, windows.where(~self._is_closed(now)), label)
         if late:

@@ -175,7 +175,7 @@ def test_a_backfill_restores_a_missing_repeat_and_then_adds_nothing(spark, datab
 
 def test_the_catalog_lists_the_declared_columns_only(spark, database):
     database.set_up()
-    tables = [table.name for table in spark.catalog.listTables(database.name) if not table.isTemporary]
+    tables = [t.name for t in spark.catalog.listTables(database.name) if not t.isTemporary]
     assert sum(len(spark.catalog.listColumns(f"{database.name}.{name}")) for name in tables) == 20
 
 

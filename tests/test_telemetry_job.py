@@ -67,7 +67,9 @@ def test_a_minute_is_written_once_when_the_clock_is_five_seconds_past_it(job):
     assert job.rows(ANOMALIES, "anomaly_time", "sensor_value") == [(at(31), 700)]
 
 
-@pytest.mark.parametrize("table", [ANOMALIES, MINUTE_AGGREGATES, OPEN_WINDOWS], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "table", [ANOMALIES, MINUTE_AGGREGATES, OPEN_WINDOWS], ids=lambda table: table.name
+)
 def test_a_crash_right_after_a_write_doubles_no_rows(job, table):
     write = Table._write
 
@@ -132,7 +134,8 @@ def test_the_debug_log_keeps_one_day(job):
 def test_one_query_reads_each_message_once_for_both_outputs(job):
     job.run(message(1, 0, 101), start_at=Start.LATEST)
     assert job.run(message(2, 1, 102), message(3, 70, 20), start_at=Start.LATEST).input_rows == 2
-    assert job.rows(MINUTE_AGGREGATES, "avg_value") == job.rows(ANOMALIES, "sensor_value") == [(102,)]
+    assert job.rows(MINUTE_AGGREGATES, "avg_value") == [(102,)]
+    assert job.rows(ANOMALIES, "sensor_value") == [(102,)]
 
 
 def test_the_job_closes_and_drops_just_as_sparks_watermark_does(spark, job):
