@@ -5,18 +5,22 @@ a lexicon, and each change of language by a learned transition. A word is a run
 their combining marks, in lower case. A text's language is the one expected for most of its words.
 """
 
+import math
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm import arrays, frames
 from sensorloom.llm.crf import Posterior
 from sensorloom.llm.texts import code_points, hash_spans, map_characters
+from sensorloom.session import shuffle_width
 
 UNDETERMINED = "und"
 
@@ -129,19 +133,18 @@ def _sample(docs: DataFrame, max_documents: int, passage_chars: int) -> pa.Table
         F.xxhash64(text).alias("draw"),
         text.substr(start, F.lit(passage_chars)).alias("passage"),
     )
-    # Each task passes on only its own first texts per language, and taking those in turns evens
-    # the languages out.
-    nominees = passages.mapInArrow(lambda batches: _nominate(batches, max_documents), passages.schema)
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
-    chosen = nominees.distinct().withColumn("turn", turn).orderBy("turn", "lang").limit(max_documents)
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
+    # Ever fewer tasks each pass on their first rows, so no language ever meets in one of them.
+    nominate, width = partial(_nominate, max_documents), shuffle_width(docs.sparkSession)
+    for tasks in (width, math.isqrt(width), 1):
+        passages = passages.mapInArrow(nominate, passages.schema).repartition(tasks)
+    return passages.mapInArrow(nominate, passages.schema).toArrow()
 
 
-def _nominate(batches, size: int):
+def _nominate(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``size`` distinct rows that come first when languages take turns by ascending draw."""
-    held = []
+    held, order = [], [("lang", "ascending"), ("draw", "ascending")]
     for batch in batches:
-        rows = pa.concat_batches([*held, batch]).sort_by([("lang", "ascending"), ("draw", "ascending")])
+        rows = pa.concat_batches([*held, batch]).sort_by(order)
         langs = rows["lang"].dictionary_encode().indices.to_numpy()
         distinct = arrays.run_offsets(langs, rows["draw"].to_numpy())[:-1]
         turns = arrays.ranges(0, np.bincount(langs[distinct]))
