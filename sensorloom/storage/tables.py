@@ -124,7 +124,7 @@ class _State:
 class Table:
     """A catalog table. Partitions are named by their value as text, such as ``2025-03-04``.
 
-    A write under the ``label`` of a recent one is taken for its repeat, and does nothing. Labelled
+    A write under the ``label`` of a recent one is taken for its repeat, and adds nothing. Labelled
     writes come from running jobs, so they leave what they supersede for the next write to drop,
     which gives queries under way the time to end.
     """
@@ -299,6 +299,8 @@ class Table:
         if not re.fullmatch(r"[a-z0-9_]*", label):
             raise ValueError(f"a label holds only a-z, 0-9 and _, unlike {label!r}")
         if label in state.labels:
+            # A stream's state advances only if its delivery is computed.
+            rows.write.format("noop").mode("append").save()
             return
         load_id = f"{state.number + 1:010d}-{uuid4().hex[:8]}"
         state = self._save(state, writing=load_id)
