@@ -19,9 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's default timestamp encoding carries no Parquet statistics, so time filters skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-# The folders that ``materialize`` has made: by table, and within the innermost ``passing_scratch``.
+# Folders of this run: those of materialized tables, and of the innermost ``passing_scratch``.
 _folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
-_passing: ContextVar[list[DataFrame] | None] = ContextVar("passing", default=None)
+_passing: ContextVar[list[Folder] | None] = ContextVar("passing", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +41,10 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there ends with the application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    path = f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    if (passing := _passing.get()) is not None:
+        passing.append(Folder(spark, path))
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,8 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _folders[table] = Folder(spark, path)
-    if (passing := _passing.get()) is not None:
-        passing.append(table)
     return table
 
 
@@ -66,13 +67,14 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def passing_scratch() -> Iterator[None]:
-    """Free, at the end of the block, all that was materialized in it."""
-    token = _passing.set(tables := [])
+    """Free, at the end of the block, all scratch paths that were handed out in it."""
+    token = _passing.set(folders := [])
     try:
         yield
     finally:
         _passing.reset(token)
-        release(*tables)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
