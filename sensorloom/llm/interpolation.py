@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.llm import arrays, frames
 from sensorloom.llm.ngram_counts import DELETED, RETAINED, UNSEEN, CountedBlock, NgramCounts
+from sensorloom.scratch import passing_scratch
 
 _BUCKETS = 128
 _MIN_BUCKET_TOKENS = 100
@@ -99,6 +100,7 @@ def _interpolate(
     return mixed
 
 
+@passing_scratch()
 def _learn_weights(counts: NgramCounts) -> list[np.ndarray]:
     """All deleted tokens are tallied by bucket and likelihood ratio, a table of bounded size."""
     names = [f"{kind}{n}" for kind in ("count", "context") for n in range(counts.order)]

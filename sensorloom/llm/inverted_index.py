@@ -75,6 +75,7 @@ class PositionalIndex:
         size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
         block = F.pmod(F.xxhash64("item_id", "text"), math.ceil(size / block_bytes))
         blocks = items.groupBy(block).agg(F.collect_list(F.struct(*items.columns)).alias("items"))
+        # A row here is a whole segment with a whole block of items, not a pair of texts.
         asked = self._segments.crossJoin(frames.staged(blocks.select("items"), "query-blocks"))
         schema = f"""
             segment bigint, row int, doc_id {dict(self.documents().dtypes)["doc_id"]},

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.frames import PORTION_BYTES, as_join_side, staged, with_fields, write_table
+from sensorloom.scratch import passing_scratch
 
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
@@ -28,6 +29,7 @@ _PAYLOADS = "address binary, payload binary"
 _HEADS = "head binary, address binary, carries_payload boolean"
 
 
+@passing_scratch()
 def archive_pages(
     pages: DataFrame,
     folder: str,
