@@ -15,7 +15,7 @@ from sensorloom.llm.jobs import PIECE_MODEL, read_table
 from sensorloom.llm.language_id import fit_language_model, keep_identified
 from sensorloom.llm.merge_dropout import encode_pieces
 from sensorloom.llm.secret_ledger import Ledger, redact
-from sensorloom.scratch import scratch_path
+from sensorloom.scratch import passing_scratch, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written, and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = frames.staged(stage(spark, docs, sf_dir), name)
+        result = scratch_path(spark, name)
+        with passing_scratch():
+            frames.write_table(stage(spark, docs, sf_dir), result)
+        docs = spark.read.parquet(result)
     return docs
