@@ -71,7 +71,8 @@ class CanonicalCode:
         # A cell covers one 32-bit word of the output and the next, into which a code may run.
         cells = np.zeros(places[-1] // 32 + 2, np.uint64)
         shifted = self._codes.take(symbols) >> (places[:-1] & 31).view(np.uint64)
-        np.add.at(cells, places[:-1] >> 5, shifted)
+        # NumPy adds quickly only if both share one type object, which unpickled arrays do not.
+        np.add.at(cells, places[:-1] >> 5, shifted.view(cells.dtype))
         words = (cells >> 32).astype(">u4")
         words[1:] |= cells[:-1].astype(np.uint32)
 

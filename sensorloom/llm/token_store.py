@@ -20,6 +20,10 @@ from sensorloom.llm.byte_bpe import ByteBpe
 from sensorloom.llm.huffman import BLOCK_SYMBOLS, CanonicalCode, code_lengths
 from sensorloom.operators.folds import total
 from sensorloom.operators.slicing import SLICE, Reach, Slicing
+from sensorloom.session import shuffle_width
+
+# A shard holds at most about this many tokens: some 150 MB.
+_SHARD_TOKENS = 2**27
 
 _CODE = "token_id int, count bigint, code_bits int"
 _TOKENIZED = "ids binary, n_tokens bigint, tally array<struct<token_id: int, n: bigint>>"
@@ -55,7 +59,8 @@ def write_token_store(
     encode = frames.in_portions(
         lambda ids: code.value.encode(*arrays.from_binaries(ids, id_type)), _CODED
     )
-    shards = Slicing.of(tokenized, [], ["lacks_id", "id_or_zero", "content", "serial"])
+    wanted = max(int(counts.sum()) // _SHARD_TOKENS + 1, shuffle_width(spark))
+    shards = Slicing.of(tokenized, [], ["lacks_id", "id_or_zero", "content", "serial"], wanted)
     coded = frames.with_fields(tokenized, encode("ids")).drop("ids", "tally")
     placed = shards.scan(coded, start=(total("n_tokens"), Reach.BEFORE))
     documents = placed.select(
