@@ -9,14 +9,22 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorloom.llm.texts import byte_portions
 from sensorloom.scratch import scratch_path
 from sensorloom.session import preferring
 
+Batches = Iterator[pa.RecordBatch]
+
 # Python works through a batch in portions of this size, which bounds its arrays.
 PORTION_BYTES = 2**20
 
+# Each batch is held several times over, outside the JVM's heap and in Python. At Spark's default
+# of 64 MB, that takes more memory than the work itself.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
 # A table of narrow rows, such as digests, is broadcast up to this length: some ten megabytes.
 BROADCAST_ROWS = 100_000
 
@@ -44,8 +52,42 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` on small batches, after which the worker gives its spare memory back."""
+
+    def compute_and_release(batches: Batches) -> Batches:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute_and_release, schema)
+
+
+def gathered(batches: Batches, size: int) -> Batches:
+    """Join consecutive batches until they have ``size`` bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= size:
+            batch, held = pa.concat_batches(held), []
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Results are computed after an operator has returned, so this setting stays in the session."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def in_portions(
-    compute: Callable[..., pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
+    spark: SparkSession,
+    compute: Callable[..., pa.Array],
+    result_type: str,
+    portion_bytes: int = PORTION_BYTES,
 ) -> Callable[..., Column]:
     """Make a column function of ``compute``, which maps Arrow arrays to one of the same length.
 
@@ -57,7 +99,9 @@ def in_portions(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in byte_portions(columns[0], portion_bytes):
                 yield compute(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
 
+    _prefer_small_batches(spark)
     # Spark would compute a deterministic function once more for each filter on its result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()
 

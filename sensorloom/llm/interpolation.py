@@ -111,7 +111,7 @@ def _learn_weights(counts: NgramCounts) -> list[np.ndarray]:
     tokens, weights = frames.staged(tokens, "deleted-tokens"), []
     for _ in range(counts.order):
         tally = partial(_tally_ratios, tuple(weights), counts.n_types)
-        cells = tokens.mapInArrow(tally, "cell bigint, n bigint, ratios double")
+        cells = frames.map_batches(tokens, tally, "cell bigint, n bigint, ratios double")
         table = cells.groupBy("cell").sum("n", "ratios").toArrow()
         cell, sizes, ratios = (column.to_numpy() for column in table.columns)
         weights.append(_maximise(cell % _BUCKETS, ratios / sizes, sizes))

@@ -42,7 +42,7 @@ class PositionalIndex:
         rows = docs.select("doc_id", frames.whole_text().alias("text"))
         postings = ", ".join(f"{name} binary" for name in _POSTINGS)
         schema = f"doc_ids array<{rows.dtypes[0][1]}>, sizes array<bigint>, {postings}"
-        segments = rows.mapInArrow(partial(_invert, segment_bytes), schema)
+        segments = frames.map_batches(rows, partial(_invert, segment_bytes), schema)
         frames.write_table(segments.withColumn("segment", F.monotonically_increasing_id()), folder)
         return cls(docs.sparkSession, folder)
 
@@ -81,7 +81,7 @@ class PositionalIndex:
             segment bigint, row int, doc_id {dict(self.documents().dtypes)["doc_id"]},
             item_id {items.dtypes[0][1]}, start bigint, end bigint
         """
-        return asked.mapInArrow(partial(_search, window, slop), schema)
+        return frames.map_batches(asked, partial(_search, window, slop), schema)
 
 
 def _terms_of(texts: pa.Array) -> Words:

@@ -22,6 +22,7 @@ from sensorloom.llm import arrays, frames
 from sensorloom.llm.lsh_forest import LEVEL_BYTES, Forest, Subtrie
 from sensorloom.operators.components import connected_components, least_connected
 
+_SKETCH = "size bigint, signature binary"
 _TILE = ("tree", "root", "low", "high")
 _LEAF = (*_TILE, "chunk", "node")
 
@@ -40,7 +41,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, forest: Forest = Forest(), chunk_leaves: int = 1000):
         self._docs, self._forest = docs, forest
-        sketch = frames.in_portions(forest.sketch, "size bigint, signature binary")
+        sketch = frames.in_portions(docs.sparkSession, forest.sketch, _SKETCH)
         rows = docs.select(
             "doc_id", frames.text_digest().alias("digest"), sketch(frames.whole_text()).alias("s")
         )
@@ -110,7 +111,8 @@ class JaccardJoin:
         )
         schema = tiled.select(*_LEAF, F.lit(0).alias("prefix")).schema
         tries = self._as_tries(tiled.select(*_LEAF, "signature"))
-        return frames.staged(tries.mapInArrow(partial(_search, self._forest), schema), "matches")
+        matches = frames.map_batches(tries, partial(_search, self._forest), schema)
+        return frames.staged(matches, "matches")
 
     def _verify(self, matches: DataFrame) -> DataFrame:
         """Per tile and linked ``node``, its ``links`` there and the ``centre`` of its group."""
@@ -118,7 +120,8 @@ class JaccardJoin:
         wanted = frames.staged(wanted.select("digest", "node", "signature", "copies"), "wanted")
         tries = self._as_tries(matches.join(frames.with_texts(wanted, self._docs), "node"))
         schema = "node bigint, centre bigint, links bigint"
-        return frames.staged(tries.mapInArrow(partial(_verify, self._forest), schema), "links")
+        links = frames.map_batches(tries, partial(_verify, self._forest), schema)
+        return frames.staged(links, "links")
 
     def _classify(self, links: DataFrame) -> DataFrame:
         """One row per text with a link or a copy; ``is_first`` marks one text of each class."""

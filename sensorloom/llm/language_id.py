@@ -107,8 +107,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``start`` up to ``end``. A text that is null or has no letter is ``und`` with score 0 and no
     spans, as is every text if the model knows no language. There is no shuffle.
     """
-    shared = frames.Shared(docs.sparkSession, model)
-    label = frames.in_portions(lambda texts: shared.value.label(texts), _LABELLED)
+    spark = docs.sparkSession
+    shared = frames.Shared(spark, model)
+    label = frames.in_portions(spark, lambda texts: shared.value.label(texts), _LABELLED)
     return frames.with_fields(docs, label(frames.whole_text()))
 
 
@@ -136,8 +137,8 @@ def _sample(docs: DataFrame, max_documents: int, passage_chars: int) -> pa.Table
     # Ever fewer tasks each pass on their first rows, so no language ever meets in one of them.
     nominate, width = partial(_nominate, max_documents), shuffle_width(docs.sparkSession)
     for tasks in (width, math.isqrt(width), 1):
-        passages = passages.mapInArrow(nominate, passages.schema).repartition(tasks)
-    return passages.mapInArrow(nominate, passages.schema).toArrow()
+        passages = frames.map_batches(passages, nominate, passages.schema).repartition(tasks)
+    return frames.map_batches(passages, nominate, passages.schema).toArrow()
 
 
 def _nominate(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,7 @@ def encode_pieces(
             lossless=pc.equal(model.value.decode(ids, offsets), texts.cast(pa.binary())),
         )
 
-    encoded = frames.in_portions(encode, _ENCODED, frames.PORTION_BYTES // 4)
+    encoded = frames.in_portions(docs.sparkSession, encode, _ENCODED, frames.PORTION_BYTES // 4)
     key = F.xxhash64(F.lit(seed).cast("bigint"), "doc_id")
     return frames.with_fields(docs, encoded(frames.whole_text(), key))
 

@@ -57,7 +57,7 @@ class NgramCounts:
 
     def __init__(self, docs: DataFrame, role: Column, order: int):
         rows = docs.select("doc_id", frames.whole_text().alias("text"), role.alias("role"))
-        packed = rows.mapInArrow(_pack_blocks, _BLOCKS)
+        packed = frames.map_batches(rows, _pack_blocks, _BLOCKS)
         numbered = packed.withColumn("block", F.monotonically_increasing_id())
         self._blocks = frames.staged(numbered, "text-blocks")
         self._sizes = np.zeros((3, 2), np.int64)
@@ -83,7 +83,7 @@ class NgramCounts:
         return self._map(F.col("role") == DELETED, "retained", self._sizes[RETAINED], use, schema)
 
     def _exchange(self, n: int, shards: int) -> DataFrame:
-        requests = self._blocks.mapInArrow(partial(_request, n, shards), _REQUESTS)
+        requests = frames.map_batches(self._blocks, partial(_request, n, shards), _REQUESTS)
         replies = requests.groupBy("shard").applyInArrow(_answer, _REPLIES)
         return frames.staged(replies.withColumn("n", F.lit(n)), "ngram-counts")
 
@@ -100,7 +100,7 @@ class NgramCounts:
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in batches:
+    for batch in frames.gathered(batches, 4 * _BLOCK_BYTES):
         for role in batch["role"].unique():
             docs = batch.filter(pc.equal(batch["role"], role)).drop_columns("role")
             for rows in byte_portions(docs["text"], _BLOCK_BYTES):

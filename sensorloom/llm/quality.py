@@ -35,6 +35,9 @@ _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 5
 _MAX_LANGUAGES = 1000
 
+# Words are counted in this much text at a time before the counts are shuffled.
+_TALLY_BYTES = 2**25
+
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, nearest_lang string, char_distance double,
@@ -78,7 +81,7 @@ def learn_references(docs: DataFrame, common_words: int = 32) -> list[Reference]
     than 1000 languages are refused, which bounds what is collected.
     """
     rows = docs.select(F.col("lang").cast("string"), frames.whole_text().alias("text"))
-    tallies = rows.mapInArrow(_tally, "lang string, kind tinyint, entry string, n bigint")
+    tallies = frames.map_batches(rows, _tally, "lang string, kind tinyint, entry string, n bigint")
     counts = tallies.groupBy("lang", "kind", "entry").agg(F.sum("n").alias("n"))
     # Each task passes on only its own commonest entries, so no language meets in one task.
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "entry"))
@@ -116,8 +119,9 @@ def judge_quality(
       null if its histogram is empty or there are no references, and then rejects nothing.
     - ``kept``: the base holds, and both distances are within the limits.
     """
-    judge = frames.Shared(docs.sparkSession, _Judge(references, limits))
-    measure = frames.in_portions(lambda texts: judge.value.measure(texts), _MEASURES)
+    spark = docs.sparkSession
+    judge = frames.Shared(spark, _Judge(references, limits))
+    measure = frames.in_portions(spark, lambda texts: judge.value.measure(texts), _MEASURES)
     return frames.with_fields(docs, measure(frames.whole_text()))
 
 
@@ -156,7 +160,7 @@ def _plain_words(texts: pa.Array) -> Words:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language: totals (kind 0) by class and of words, and counts by word (1)."""
-    for batch in batches:
+    for batch in frames.gathered(batches, _TALLY_BYTES):
         langs = batch["lang"].dictionary_encode(null_encoding="encode")
         for index, lang in enumerate(langs.dictionary):
             texts = batch["text"].filter(pc.equal(langs.indices, index))

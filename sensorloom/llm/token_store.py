@@ -57,7 +57,7 @@ def write_token_store(
     # Coding comes before the sort, so only compressed documents are shuffled.
     code, id_type = frames.Shared(spark, CanonicalCode(lengths)), tokenizer.id_type
     encode = frames.in_portions(
-        lambda ids: code.value.encode(*arrays.from_binaries(ids, id_type)), _CODED
+        spark, lambda ids: code.value.encode(*arrays.from_binaries(ids, id_type)), _CODED
     )
     wanted = max(int(counts.sum()) // _SHARD_TOKENS + 1, shuffle_width(spark))
     shards = Slicing.of(tokenized, [], ["lacks_id", "id_or_zero", "content", "serial"], wanted)
@@ -104,7 +104,8 @@ def read_token_store(
         last = F.least(end - F.col("start"), last)
     first_block = F.floor(first / BLOCK_SYMBOLS)
     blocks = F.slice("checkpoints", first_block + 1, F.ceil(last / BLOCK_SYMBOLS) - first_block)
-    ids = frames.in_portions(decode, "binary")("bits", blocks, first % BLOCK_SYMBOLS, last - first)
+    decoded = frames.in_portions(spark, decode, "binary")
+    ids = decoded("bits", blocks, first % BLOCK_SYMBOLS, last - first)
     return documents.where(first < last).select(
         "doc_id",
         (F.col("start") + first).alias("start"),
@@ -131,7 +132,7 @@ def _tokenize(docs: DataFrame, tokenizer: ByteBpe, end_id: int) -> DataFrame:
             tally=arrays.to_lists(tally, np.minimum(offsets, 1) * len(used)),
         )
 
-    tokens = frames.in_portions(tokenize, _TOKENIZED)(frames.whole_text())
+    tokens = frames.in_portions(docs.sparkSession, tokenize, _TOKENIZED)(frames.whole_text())
     rows = docs.select(F.col("doc_id").cast("bigint"), tokens.alias("tokens"))
     return rows.select(
         "doc_id",

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm.frames import PORTION_BYTES, as_join_side, staged, with_fields, write_table
+from sensorloom.llm.frames import (
+    PORTION_BYTES,
+    as_join_side,
+    map_batches,
+    staged,
+    with_fields,
+    write_table,
+)
 from sensorloom.scratch import passing_scratch
 
 _LINE_END = "\r\n"
@@ -79,7 +86,7 @@ def archive_records(records: DataFrame, folder: str) -> None:
     The payload of a record is its block, less the HTTP header if it has one. A value that is null
     or no whole WARC record fails the job, as it could not be rebuilt.
     """
-    split = records.select("record").mapInArrow(_split_records, "head binary, payload binary")
+    split = map_batches(records.select("record"), _split_records, "head binary, payload binary")
     _write_payloads(split, folder)
     address = _address_of("payload").alias("address")
     heads = split.select("head", address, F.lit(True).alias("carries_payload"))
@@ -129,7 +136,7 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """One ``record`` per WARC record in plain or gzipped files. A task holds one file at a time."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(_records_in_files, "record binary")
+    return map_batches(files.select("content"), _records_in_files, "record binary")
 
 
 def _address_of(payload: str) -> Column:
