@@ -73,6 +73,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``size`` bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= size:
+            batch, held = pa.concat_batches(held), []
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers. Their bytes are grouped by significance, so small ones take few bits."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T

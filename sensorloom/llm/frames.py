@@ -1,4 +1,7 @@
-"""The Spark side that the text operators have in common."""
+"""The Spark side that the text operators have in common.
+
+Code that runs in tasks is sent there with the modules that it names, so it must not name this one.
+"""
 
 import os
 import pickle
@@ -11,15 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorloom.llm.texts import byte_portions
+from sensorloom.llm.texts import PORTION_BYTES, byte_portions
 from sensorloom.scratch import scratch_path
 from sensorloom.session import preferring
 
 Batches = Iterator[pa.RecordBatch]
 
-# Python works through a batch in portions of this size, which bounds its arrays.
-PORTION_BYTES = 2**20
-
 # Each batch is held several times over, outside the JVM's heap and in Python. At Spark's default
 # of 64 MB, that takes more memory than the work itself.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -65,18 +65,6 @@ def map_batches(
     return rows.mapInArrow(compute_and_release, schema)
 
 
-def gathered(batches: Batches, size: int) -> Batches:
-    """Join consecutive batches until they have ``size`` bytes."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= size:
-            batch, held = pa.concat_batches(held), []
-            yield batch
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Results are computed after an operator has returned, so this setting stays in the session."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sensorloom.llm import arrays, frames
-from sensorloom.llm.texts import code_points, map_characters
+from sensorloom.llm.texts import PORTION_BYTES, code_points, map_characters
 
 # The character that stands for a space in pieces.
 _SPACE_MARK = "▁"
@@ -51,7 +51,7 @@ def encode_pieces(
             lossless=pc.equal(model.value.decode(ids, offsets), texts.cast(pa.binary())),
         )
 
-    encoded = frames.in_portions(docs.sparkSession, encode, _ENCODED, frames.PORTION_BYTES // 4)
+    encoded = frames.in_portions(docs.sparkSession, encode, _ENCODED, PORTION_BYTES // 4)
     key = F.xxhash64(F.lit(seed).cast("bigint"), "doc_id")
     return frames.with_fields(docs, encoded(frames.whole_text(), key))
 

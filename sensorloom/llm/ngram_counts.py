@@ -100,7 +100,7 @@ class NgramCounts:
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in frames.gathered(batches, 4 * _BLOCK_BYTES):
+    for batch in arrays.gathered(batches, 4 * _BLOCK_BYTES):
         for role in batch["role"].unique():
             docs = batch.filter(pc.equal(batch["role"], role)).drop_columns("role")
             for rows in byte_portions(docs["text"], _BLOCK_BYTES):

@@ -160,11 +160,11 @@ def _plain_words(texts: pa.Array) -> Words:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language: totals (kind 0) by class and of words, and counts by word (1)."""
-    for batch in frames.gathered(batches, _TALLY_BYTES):
+    for batch in arrays.gathered(batches, _TALLY_BYTES):
         langs = batch["lang"].dictionary_encode(null_encoding="encode")
         for index, lang in enumerate(langs.dictionary):
             texts = batch["text"].filter(pc.equal(langs.indices, index))
-            parts = [texts[rows] for rows in byte_portions(texts, frames.PORTION_BYTES)]
+            parts = [texts[rows] for rows in byte_portions(texts)]
             classes = sum(_class_histograms(part).sum(axis=0) for part in parts)
             words = pa.chunked_array([_plain_words(part).strings() for part in parts])
             totals = pa.array([*CHARACTER_CLASSES, "word"]), pa.array([*classes, len(words)])

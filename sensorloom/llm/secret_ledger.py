@@ -107,9 +107,7 @@ class Ledger:
             return 0
 
         unseen = frames.with_texts(pending, versions)
-        scan = frames.in_portions(
-            self._spark, partial(_scan, self._rules), _FINDINGS, 8 * frames.PORTION_BYTES
-        )
+        scan = frames.in_portions(self._spark, partial(_scan, self._rules), _FINDINGS)
         entries = unseen.select("digest", "rules", scan("text", "rules").alias("findings"))
         frames.write_table(entries, self._folder, mode="append")
         return count

@@ -14,10 +14,13 @@ from sensorloom.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, portio
 WHITE_SPACE = b"\t\n\v\f\r "
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# Python works through a batch in portions of this size, which bounds its arrays.
+PORTION_BYTES = 2**20
+
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def byte_portions(column: pa.Array, limit: int) -> Iterator[slice]:
+def byte_portions(column: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of a string or binary column that hold about ``limit`` bytes, or one longer value."""
     return portions(pc.binary_length(column).to_numpy() + 1, limit)
 

@@ -18,14 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm.frames import (
-    PORTION_BYTES,
-    as_join_side,
-    map_batches,
-    staged,
-    with_fields,
-    write_table,
-)
+from sensorloom.llm.frames import as_join_side, map_batches, staged, with_fields, write_table
+from sensorloom.llm.texts import PORTION_BYTES
 from sensorloom.scratch import passing_scratch
 
 _LINE_END = "\r\n"
