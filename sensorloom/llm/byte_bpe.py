@@ -5,13 +5,15 @@ text can be cut wherever that pattern is sure to cut, and the ids of a fragment
 That gives the library's ids several times faster.
 """
 
+import codecs
 import json
 import string
-from itertools import chain
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sensorloom.llm import arrays
@@ -28,7 +30,15 @@ _KINDS = bytes(
     for code in range(256)
 )
 
-_FRAGMENTS_PER_CALL = 4096
+# A fragment that is one word of Latin, Greek or Cyrillic letters needs no more splitting.
+_ONE_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
+
+
+def _byte_alphabet() -> str:
+    """The model's character for each byte: visible Latin-1 as it is, the others from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    latin = bytes(range(256)).decode("latin-1")
+    return "".join(c if c.isprintable() and c != " " else next(stand_ins) for c in latin)
 
 
 class ByteBpe:
@@ -97,13 +107,20 @@ class ByteBpe:
         self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, self.id_type)
 
     def _learn(self, keys: np.ndarray, fragments: pa.Array) -> None:
-        encoded = []
-        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            batch = fragments.slice(first, _FRAGMENTS_PER_CALL).cast(pa.string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded += [tuple(encoding.ids) for encoding in encodings]
+        """Single words go straight to the library's model, which takes a third of the time."""
+        is_word = pc.match_substring_regex(fragments.cast(pa.string()), _ONE_WORD)
+        for token in self._added:
+            is_word = pc.and_not(is_word, pc.match_substring(fragments, token))
+        data, offsets = arrays.from_binaries(fragments)
+        spelt, _ = codecs.charmap_decode(data, "strict", _byte_alphabet())
+        merge, ids, ends = self._tokenizer.model.tokenize, [], []
+        for (start, end), needs_no_split in zip(pairwise(offsets.tolist()), np.asarray(is_word)):
+            if needs_no_split:
+                ids += [token.id for token in merge(spelt[start:end])]
+            else:
+                text = data[start:end].tobytes().decode()
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
         self._entries.add(keys, len(self._offsets) - 1 + np.arange(len(keys)))
-        ends = len(self._ids) + np.cumsum(np.fromiter(map(len, encoded), np.int64))
-        self._offsets = np.concatenate([self._offsets, ends])
-        ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
-        self._ids = np.concatenate([self._ids, ids])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.array(ends, np.int64)])
+        self._ids = np.concatenate([self._ids, np.array(ids, self.id_type)])

@@ -43,6 +43,12 @@ def test_remembered_fragments_give_the_librarys_ids(forgetful, library_ids, text
     assert encoded.to_pylist() == list(map(library_ids, texts))
 
 
+def test_every_character_of_the_alphabets_is_split_as_the_library_splits_it(path, library_ids):
+    texts = [f"{chr(point)}a b{chr(point) * 2}c" for point in range(0x600)]
+    encoded = arrays.to_lists(*ByteBpe(path).encode(pa.array(texts)))
+    assert encoded.to_pylist() == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused():
     with pytest.raises(ValueError, match="no plain byte-level"):
         ByteBpe(tokenizer_file("word_bpe_49k.json"))
