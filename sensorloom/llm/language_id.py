@@ -135,8 +135,10 @@ def _sample(docs: DataFrame, max_documents: int, passage_chars: int) -> pa.Table
         text.substr(start, F.lit(passage_chars)).alias("passage"),
     )
     # Ever fewer tasks each pass on their first rows, so no language ever meets in one of them.
-    nominate, width = partial(_nominate, max_documents), shuffle_width(docs.sparkSession)
-    for tasks in (width, math.isqrt(width), 1):
+    nominate, widths = partial(_nominate, max_documents), [shuffle_width(docs.sparkSession)]
+    while widths[-1] > 1:
+        widths.append(math.isqrt(widths[-1]))
+    for tasks in widths:
         passages = frames.map_batches(passages, nominate, passages.schema).repartition(tasks)
     return frames.map_batches(passages, nominate, passages.schema).toArrow()
 
