@@ -31,8 +31,8 @@ class Forest:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.9999
-    trees: int = 24
+    recall: float = 0.99999
+    trees: int = 32
     depth: int = 8
 
     def __post_init__(self):
