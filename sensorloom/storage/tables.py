@@ -32,8 +32,9 @@ _STATE = "sensorloom.state"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REMEMBERED_LABELS = 8
 
-# Every 8th append takes in the 7 loads before it, every 64th the 63 before it, and so on up to the
-# longest run. So there are few loads, and no row is rewritten more than four times.
+# Every 8th delivery takes in the 7 before it, every 64th the 63 before it, and so on up to the
+# longest run. So there are few loads, and no row is rewritten more than four times. Batches, which
+# may be huge, are left alone.
 _MERGE_RUNS = (1, 8, 64, 512, 4096)
 
 
@@ -93,14 +94,15 @@ class _State:
     """What a table shows: all loads up to the ``last``, but for those that it supersedes.
 
     These are the loads from number ``since`` on, ``within`` some partitions or in all. While a load
-    is under way, ``writing`` names it.
+    is under way, ``writing`` names it. A *batch* is a load without a label.
     """
 
     last: str = "0"
     since: int | None = None
     within: Sequence[str] | None = None
     labels: Sequence[str] = ()
-    compacted: str = "0"
+    last_batch: int = 0
+    last_compaction: int = 0
     writing: str | None = None
 
     @property
@@ -197,9 +199,9 @@ class Table:
         state = self._tidy(self._state())
         rows, since = self._as_inserted(rows, state), None
         run = max(run for run in _MERGE_RUNS if (state.number + 1) % run == 0)
-        if run > 1:
+        if label and run > 1:
             takes_all = self.spec.latest_only and run == _MERGE_RUNS[-1]
-            since = 0 if takes_all else state.number + 2 - run
+            since = 0 if takes_all else max(state.number + 1 - run, state.last_batch) + 1
             recent = self._query(state, f"{_LOAD_ID} >= '{since:010d}'", versions=True)
             rows = self._last_of_each_key(rows.union(rows.sparkSession.sql(recent)))
         self._write(rows, state, label, cluster, since=since)
@@ -243,11 +245,11 @@ class Table:
         In a table with a key, only the last inserted row of each key is left.
         """
         state = self._tidy(self._state())
-        changed = sorted({part for load_id, part in self._stored() if load_id > state.compacted})
-        if changed:
+        stored = ((_number_of(load_id), part) for load_id, part in self._stored())
+        if changed := sorted({part for number, part in stored if number > state.last_compaction}):
             rows = self._last_of_each_key(self.read(changed, versions=True))
-            mark = f"{state.number + 2:010d}"
-            self._write(rows, state, cluster=True, since=0, within=changed, compacted=mark)
+            number = state.number + 1
+            self._write(rows, state, cluster=True, since=0, within=changed, last_compaction=number)
         return changed
 
     def drop_partitions(self, is_dropped: Callable[[str], bool]) -> None:
@@ -309,8 +311,11 @@ class Table:
             self._drop_stored(lambda stored_id, _: stored_id == load_id)
             raise RuntimeError(f"another writer has taken over {self.name}")
 
-        labels = [*state.labels, label][-_REMEMBERED_LABELS:] if label else state.labels
-        state = self._save(state, last=load_id, labels=labels, **changes)
+        if label:
+            changes["labels"] = [*state.labels, label][-_REMEMBERED_LABELS:]
+        else:
+            changes["last_batch"] = state.number + 1
+        state = self._save(state, last=load_id, **changes)
         self._publish(state)
         state = self._save(state, writing=None)
         if not label:

@@ -231,9 +231,9 @@ def test_a_table_of_latest_rows_shows_one_per_key_before_and_after_merging(spark
     table = database.table(dataclasses.replace(MINUTE_AGGREGATES, latest_only=True))
     table.upsert(minutes(spark, (0, 100), (60, 50)))
     for value in range(8, 0, -1):
-        table.upsert(minutes(spark, (60, value)))
+        table.upsert(minutes(spark, (60, value)), label=f"delivery_{value}")
         assert seen_by_sql(table) == [value, 100]
-    assert spark.table(table.storage).count() == 3
+    assert tuples(spark.table(table.storage), "avg_value") == [(1,), (2,), (50,), (100,)]
 
 
 def test_compaction_goes_by_insert_order_within_one_load(spark, database):
