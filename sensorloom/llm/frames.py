@@ -44,7 +44,8 @@ def whole_text(column: str = "text") -> Column:
 
 def text_digest() -> Column:
     """The 32 bytes of the SHA-256 of a row's text, which stand for the text in joins."""
-    return F.unhex(F.sha2(whole_text(), 256))
+    # If Spark took it for nullable, it would hash each text again to filter the keys of a join.
+    return F.coalesce(F.unhex(F.sha2(whole_text(), 256)), F.lit(b""))
 
 
 def unused_name() -> str:
