@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.files import Folder
-from sensorloom.llm import frames
+from sensorloom.llm import frames, sieve
 
 _FINDINGS = "array<struct<rule: bigint, start: int, end: int>>"
 _FINDING = pa.struct([("rule", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
@@ -99,14 +99,24 @@ class Ledger:
         done = done.groupBy("digest").agg(F.collect_set("rule").alias("done"))
         current = self._per_rule(lambda rule: F.lit(rule.version).cast("bigint"))
         due = F.coalesce(F.array_except(current, "done"), current)
-        blobs = versions.select(frames.text_digest().alias("digest")).distinct()
-        pending = blobs.join(done, "digest", "left").select("digest", due.alias("rules"))
-        pending = frames.staged(pending.where(F.size("rules") > 0), "pending-blobs")
+        is_lone_and_new = (F.col("count") == 1) & F.col("done").isNull()
+        blobs = (
+            versions.groupBy(frames.text_digest().alias("digest"))
+            .count()
+            .join(done, "digest", "left")
+            .select("digest", due.alias("rules"), is_lone_and_new.alias("is_lone_and_new"))
+        )
+        blobs = frames.staged(blobs, "blobs")
+        pending = blobs.where(F.size("rules") > 0)
         count = pending.count()
         if not count:
             return 0
 
-        unseen = frames.with_texts(pending, versions)
+        # A new blob that only one row has is scanned where it is read, with all rules.
+        texts = versions.select(frames.text_digest(), frames.whole_text()).toDF("digest", "text")
+        others, lone = sieve.Sieve(blobs.where(~F.col("is_lone_and_new"))).split(texts)
+        fetched = sieve.with_texts(pending.select("digest", "rules"), others)
+        unseen = fetched.unionByName(lone.withColumn("rules", current))
         scan = frames.in_portions(self._spark, partial(_scan, self._rules), _FINDINGS)
         entries = unseen.select("digest", "rules", scan("text", "rules").alias("findings"))
         frames.write_table(entries, self._folder, mode="append")
@@ -134,13 +144,11 @@ class Ledger:
                 span["end"].alias("end"),
             ),
         )
-        blob, name = frames.unused_name(), frames.unused_name()
-        by_blob = ranked.where(F.col("rank") > 0).groupBy("digest").agg(secrets).toDF(blob, name)
-        # Staged, this side is a plain scan, so Spark splits a blob that many paths share.
-        joined = versions.withColumn(blob, frames.text_digest()).join(
-            frames.staged(by_blob, "findings"), blob, "left"
-        )
-        return joined.withColumn(column, F.coalesce(name, F.array())).drop(blob, name)
+        by_blob = ranked.where(F.col("rank") > 0).groupBy("digest").agg(secrets.alias("value"))
+        by_blob = frames.staged(by_blob, "findings")
+        name = frames.unused_name()
+        joined = sieve.with_value(versions, frames.text_digest(), by_blob, name)
+        return joined.withColumn(column, F.coalesce(name, F.array())).drop(name)
 
     def _per_rule(self, value_of) -> Column:
         return F.array(*map(value_of, self._rules))
