@@ -125,18 +125,6 @@ def as_join_side(rows: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` to each row of a stored table with one row per ``digest``.
-
-    Each task drops its own copies before the shuffle, so a much-copied text is no hot key. If few
-    texts are wanted, the others are dropped before the shuffle too.
-    """
-    contents = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
-    if wanted.count() <= BROADCAST_ROWS:
-        contents = contents.join(F.broadcast(wanted.select("digest")), "digest", "left_semi")
-    return contents.dropDuplicates(["digest"]).join(wanted, "digest")
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

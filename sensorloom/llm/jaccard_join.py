@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm import arrays, frames
+from sensorloom.llm import arrays, frames, sieve
 from sensorloom.llm.lsh_forest import LEVEL_BYTES, Forest, Subtrie
 from sensorloom.operators.components import connected_components, least_connected
 
@@ -68,14 +68,10 @@ class JaccardJoin:
 
     def one_per_class(self) -> DataFrame:
         """The unchanged row with the least id of each class; just one if several have that id."""
-        digest, class_id, is_first = (frames.unused_name() for _ in range(3))
-        linked = self._linked.select("digest", "class_id", "is_first")
-        joined = self._docs.withColumn(digest, frames.text_digest()).join(
-            linked.toDF(digest, class_id, is_first), digest, "left"
-        )
-        firsts = joined.where(F.col(is_first) & F.col("doc_id").eqNullSafe(F.col(class_id)))
-        kept = joined.where(F.col(is_first).isNull()).union(firsts.dropDuplicates([digest]))
-        return kept.drop(digest, class_id, is_first)
+        digest, firsts = frames.text_digest(), self._linked.where("is_first")
+        wanted = firsts.select(_row_key(F.col("digest"), "class_id").alias("digest"))
+        unlinked = sieve.without(self._docs, digest, self._linked, every=self._rows)
+        return unlinked.union(sieve.one_row_each(self._docs, _row_key(digest, "doc_id"), wanted))
 
     def _label(self, levels: int) -> Column:
         start = F.col("tree") * (self._forest.depth * LEVEL_BYTES) + 1
@@ -118,7 +114,7 @@ class JaccardJoin:
         """Per tile and linked ``node``, its ``links`` there and the ``centre`` of its group."""
         wanted = self._texts.join(matches.select("node").distinct(), "node", "left_semi")
         wanted = frames.staged(wanted.select("digest", "node", "signature", "copies"), "wanted")
-        tries = self._as_tries(matches.join(frames.with_texts(wanted, self._docs), "node"))
+        tries = self._as_tries(matches.join(sieve.with_texts(wanted, self._docs), "node"))
         schema = "node bigint, centre bigint, links bigint"
         links = frames.map_batches(tries, partial(_verify, self._forest), schema)
         return frames.staged(links, "links")
@@ -148,6 +144,11 @@ class JaccardJoin:
         return frames.as_join_side(linked, "classes")
 
 
+def _row_key(digest: Column, doc_id: str) -> Column:
+    """Bytes that tell apart the rows that differ in text or id; a null id is an id of its own."""
+    return F.concat(digest, F.to_json(F.array(doc_id)).cast("binary"))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut sorted batches so that no tile spans two, and give the offsets of their tiles."""
     held = []

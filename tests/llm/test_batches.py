@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.llm import arrays, frames
 from sensorloom.llm.texts import WHITE_SPACE, Words, code_points, hash_strings
-from tests.llm.corpus import bag, lower_words, numbered
+from tests.llm.corpus import lower_words
 
 TEXTS = st.lists(st.text("aAb\x00é漢 \n\t", max_size=40), max_size=8)
 KEYS = st.lists(st.integers(0, 2**64 - 1), unique=True, max_size=60)
@@ -56,11 +56,3 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     # The text is corrupted on purpose.
     rows = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert rows.select(frames.whole_text()).first()[0] == "a�b"
-
-
-def test_texts_are_fetched_alike_with_and_without_a_broadcast(spark, monkeypatch):
-    docs = numbered(spark, ["a", "b", "a", None])
-    wanted = numbered(spark, ["a", ""]).select(frames.text_digest().alias("digest"))
-    for limit in (0, 10):
-        monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
-        assert bag(frames.with_texts(wanted, docs).select("text")) == [("",), ("a",)]
