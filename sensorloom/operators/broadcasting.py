@@ -1,6 +1,6 @@
 """Broadcasting a table only after measuring it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -11,12 +11,16 @@ _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 40
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast in this session."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit. This computes them, so store them first."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
     (size,) = rows.agg(F.sum(sum(map(_varying_bytes, rows.schema), fixed))).first()
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES))
-    return (size or 0) <= int(limit)
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
