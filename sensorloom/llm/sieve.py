@@ -5,6 +5,7 @@ every text. A Bloom filter of bounded size is broadcast in its place. The rows t
 where they are read, and only the suspects go on to an exact join. Results are exact at any size.
 """
 
+import math
 import operator
 from functools import reduce
 
@@ -12,24 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm import frames
+from sensorloom.operators.broadcasting import broadcast_limit
 
-# At most this many blocks of 64 bytes are broadcast. They clear 97 percent of the other rows with
-# 33 million digests in them, and ever fewer beyond.
-MAX_BLOCKS = 2**19
-
+# A block takes this much as a row of a broadcast table. Within the default limit of 64 MiB, a
+# filter of 33 million digests clears 97 percent of the other rows, and a fuller one ever fewer.
+_BLOCK_BYTES = 128
 _BLOCK_WORDS = 8
 _DIGESTS_PER_BLOCK = 32
 
 
 class Sieve:
-    """A blocked Bloom filter (Putze, Sanders and Singler, 2007) of a stored table's ``digest``.
+    """A blocked Bloom filter (Putze, Sanders and Singler, 2007) of a stored table's digests.
 
     A digest picks one block, and sets one bit in each of the block's words.
     """
 
-    def __init__(self, table: DataFrame):
-        self.n_blocks = min(table.count() // _DIGESTS_PER_BLOCK + 1, MAX_BLOCKS)
-        self._blocks = table.groupBy(self._block_of("digest")).agg(*map(F.bit_or, _bits("digest")))
+    def __init__(self, table: DataFrame, digest: str = "digest"):
+        allowed = broadcast_limit(table.sparkSession) // _BLOCK_BYTES
+        self.n_blocks = max(min(math.ceil(table.count() / _DIGESTS_PER_BLOCK), allowed), 1)
+        self._blocks = table.groupBy(self._block_of(digest)).agg(*map(F.bit_or, _bits(digest)))
 
     def split(self, rows: DataFrame, digest: str = "digest") -> tuple[DataFrame, DataFrame]:
         """The rows whose digest may be in the table, and those whose digest surely is not."""
@@ -80,10 +82,10 @@ def without(rows: DataFrame, digest: Column, unwanted: DataFrame, every: DataFra
 
 
 def with_value(rows: DataFrame, digest: Column, table: DataFrame, column: str) -> DataFrame:
-    """Add as ``column`` the ``value`` that a stored table has for each row's ``digest``, or null."""
+    """Add as ``column`` the ``value`` that a stored table has for a row's ``digest``, or null."""
     key, value = frames.unused_name(), frames.unused_name()
     suspects, cleared = Sieve(table).split(rows.withColumn(key, digest), key)
-    # Nothing else relies on this join's partitioning, so Spark splits a digest that many rows have.
+    # Nothing relies on this join's partitioning, so Spark splits a digest that many rows have.
     found = suspects.join(table.select("digest", "value").toDF(key, value), key, "left")
     joined = found.drop(key).union(cleared.drop(key).withColumn(value, F.lit(None)))
     return joined.withColumn(column, F.col(value)).drop(value)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sensorloom.llm import arrays, frames, jobs
 from sensorloom.llm.jaccard_join import JaccardJoin
 from sensorloom.llm.lsh_forest import Forest, Subtrie
+from sensorloom.operators.broadcasting import BROADCAST_BYTES_SETTING
+from sensorloom.session import preferring
 from tests.llm.corpus import bag, documents, lower_words, prose
 
 
@@ -58,6 +60,15 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs(
     assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
 
 
+def test_overfull_filters_change_no_result(spark):
+    rows = near_copies() + [(n, prose(n, 30), None) for n in range(50)]
+    expected = all_pairs_classes(rows)
+    with preferring(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        join = JaccardJoin(frames.staged(documents(spark, rows), "docs"))
+        assert bag(join.classes()) == bag(expected)
+        assert bag(join.one_per_class().select("doc_id")) == bag({row[1:2] for row in expected})
+
+
 def test_no_link_in_the_sample_corpus_is_lost(spark, sample_dir):
     rows = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert bag(jobs.near_duplicate_classes(spark, sample_dir)) == bag(all_pairs_classes(rows))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.llm import frames, sieve
 from sensorloom.llm.sieve import Sieve
+from sensorloom.operators.broadcasting import BROADCAST_BYTES_SETTING
 from sensorloom.session import preferring
 from tests.llm.corpus import bag, documents, numbered
 
@@ -17,9 +18,8 @@ def any_size(request, spark, monkeypatch):
     """An overfull filter clears few rows, and then no table is broadcast, as on a huge corpus."""
     settings = {}
     if request.param == "overfull":
-        monkeypatch.setattr(sieve, "MAX_BLOCKS", 2)
         monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
-        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+        settings = {BROADCAST_BYTES_SETTING: "256", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with preferring(spark, settings):
         yield
 
@@ -40,9 +40,9 @@ def test_no_member_is_cleared_and_few_others_are_suspected(spark):
     assert suspects < 250 and suspects + cleared == 50_000
 
 
-def test_a_full_filter_stops_growing_and_clears_the_stated_share(spark, monkeypatch):
-    monkeypatch.setattr(sieve, "MAX_BLOCKS", 500)
-    full = Sieve(counted(spark, 0, 63 * 500))
+def test_a_full_filter_stops_growing_and_clears_the_stated_share(spark):
+    with preferring(spark, {BROADCAST_BYTES_SETTING: "64000"}):
+        full = Sieve(counted(spark, 0, 63 * 500))
     assert full.n_blocks == 500
     assert full.split(counted(spark, -50_000, 0))[1].count() > 0.965 * 50_000
 
