@@ -81,6 +81,10 @@ class JaccardJoin:
         label = self._label(self._forest.depth)
         return leaves.repartition(*_TILE).sortWithinPartitions(*_TILE, label)
 
+    def _texts_around(self, leaves: DataFrame) -> DataFrame:
+        """The texts of these stored leaves and a few others, with no shuffle of signatures."""
+        return sieve.Sieve(leaves.select("node").distinct(), "node").split(self._texts, "node")[0]
+
     def _search(self, chunk_leaves: int) -> DataFrame:
         """The leaves that have a match in a tile, with the ``prefix`` length that covers it."""
         trees = F.explode(F.sequence(F.lit(0), F.lit(self._forest.trees - 1)))
@@ -88,7 +92,7 @@ class JaccardJoin:
         chunks = F.ceil(F.sum("weight") / chunk_leaves)
         leaves = self._texts.withColumn("tree", trees).select(
             "tree",
-            F.xxhash64(self._label(self._forest.shortest_prefix)).alias("root"),
+            F.xxhash64("tree", self._label(self._forest.shortest_prefix)).alias("root"),
             "node",
             F.least(weight, F.lit(chunk_leaves)).alias("weight"),
         )
@@ -97,10 +101,13 @@ class JaccardJoin:
             .agg(F.count("*").alias("leaves"), chunks.alias("chunks"))
             .where(F.col("leaves") > 1)
         )
-        # Both sides are plain scans, so Spark splits the leaves of a very large node over tasks.
-        company = leaves.join(frames.staged(roots, "roots"), ["tree", "root"])
+        roots = frames.staged(roots, "roots")
+        # Most leaves are alone in their node, and need not take part in the join.
+        suspects, _ = sieve.Sieve(roots, "root").split(leaves.drop("weight"), "root")
+        # Both sides are shuffled for this join alone, so Spark splits a very large node over tasks.
+        company = frames.staged(suspects.join(roots, ["tree", "root"]), "company")
         tiled = (
-            company.join(self._texts.select("node", "signature"), "node")
+            company.join(self._texts_around(company).select("node", "signature"), "node")
             .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
@@ -112,7 +119,8 @@ class JaccardJoin:
 
     def _verify(self, matches: DataFrame) -> DataFrame:
         """Per tile and linked ``node``, its ``links`` there and the ``centre`` of its group."""
-        wanted = self._texts.join(matches.select("node").distinct(), "node", "left_semi")
+        nodes = matches.select("node").distinct()
+        wanted = self._texts_around(matches).join(nodes, "node", "left_semi")
         wanted = frames.staged(wanted.select("digest", "node", "signature", "copies"), "wanted")
         tries = self._as_tries(matches.join(sieve.with_texts(wanted, self._docs), "node"))
         schema = "node bigint, centre bigint, links bigint"
