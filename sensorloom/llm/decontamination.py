@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm import frames
+from sensorloom.llm import frames, sieve
 from sensorloom.llm.inverted_index import PositionalIndex
 from sensorloom.scratch import scratch_path
 
@@ -53,10 +53,9 @@ def drop_contaminated(
     texts = docs.select(frames.text_digest().alias("doc_id"), "text")
     index = PositionalIndex.build(texts, scratch_path(docs.sparkSession, "index"))
     report = contamination(index, benchmark, window, min_hit_percent)
-    digest = frames.unused_name()
-    flagged = report.where("contaminated").select(F.col("doc_id").alias(digest)).distinct()
-    is_flagged = frames.text_digest() == F.col(digest)
-    return docs.join(frames.as_join_side(flagged, "contaminated"), is_flagged, "left_anti")
+    digest = F.col("doc_id").alias("digest")
+    flagged = frames.staged(report.where("contaminated").select(digest).distinct(), "contaminated")
+    return sieve.without(docs, frames.text_digest(), flagged, index.documents().select(digest))
 
 
 def _covered(sorted_spans: Column) -> Column:
