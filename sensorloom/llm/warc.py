@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.frames import as_join_side, map_batches, staged, with_fields, write_table
+from sensorloom.llm.sieve import Sieve
 from sensorloom.llm.texts import PORTION_BYTES
 from sensorloom.scratch import passing_scratch
 
@@ -47,8 +48,6 @@ def archive_pages(
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))
-    _write_payloads(pages, folder)
-
     described = pages.select(
         "page_id",
         _one_line_uri(F.col("url").cast("string")).alias("uri"),
@@ -57,6 +56,8 @@ def archive_pages(
         F.octet_length("payload").alias("size"),
     )
     described = staged(described, "pages")
+    _write_payloads(pages, described, folder)
+
     originals = (
         described.where(F.col("size") >= min_revisit_bytes)
         .groupBy("address")
@@ -74,6 +75,7 @@ def archive_pages(
     write_table(heads, f"{folder}/heads")
 
 
+@passing_scratch()
 def archive_records(records: DataFrame, folder: str) -> None:
     """Archive existing WARC records, given as a binary column ``record``, in a new folder.
 
@@ -81,9 +83,10 @@ def archive_records(records: DataFrame, folder: str) -> None:
     or no whole WARC record fails the job, as it could not be rebuilt.
     """
     split = map_batches(records.select("record"), _split_records, "head binary, payload binary")
-    _write_payloads(split, folder)
     address = _address_of("payload").alias("address")
     heads = split.select("head", address, F.lit(True).alias("carries_payload"))
+    heads = staged(heads, "heads")
+    _write_payloads(split, heads, folder)
     write_table(heads, f"{folder}/heads")
 
 
@@ -137,10 +140,16 @@ def _address_of(payload: str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
-def _write_payloads(rows: DataFrame, folder: str) -> None:
-    """Each task drops its own copies first, so a hot payload is shuffled once per task."""
+def _write_payloads(rows: DataFrame, addresses: DataFrame, folder: str) -> None:
+    """Store each ``payload`` once, given a stored table with the ``address`` of every row.
+
+    A payload that only one row has is written where it is read. Of the others each task drops its
+    own copies first, so a hot payload is shuffled once per task.
+    """
+    repeated = staged(addresses.groupBy("address").count().where(F.col("count") > 1), "repeated")
     addressed = rows.select(_address_of("payload").alias("address"), "payload")
-    write_table(addressed.dropDuplicates(["address"]), f"{folder}/payloads")
+    copies, lone = Sieve(repeated, "address").split(addressed, "address")
+    write_table(lone.union(copies.dropDuplicates(["address"])), f"{folder}/payloads")
 
 
 def _one_line_uri(url: Column) -> Column:
