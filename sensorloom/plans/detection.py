@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.analytics import filters, incidents, outliers, peers, thresholds
+from sensorloom.analytics import conditions, filters, incidents, outliers, peers, thresholds
 from sensorloom.sources.dataset import Dataset
 
 
@@ -22,6 +22,13 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.episodes(Dataset(spark, data_dir).readings)
 
 
+def anomaly_conditions(
+    spark: SparkSession, data_dir: str, min_anomalies: int = 10, min_lift: float = 1.5
+) -> DataFrame:
+    """Find the rooms, sensor types, hours and battery levels that together breed anomalies."""
+    return conditions.risky_conditions(Dataset(spark, data_dir).readings, min_anomalies, min_lift)
+
+
 def location_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which most of a room's devices were out of range."""
     return incidents.room_incidents(Dataset(spark, data_dir).readings)
