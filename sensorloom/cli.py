@@ -73,6 +73,7 @@ def ingest(args: Namespace) -> None:
         event_time=args.event_time,
         bounds=Bounds(*args.bounds),
         land_raw=args.land_raw,
+        upkeep_every=args.upkeep_every,
         sql_database=SqlDatabase.from_environment(),
     )
     database = _database(args)
@@ -215,6 +216,7 @@ def _parser() -> ArgumentParser:
     option("--max-lead", type=seconds, help="reject readings dated more seconds ahead of receipt")
     option("--event-time", choices=list(EventTime), default=defaults.event_time)
     option("--land-raw", action="store_true", help="keep every reading for one day")
+    option("--upkeep-every", type=seconds, help="expire and compact the tables, in seconds")
 
     command(monitor, topic, database, stream).add_argument("tables", nargs="+", choices=MONITORS)
     command(watch, topic, stream, bounds)

@@ -1,13 +1,13 @@
 """Jobs that take messages in: parsing, the stream job in its variants, replays and topic health."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.analytics import clocks, ingest_quality, messages
 from sensorloom.analytics.strict import BadMessageError
-from sensorloom.functions.times import instant
+from sensorloom.functions.times import HOUR, as_utc, instant
 from sensorloom.functions.values import ABOVE, BELOW, NORMAL, sum_or_zero
 from sensorloom.schemas import SERIES
 from sensorloom.scratch import materialize, scratch_path
@@ -22,7 +22,7 @@ from sensorloom.storage.database import (
     from_raw_rows,
     to_raw_rows,
 )
-from sensorloom.storage.loading import ingest_strictly, replay_topic
+from sensorloom.storage.loading import ingest_strictly, load_history, replay_topic
 from sensorloom.storage.tables import VERSION
 from sensorloom.storage.upkeep import expire
 from sensorloom.streaming.ingest import (
@@ -34,6 +34,7 @@ from sensorloom.streaming.ingest import (
 from sensorloom.streaming.runner import finish, follow
 from sensorloom.streaming.traffic import SERIES_TOTALS, start_series_totals
 
+EARLY_IN_TOPIC = datetime(2025, 3, 4, 18, 30, tzinfo=UTC)
 MID_TOPIC = datetime(2025, 3, 5, 0, 0, 30, tzinfo=UTC)
 END_OF_TOPIC = datetime(2025, 3, 5, 6, tzinfo=UTC)
 
@@ -126,6 +127,39 @@ def start_from_latest(
     return database.table(SERIES_TOTALS).read()
 
 
+def continuous_store_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_start: datetime = EARLY_IN_TOPIC,
+    last_run: datetime = END_OF_TOPIC,
+    upkeep_every: timedelta = 6 * HOUR,
+) -> DataFrame:
+    """Feed and maintain all three tables unattended, hour by hour, and sum up what they then hold.
+
+    The tables begin with the dataset's history, and the job skips what was received before
+    ``first_start``. It is restarted for every delivery, and the one at ``last_run`` brings all that
+    is left. The job itself expires raw rows and lets the last inserted aggregate of a key win.
+    """
+    source, database = _whole_topic(spark, data_dir), Database.scratch(spark)
+    topic = FolderTopic(scratch_path(spark, "topic"))
+    load_history(Dataset(spark, data_dir), database)
+
+    def receive_and_run(arrivals: DataFrame, now: datetime) -> None:
+        topic.publish(arrivals)
+        settings = JobSettings(
+            land_raw=True, retention_clock=lambda: now, upkeep_every=upkeep_every
+        )
+        run_telemetry_job(spark, topic, database, Start.LATEST, settings)
+
+    received, now = F.col("received_at"), as_utc(first_start)
+    receive_and_run(source.where(received < instant(now)), now)
+    while (end := now + HOUR) < as_utc(last_run):
+        receive_and_run(source.where((received >= instant(now)) & (received < instant(end))), end)
+        now = end
+    receive_and_run(source.where(received >= instant(now)), last_run)
+    return database.hourly_contents()
+
+
 def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest until the first bad message, and report where that was and what got written."""
     raw = Database.scratch(spark).table(RAW_READINGS.with_columns("msg_offset bigint"))

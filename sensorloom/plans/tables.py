@@ -18,6 +18,7 @@ from sensorloom.storage.database import (
     from_raw_rows,
     to_raw_rows,
 )
+from sensorloom.storage.loading import load_history
 
 END_OF_READINGS = datetime(2025, 3, 4, 18, tzinfo=UTC)
 
@@ -27,9 +28,7 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data, database = Dataset(spark, data_dir), Database.scratch(spark)
     database.set_up()
     database.check_access()
-    database.table(RAW_READINGS).append(to_raw_rows(data.readings))
-    database.table(MINUTE_AGGREGATES).append(data.aggregates)
-    database.table(ANOMALIES).append(data.anomalies)
+    load_history(data, database)
     database.set_up()
     return database.describe()
 

@@ -4,11 +4,11 @@ import re
 from functools import cached_property, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
-from sensorloom.functions.times import SECOND, floor_time
+from sensorloom.functions.times import HOUR, SECOND, floor_time
 from sensorloom.schemas import AGGREGATE_KEY, SERIES
 from sensorloom.scratch import scratch_path
 from sensorloom.storage.tables import Table, TableSpec, by_day, by_hour, storage_database
@@ -141,6 +141,24 @@ class Database:
         """The columns that the catalog lists for the core tables, with their row counts."""
         return reduce(DataFrame.unionByName, (self._describe(spec) for spec in CORE_TABLES))
 
+    def hourly_contents(self) -> DataFrame:
+        """What SQL clients find in the core tables: rows, readings and peak per series and hour."""
+
+        def summary(spec: TableSpec, time: str, value: str, readings: Column) -> DataFrame:
+            rows = self.spark.table(self.table(spec).name)
+            hours = rows.groupBy(*SERIES, floor_time(time, HOUR).alias("hour_start")).agg(
+                F.count("*").alias("row_count"),
+                F.sum(readings).alias("reading_count"),
+                F.max(value).alias("peak_value"),
+            )
+            return hours.select(F.lit(spec.name).alias("table_name"), "*")
+
+        return (
+            summary(RAW_READINGS, "timestamp", "value", F.lit(1))
+            .union(summary(MINUTE_AGGREGATES, "event_time", "max_value", F.col("reading_count")))
+            .union(summary(ANOMALIES, "anomaly_time", "sensor_value", F.lit(1)))
+        )
+
     def _describe(self, spec: TableSpec) -> DataFrame:
         name = Table(self.spark, self.name, spec).name
         columns = [

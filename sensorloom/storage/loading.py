@@ -1,4 +1,4 @@
-"""Batch loads from a topic into the telemetry database."""
+"""Batch loads from a topic or a dataset into the telemetry database."""
 
 from datetime import timedelta
 
@@ -16,10 +16,25 @@ from sensorloom.analytics.messages import (
 )
 from sensorloom.analytics.strict import first_bad_message
 from sensorloom.scratch import materialize
-from sensorloom.storage.database import MINUTE_AGGREGATES, QUARANTINE, Database, to_raw_rows
+from sensorloom.sources.dataset import Dataset
+from sensorloom.storage.database import (
+    ANOMALIES,
+    MINUTE_AGGREGATES,
+    QUARANTINE,
+    RAW_READINGS,
+    Database,
+    to_raw_rows,
+)
 from sensorloom.storage.tables import Table
 
 
+def load_history(data: Dataset, database: Database) -> None:
+    """Append a dataset's readings, aggregates and anomalies to the core tables, with repeats."""
+    database.table(RAW_READINGS).append(to_raw_rows(data.readings))
+    database.table(MINUTE_AGGREGATES).append(data.aggregates)
+    database.table(ANOMALIES).append(data.anomalies)
+
+
 def ingest_strictly(messages: DataFrame, raw: Table, label: str = "") -> None:
     """Append the readings before the first bad message, then raise ``BadMessageError`` for it."""
     failure = first_bad_message(validate(messages, ()))

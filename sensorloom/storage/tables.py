@@ -128,7 +128,7 @@ class Table:
 
     A write under the ``label`` of a recent one is taken for its repeat, and adds nothing. Labelled
     writes come from running jobs, so they leave what they supersede for the next write to drop,
-    which gives queries under way the time to end.
+    which gives queries under way the time to end. Other writes do so with ``defer_drop``.
     """
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
@@ -207,12 +207,17 @@ class Table:
         self._write(rows, state, label, cluster, since=since)
 
     def replace(
-        self, partitions: Collection[str] | None, rows: DataFrame, label: str = ""
+        self,
+        partitions: Collection[str] | None,
+        rows: DataFrame,
+        label: str = "",
+        defer_drop: bool = False,
     ) -> None:
         """Make ``rows`` the content of ``partitions``, within which they lie, or of the table."""
         state = self._tidy(self._state())
         within = None if partitions is None else sorted(partitions)
-        self._write(self._as_inserted(rows, state), state, label, since=0, within=within)
+        rows = self._as_inserted(rows, state)
+        self._write(rows, state, label, defer_drop=defer_drop, since=0, within=within)
 
     def merge(
         self,
@@ -239,7 +244,7 @@ class Table:
         else:
             self.merge(changes, combine, label)
 
-    def compact(self) -> list[str]:
+    def compact(self, defer_drop: bool = False) -> list[str]:
         """Rewrite in sort order the partitions written since the last compaction, and name them.
 
         In a table with a key, only the last inserted row of each key is left.
@@ -248,8 +253,8 @@ class Table:
         stored = ((_number_of(load_id), part) for load_id, part in self._stored())
         if changed := sorted({part for number, part in stored if number > state.last_compaction}):
             rows = self._last_of_each_key(self.read(changed, versions=True))
-            number = state.number + 1
-            self._write(rows, state, cluster=True, since=0, within=changed, last_compaction=number)
+            changes = {"since": 0, "within": changed, "last_compaction": state.number + 1}
+            self._write(rows, state, cluster=True, defer_drop=defer_drop, **changes)
         return changed
 
     def drop_partitions(self, is_dropped: Callable[[str], bool]) -> None:
@@ -296,7 +301,13 @@ class Table:
         return rows.select(*typed, *([version] if self.spec.key else []))
 
     def _write(
-        self, rows: DataFrame, state: _State, label: str = "", cluster: bool = False, **changes
+        self,
+        rows: DataFrame,
+        state: _State,
+        label: str = "",
+        cluster: bool = False,
+        defer_drop: bool = False,
+        **changes,
     ) -> None:
         if not re.fullmatch(r"[a-z0-9_]*", label):
             raise ValueError(f"a label holds only a-z, 0-9 and _, unlike {label!r}")
@@ -318,7 +329,7 @@ class Table:
         state = self._save(state, last=load_id, **changes)
         self._publish(state)
         state = self._save(state, writing=None)
-        if not label:
+        if not label and not defer_drop:
             self._tidy(state)
 
     def _insert(self, rows: DataFrame, load_id: str, cluster: bool) -> None:

@@ -1,4 +1,4 @@
-"""Maintenance runs on stored tables: retention, backfill and rollup refresh.
+"""Maintenance runs on stored tables: retention, compaction, backfill and rollup refresh.
 
 Each can be interrupted and run again.
 """
@@ -14,6 +14,7 @@ from sensorloom.functions.times import (
     DAY,
     EPOCH,
     HOUR,
+    MILLISECOND,
     as_utc,
     instant,
     period_number,
@@ -22,6 +23,7 @@ from sensorloom.functions.times import (
 )
 from sensorloom.functions.values import NORMAL, STATISTICS, Bounds
 from sensorloom.schemas import AGGREGATE_KEY, SERIES, VALUE_STATISTICS
+from sensorloom.storage.database import CORE_TABLES, RAW_READINGS, Database
 from sensorloom.storage.tables import Table, TableSpec, by_date
 
 RAW_RETENTION = DAY
@@ -35,6 +37,7 @@ DAILY_ROLLUP = TableSpec(
 )
 
 _LAST_INSERT = "sensorloom.last_insert_seq"
+_LAST_UPKEEP = "sensorloom.last_upkeep_ms"
 
 
 def drop_expired_hours(table: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) -> None:
@@ -43,7 +46,9 @@ def drop_expired_hours(table: Table, as_of: datetime, retention: timedelta = RAW
     table.drop_partitions(lambda hour: int(hour) < border_hour)
 
 
-def expire(raw: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) -> None:
+def expire(
+    raw: Table, as_of: datetime, retention: timedelta = RAW_RETENTION, defer_drop: bool = False
+) -> None:
     """Remove from the raw table the readings that are ``retention`` old, or older, at ``as_of``.
 
     Only the hour in which the limit falls is rewritten.
@@ -53,7 +58,24 @@ def expire(raw: Table, as_of: datetime, retention: timedelta = RAW_RETENTION) ->
     border = [str((limit - EPOCH) // HOUR)]
     is_kept = F.col("timestamp") > instant(limit)
     if not raw.read(border).where(~is_kept).isEmpty():
-        raw.replace(border, raw.read(border).where(is_kept))
+        raw.replace(border, raw.read(border).where(is_kept), defer_drop=defer_drop)
+
+
+def keep_up(database: Database, now: datetime, every: timedelta) -> None:
+    """Expire and compact the core tables that have had no upkeep in this period of ``every``.
+
+    Periods start at the epoch, so six hours mean 00:00, 06:00, 12:00 and 18:00 UTC. Each table
+    remembers its last upkeep, and only the partitions written since then are rewritten.
+    """
+    period_start_ms = (as_utc(now) - EPOCH) // every * every // MILLISECOND
+    for spec in filter(database.has_table, CORE_TABLES):
+        table = database.table(spec)
+        last = table.get_property(_LAST_UPKEEP)
+        if last is None or int(last) < period_start_ms:
+            if spec is RAW_READINGS:
+                expire(table, now, defer_drop=True)
+            table.compact(defer_drop=True)
+            table.set_property(_LAST_UPKEEP, period_start_ms)
 
 
 def backfill_aggregates(readings: DataFrame, aggregates: Table) -> None:

@@ -35,7 +35,7 @@ from sensorloom.sources.topics import Start, Topic, topic_at
 from sensorloom.storage import database as tables
 from sensorloom.storage.database import Database, to_raw_rows
 from sensorloom.storage.sql_database import SQL_AGGREGATES, SQL_ANOMALIES, SqlDatabase, SqlTable
-from sensorloom.storage.upkeep import drop_expired_hours
+from sensorloom.storage.upkeep import drop_expired_hours, keep_up
 from sensorloom.streaming.open_windows import OpenWindows
 from sensorloom.streaming.runner import RunReport, Sink, finish, follow, start
 from sensorloom.streaming.windows import closed_windows
@@ -54,6 +54,9 @@ class JobSettings:
     With ``sql_database``, aggregates and anomalies are delivered there as well. One reading from
     the future closes the minutes of every device up to its time; ``max_lead`` guards against that
     by treating a reading as a bad message if it is dated that far ahead of its receipt.
+
+    With ``upkeep_every``, the job also expires and compacts its tables between two deliveries, once
+    in each such period of ``retention_clock``.
     """
 
     every: timedelta | None = None
@@ -67,6 +70,7 @@ class JobSettings:
     land_raw: bool = False
     log_retention: timedelta = DAY
     retention_clock: Callable[[], datetime] = _wall_clock
+    upkeep_every: timedelta | None = None
     sql_database: SqlDatabase | None = None
 
 
@@ -82,8 +86,19 @@ def run_telemetry_job(
     database = Database(spark, target) if isinstance(target, str) else target
     sink = _aggregate_sink(database, settings)
     windows = OpenWindows(database, sink, settings.window, settings.allowance)
+
+    def keep_up_if_due() -> None:
+        if settings.upkeep_every:
+            keep_up(database, settings.retention_clock(), settings.upkeep_every)
+
+    def end_delivery(readings: DataFrame, label: str) -> None:
+        windows.add(readings, label)
+        keep_up_if_due()
+
     messages = follow(topic, database, start_at)
-    (report,) = finish(start_intake(messages, database, settings, also=windows.add))
+    (report,) = finish(start_intake(messages, database, settings, also=end_delivery))
+    # Rows expire even if the run found no message.
+    keep_up_if_due()
     return dataclasses.replace(report, late_rows_dropped=windows.dropped, state_rows=len(windows))
 
 

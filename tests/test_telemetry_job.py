@@ -26,7 +26,8 @@ from sensorloom.streaming.ingest import JobSettings, run_telemetry_job, start_ag
 from sensorloom.streaming.open_windows import OPEN_WINDOWS
 from sensorloom.streaming.runner import RunReport, finish
 from tests.compare import assert_same_rows
-from tests.rows import Feed, at, message, raw_message, tuples
+from tests.rows import Feed, at, frame, message, raw_message, tuples
+from tests.worked import stored_minute
 
 
 class Job:
@@ -124,6 +125,58 @@ def test_landing_keeps_every_reading_until_its_hour_has_expired(job):
     assert job.rows(RAW_READINGS, "value", "location") == [(2, "room")] * 2
 
 
+def with_upkeep(hours: float) -> dict:
+    return {"land_raw": True, "upkeep_every": 6 * HOUR, "retention_clock": lambda: at(3600 * hours)}
+
+
+def test_upkeep_expires_and_compacts_once_in_each_period(spark, job):
+    history = [stored_minute(1, 10, 7), stored_minute(2, 10, 8)]
+    job.database.table(MINUTE_AGGREGATES).append(frame(spark, history, schemas.AGGREGATE_VERSIONS))
+    job.run(message(1, 10, 1), **with_upkeep(24))
+    assert job.rows(MINUTE_AGGREGATES, "avg_value") == [(8,)]
+
+    job.run(message(2, 6 * 3600, 2), message(3, 6 * 3600 + 1, 3), **with_upkeep(24.5))
+    assert job.rows(MINUTE_AGGREGATES, "avg_value") == [(1,), (8,)]
+    assert job.rows(RAW_READINGS, "value") == [(1,), (2,), (3,)]
+
+    job.run(**with_upkeep(30))
+    assert job.rows(MINUTE_AGGREGATES, "avg_value") == [(1,)]
+    assert job.rows(RAW_READINGS, "value") == [(3,)]
+
+
+def test_sql_clients_see_every_row_once_throughout_an_upkeep(spark, job):
+    job.run(message(1, 0, 101), **with_upkeep(0))
+    job.run(message(2, 1, 102), **with_upkeep(1))
+    name, set_property, seen = job.database.table(ANOMALIES).name, Table.set_property, []
+    files_in_use = spark.table(name).selectExpr("input_file_name()").distinct().collect()
+
+    def look_and_go_on(*arguments) -> None:
+        seen.append(tuples(spark.table(name), "sensor_value"))
+        set_property(*arguments)
+
+    with mock.patch.object(Table, "set_property", look_and_go_on):
+        job.run(**with_upkeep(6))
+    assert seen and all(rows == [(101,), (102,)] for rows in seen)
+    # A query that began before the upkeep still finds its files.
+    assert spark.read.parquet(*(path for (path,) in files_in_use)).count() == 2
+
+
+def test_a_crash_in_an_upkeep_neither_loses_nor_doubles_rows(job):
+    compact = Table.compact
+
+    def compact_and_crash(table: Table, **options) -> None:
+        compact(table, **options)
+        raise InterruptedError
+
+    with mock.patch.object(Table, "compact", compact_and_crash):
+        with pytest.raises(StreamingQueryException):
+            job.run(message(1, 0, 101), message(2, 70, 20), **with_upkeep(0))
+    job.run(**with_upkeep(0))
+    assert job.rows(RAW_READINGS, "value") == [(20,), (101,)]
+    assert job.rows(ANOMALIES, "sensor_value") == [(101,)]
+    assert job.rows(MINUTE_AGGREGATES, "max_value") == [(101,)]
+
+
 def test_the_debug_log_keeps_one_day(job):
     for offset, hours in enumerate((0, 1, 25)):
         job.run(message(offset, 0, 101 + offset), retention_clock=lambda: at(3600 * hours))

@@ -219,3 +219,47 @@ def test_a_value_at_a_candidate_threshold_is_on_neither_side(answer):
     rows = series(*enumerate([-inf, 0, 10, nan]))
     found = answer(detection.threshold_sweep, "threshold readings_below readings_above", rows)
     assert found[:5] == [(-20, 1, 2), (-10, 1, 2), (0, 1, 1), (10, 2, 0), (20, 3, 0)]
+
+
+def test_a_condition_needs_ten_anomalies_and_a_lift_of_one_and_a_half(answer):
+    def room(name: str | None, anomalies: int, normal: int) -> list[dict]:
+        values = [inf] * anomalies + [50] * normal + [nan]
+        return [reading(0, 0, value, "ab"[n % 2], location=name) for n, value in enumerate(values)]
+
+    # A third of the readings are anomalies. An unknown room is no condition, however bad it is.
+    rooms = [("at limit", 10, 10), ("under", 10, 11), ("few", 9, 0), (None, 11, 0), ("calm", 0, 59)]
+    readings = numbered(*(room(*counts) for counts in rooms))
+    columns = "location reading_count anomaly_count device_count lift"
+    assert answer(detection.anomaly_conditions, columns, readings) == [
+        ("at limit", 20, 10, 2, 1.5)
+    ] * 8
+
+
+def test_battery_bands_take_in_a_full_battery_and_no_unreal_level(answer):
+    levels = (0.1, 19.9, 20, 80, 100, 0, -1, 100.1, nan)
+    faulty = [reading(0, 0, -1, battery_level=float(level)) for level in levels] * 5
+    calm = [reading(0, 0, 50, battery_level=50.0)] * 100
+    columns = "battery_band anomaly_count"
+    found = answer(detection.anomaly_conditions, columns, numbered(faulty, calm))
+    assert set(found) == {(0, 10), (80, 10)}
+
+
+def test_the_unattended_job_skips_the_backlog_and_drops_late_readings_from_minutes_only(answer):
+    start = 18.5 * HOUR
+
+    def received(offset: int, receipt: float, seconds: float, value: float) -> dict:
+        return message(offset, start + seconds, value) | {"received_at": at(start + receipt)}
+
+    backlog, late = received(1, -0.001, 1, 500), received(4, HOUR, 2, 300)
+    stored = {
+        "sensor_messages": [backlog, received(2, 0, 1, 101), received(3, 70, 70, 20), late],
+        "stored_aggregates": [stored_minute(1, start + 1, 999, count=50)],
+    }
+    landed = series((6 * HOUR + 0.9, 2), (6 * HOUR + 1, 1))
+    columns = "table_name hour_start row_count reading_count peak_value"
+    assert answer(ingest.continuous_store_job, columns, landed, **stored) == [
+        ("sensor_anomalies", at(18 * HOUR), 2, 2, 300),
+        ("sensor_minute_aggregates", at(18 * HOUR), 1, 1, 101),
+        ("sensor_raw_readings", at(6 * HOUR), 1, 1, 1),
+        ("sensor_raw_readings", at(18 * HOUR), 3, 3, 300),
+    ]
