@@ -54,6 +54,10 @@ def is_finite(column: str = "value") -> Column:
     return (F.col(column) > -math.inf) & (F.col(column) < math.inf)
 
 
+def finite_or_null(column: str) -> Column:
+    return F.when(is_finite(column), F.col(column)).alias(column)
+
+
 def has_battery_level() -> Column:
     """Whether the level is a real percentage; 0 stands for a level that was not sent."""
     return (F.col("battery_level") > 0) & (F.col("battery_level") <= 100)

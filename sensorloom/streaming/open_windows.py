@@ -5,6 +5,7 @@ that reads and parses the topic again. Here each delivery is instead aggregated
 with the windows that the last one left open. The rows are those of ``windows.closed_windows``.
 """
 
+import dataclasses
 import logging
 from datetime import timedelta
 
@@ -36,12 +37,21 @@ OPEN_WINDOWS = TableSpec(
 class OpenWindows:
     """Gathers readings by series and window, and hands each window to ``sink`` when it closes.
 
-    ``dropped`` counts the readings that came for a closed window in this run.
+    The column ``arrival`` orders the readings. Jobs that share a database each need a ``name`` of
+    their own. ``dropped`` counts the readings that came for a closed window in this run.
     """
 
-    def __init__(self, database: Database, sink: Sink, length: timedelta, allowance: timedelta):
-        self._table = database.table(OPEN_WINDOWS)
-        self._sink, self._length, self._allowance = sink, length, allowance
+    def __init__(
+        self,
+        database: Database,
+        sink: Sink,
+        length: timedelta,
+        allowance: timedelta,
+        arrival: str = "msg_offset",
+        name: str = OPEN_WINDOWS.name,
+    ):
+        self._table = database.table(dataclasses.replace(OPEN_WINDOWS, name=name))
+        self._sink, self._length, self._allowance, self._arrival = sink, length, allowance, arrival
         self.dropped = 0
 
     def __len__(self) -> int:
@@ -72,7 +82,7 @@ class OpenWindows:
             *SERIES,
             shift(floor_time("reading_time", self._length), self._length).alias("window_end"),
             *(F.col("reading_time").alias(name) for name in ("latest_time", "last_arrival_time")),
-            F.col("msg_offset").alias("last_offset"),
+            F.col(self._arrival).alias("last_offset"),
             *(F.col("value").alias(name) for name in ("min_value", "max_value", "avg_value")),
             F.lit(1).alias("reading_count"),
         )
