@@ -31,25 +31,29 @@ class Rule:
     """A kind of secret. The pattern must mean the same to RE2 and to Python in ASCII mode.
 
     Matches are leftmost and do not overlap. The secret is the match's ``group``, and is dropped if
-    it has fewer than ``min_length`` characters.
+    it has fewer than ``min_length`` characters. With ``whole_match`` its span takes in the rest of
+    the match as well, such as the name to which it is assigned.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> int:
         """A digest of the whole rule, so that any edit makes a new version."""
         content = repr((self.kind, self.pattern, self.group, self.min_length))
+        if self.whole_match:
+            content += " whole match"
         return int.from_bytes(hashlib.sha256(content.encode()).digest()[:8], signed=True)
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.

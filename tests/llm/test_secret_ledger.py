@@ -24,7 +24,7 @@ def generic_spans(text: str) -> list[tuple[str, int, int]]:
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     rules += [("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -48,6 +48,22 @@ def test_the_job_finds_what_plain_patterns_find(spark, odd, tmp_path):
     assert bag(jobs.document_secrets(spark, str(tmp_path))) == bag(expected)
 
 
+def test_the_job_spans_a_whole_assignment_and_measures_only_its_value(spark, tmp_path):
+    texts = ["🙂 Token = 'madeup'", "password=short", f"secret:{HEX}"]
+    numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_secrets(spark, str(tmp_path)).select("spans", "base_sha256")
+    expected = ["assign:2:17", "", "assign:0:31,hex:7:31"]
+    assert bag(found) == bag((s, hashlib.sha256(s.encode()).hexdigest()) for s in expected)
+
+
+def test_a_ledger_keeps_whole_matches_apart_from_bare_secrets(spark, tmp_path):
+    rows = history(spark, ("a", 1, "pin=0000"))
+    for whole_match, start in [(False, 4), (True, 0)]:
+        rule = Rule("pin", "pin=([0-9]+)", group=1, whole_match=whole_match)
+        found = Ledger(spark, str(tmp_path), [rule]).find_secrets(rows)
+        assert found.first().secrets == [("pin", start, 8)]
+
+
 def test_only_new_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), GENERIC_RULES)
     old = [("a", 1, HEX), ("b", 1, HEX), ("a", 2, "clean")]
