@@ -12,6 +12,7 @@ from sensorloom.functions.values import ABOVE, BELOW, NORMAL, sum_or_zero
 from sensorloom.schemas import SERIES
 from sensorloom.scratch import materialize, scratch_path
 from sensorloom.sources.dataset import Dataset
+from sensorloom.sources.replay import republish
 from sensorloom.sources.topics import FolderTopic, Start
 from sensorloom.storage.database import (
     ANOMALIES,
@@ -100,7 +101,8 @@ def resume_after_stop(
     topic, table = FolderTopic(scratch_path(spark, "topic")), database.table(MINUTE_AGGREGATES)
 
     def receive_and_run(arrivals: DataFrame) -> None:
-        topic.publish(arrivals)
+        # Half of a large topic comes in many files. A shuffle would only change how means round.
+        republish(arrivals, topic.path)
         finish(start_aggregation(follow(topic, database), database))
 
     is_early = F.col("received_at") < instant(stop_at)
@@ -119,10 +121,10 @@ def start_from_latest(
 ) -> DataFrame:
     """Start a job at the newest message, past the backlog, and total per series what it sees."""
     source, database = _whole_topic(spark, data_dir), Database.scratch(spark)
-    topic = FolderTopic(scratch_path(spark, "topic"))
+    folder = scratch_path(spark, "topic")
     is_backlog = F.col("received_at") < instant(first_start)
     for arrivals in (source.where(is_backlog), source.where(~is_backlog)):
-        topic.publish(arrivals)
+        topic = republish(arrivals, folder)
         finish(start_series_totals(follow(topic, database, start_at), database))
     return database.table(SERIES_TOTALS).read()
 
@@ -141,11 +143,11 @@ def continuous_store_job(
     is left. The job itself expires raw rows and lets the last inserted aggregate of a key win.
     """
     source, database = _whole_topic(spark, data_dir), Database.scratch(spark)
-    topic = FolderTopic(scratch_path(spark, "topic"))
+    folder = scratch_path(spark, "topic")
     load_history(Dataset(spark, data_dir), database)
 
     def receive_and_run(arrivals: DataFrame, now: datetime) -> None:
-        topic.publish(arrivals)
+        topic = republish(arrivals, folder)
         settings = JobSettings(
             land_raw=True, retention_clock=lambda: now, upkeep_every=upkeep_every
         )

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from sensorloom.scratch import PARQUET_SETTINGS, scratch_path
 from sensorloom.session import preferring
 from sensorloom.sources.parquet import stream_parquet
+from sensorloom.sources.topics import FolderTopic
+
+# The messages of one period tend to be stored together. With Spark's default of one split for
+# each core, a single task would copy them all.
+_SPLITS_PER_CORE = 16
 
 
 def replay(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame]:
@@ -31,3 +36,15 @@ def replay(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame
         yield publish(rows.where(F.col(arrival) <= end))
         rows = rows.where(F.col(arrival) > end)
     yield publish(rows)
+
+
+def republish(messages: DataFrame, path: str) -> FolderTopic:
+    """Add stored messages to the topic in the folder ``path``, and return that topic.
+
+    A job that follows it parses and writes each delivery on all cores, however few files it has.
+    """
+    spark = messages.sparkSession
+    splits = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    with preferring(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        FolderTopic(path).publish(messages)
+    return FolderTopic(path, tasks=spark.sparkContext.defaultParallelism)

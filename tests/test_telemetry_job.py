@@ -11,6 +11,7 @@ from sensorloom import schemas
 from sensorloom.analytics.messages import OnBadMessage
 from sensorloom.functions.times import HOUR
 from sensorloom.functions.values import STATISTICS
+from sensorloom.plans.ingest import continuous_store_job
 from sensorloom.sources.topics import Start
 from sensorloom.storage.database import (
     ANOMALIES,
@@ -23,10 +24,10 @@ from sensorloom.storage.database import (
 from sensorloom.storage.sql_database import SQL_AGGREGATES, SQL_ANOMALIES, SqlDatabase, SqlTable
 from sensorloom.storage.tables import Table, TableSpec
 from sensorloom.streaming.ingest import JobSettings, run_telemetry_job, start_aggregation
-from sensorloom.streaming.open_windows import OPEN_WINDOWS
+from sensorloom.streaming.open_windows import OPEN_WINDOWS, OpenWindows
 from sensorloom.streaming.runner import RunReport, finish
 from tests.compare import assert_same_rows
-from tests.rows import Feed, at, frame, message, raw_message, tuples
+from tests.rows import Feed, at, frame, message, raw_message, tuples, write_dataset
 from tests.worked import stored_minute
 
 
@@ -191,6 +192,27 @@ def test_one_query_reads_each_message_once_for_both_outputs(job):
     assert job.rows(ANOMALIES, "sensor_value") == [(102,)]
 
 
+def test_the_unattended_job_works_through_a_delivery_of_one_file_on_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    sent = [message(n, 0, 20) | {"received_at": at(1)} for n in range(50 * cores)]
+    data_dir, add, tasks = write_dataset(tmp_path, sensor_messages=sent), OpenWindows.add, []
+
+    def look_and_go_on(windows: OpenWindows, readings, label: str) -> None:
+        tasks.extend(readings.selectExpr("spark_partition_id()").collect())
+        add(windows, readings, label)
+
+    with mock.patch.object(OpenWindows, "add", look_and_go_on):
+        continuous_store_job(spark, data_dir, first_start=at(0), last_run=at(60))
+    assert (len(tasks), len(set(tasks))) == (len(sent), cores)
+
+
+def test_a_small_delivery_writes_its_minutes_to_one_file(job):
+    job.run(*(message(n, 0, 20, f"device {n}") for n in range(40)), message(40, 70, 20))
+    minutes = job.database.table(MINUTE_AGGREGATES).read()
+    names = minutes.selectExpr("input_file_name()").collect()
+    assert (len(names), len(set(names))) == (40, 1)
+
+
 def test_the_job_closes_and_drops_just_as_sparks_watermark_does(spark, job):
     chance, other = random.Random(0), Database.scratch(spark)
     for first in range(0, 300, 100):
