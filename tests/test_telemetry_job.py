@@ -1,15 +1,17 @@
 """The stream job from topic to tables, delivery by delivery and across stops."""
 
+import dataclasses
 import json
 import random
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.analytics.messages import OnBadMessage
-from sensorloom.functions.times import HOUR
+from sensorloom.functions.times import HOUR, MINUTE, SECOND
 from sensorloom.functions.values import STATISTICS
 from sensorloom.plans.ingest import continuous_store_job
 from sensorloom.sources.topics import Start
@@ -27,7 +29,7 @@ from sensorloom.streaming.ingest import JobSettings, run_telemetry_job, start_ag
 from sensorloom.streaming.open_windows import OPEN_WINDOWS, OpenWindows
 from sensorloom.streaming.runner import RunReport, finish
 from tests.compare import assert_same_rows
-from tests.rows import Feed, at, frame, message, raw_message, tuples, write_dataset
+from tests.rows import Feed, at, frame, message, raw_message, reading, tuples, write_dataset
 from tests.worked import stored_minute
 
 
@@ -206,6 +208,37 @@ def test_the_unattended_job_works_through_a_delivery_of_one_file_on_all_cores(sp
     assert (len(tasks), len(set(tasks))) == (len(sent), cores)
 
 
+@pytest.fixture
+def minutes(database) -> OpenWindows:
+    """Windows that go to the table ``closed`` as they are."""
+    closed = database.table(dataclasses.replace(OPEN_WINDOWS, name="closed"))
+    return OpenWindows(database, closed.append, MINUTE, 5 * SECOND, arrival="reading_id")
+
+
+def test_each_delivery_is_aggregated_once(spark, minutes):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    for number in range(3):
+        delivery = frame(spark, [reading(number, 70 * number, 20)])
+        minutes.add(delivery.withColumn("value", counted("value")), f"delivery_{number}")
+    assert (reads.value, len(minutes)) == (3, 1)
+
+
+def test_open_minutes_outlast_nulls_repeats_and_an_empty_delivery(spark, database, minutes):
+    odd = [reading(2, 2, 0) | {"value": None}, reading(3, 3, 0) | {"reading_time": None}]
+    first = [reading(1, 1, 6), reading(1, 1, 6), *odd, reading(4, 4, 9, None)]
+    for number, rows in enumerate([first, [], [reading(5, 70, 1)]]):
+        minutes.add(frame(spark, rows), f"delivery_{number}")
+    closed = spark.table(f"{database.name}.closed")
+    assert tuples(closed, "device_id", "max_value", "reading_count") == [(None, 9, 1), ("a", 6, 3)]
+    assert len(minutes) == 1
+
+
 def test_a_small_delivery_writes_its_minutes_to_one_file(job):
     job.run(*(message(n, 0, 20, f"device {n}") for n in range(40)), message(40, 70, 20))
     minutes = job.database.table(MINUTE_AGGREGATES).read()
