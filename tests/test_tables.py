@@ -227,6 +227,18 @@ def test_many_deliveries_leave_few_partitions_and_seldom_list_them(spark, databa
     assert seen_by_sql(table) == list(range(66))
 
 
+def test_after_a_compaction_it_takes_eight_deliveries_to_merge_again(spark, database):
+    table, sizes = database.table(MINUTE_AGGREGATES), []
+    table.append(minutes(spark, (0, 0)))
+    table.compact()
+    for number in range(1, 9):
+        table.append(minutes(spark, (60 * number, number)), label=f"delivery_{number}")
+        sizes.append(len(table.read().inputFiles()))
+    assert sizes[:7] == [2, 3, 4, 5, 6, 7, 8]
+    assert table.read().select(F.input_file_name()).distinct().count() == 2
+    assert seen_by_sql(table) == list(range(9))
+
+
 def test_a_table_of_latest_rows_shows_one_per_key_before_and_after_merging(spark, database):
     table = database.table(dataclasses.replace(MINUTE_AGGREGATES, latest_only=True))
     table.upsert(minutes(spark, (0, 100), (60, 50)))
