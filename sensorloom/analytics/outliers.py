rolling_zscore_outliers: copy readings after the shuffle

Symptom: The job shuffled several times as many bytes as it read.
Evidence: Each reading was copied for its three roles before the shuffle, so 1.8 million readings became 4,882,422 shuffled rows and 163 MB.
Fix: Keep four consecutive blocks of a series in one task, send a reading once to each place that needs it, and make the copies there, in twice the session's partitions. Dense blocks are still sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 378 -> 388 s, shuffle 1.52 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 1692 -> 1632 s, shuffle 9.11 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 404 -> 381 s, shuffle 1.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import (
@@ -19,15 +19,24 @@ from sensorloom.operators.folds import moments, sample_stddev, total
 from sensorloom.operators.lookup import look_up
 from sensorloom.operators.ranks import COPIES, histogram, median, with_ranks
 from sensorloom.operators.runs import runs
-from sensorloom.operators.slicing import Reach, Slicing
+from sensorloom.operators.slicing import SLICE, Reach, Slicing
 from sensorloom.schemas import SERIES, TIME_ORDER
 from sensorloom.scratch import materialize
+from sensorloom.session import SHUFFLE_PARTITIONS
 
 READING = ("reading_id", *SERIES, "reading_time", "value")
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_PER_STDDEV = 0.6745
 
+# A reading is judged, and counts towards the baselines in its own block of time and in the next.
+_JUDGED, _IN_OWN_BLOCK, _IN_NEXT_BLOCK = _ROLES = range(3)
+_ROLE_FLAGS = ("is_judged", "is_in_own_block", "is_in_next_block")
+
+# The blocks of a stretch share a task unless they are sliced, so only the readings of the last one
+# are shuffled twice. Longer stretches would save little more, and load the tasks less evenly.
+_BLOCKS_PER_STRETCH = 4
+
 
 def rolling_outliers(
     readings: DataFrame,
@@ -44,25 +53,19 @@ def rolling_outliers(
     up to that offset, and the end of the previous block from that offset on. Both are running
     aggregates, so the cost does not depend on how dense a series is.
     """
-    keys, order = (*SERIES, "block"), ("offset", "role", "reading_id")
-    judged, in_own_block, in_next_block = range(3)
-    role = F.col("role")
+    normal, role = readings.where(bounds.contain()).select(*READING), F.col("role")
+    keys, order = (*SERIES, "stretch", "block"), ("offset", "role", "reading_id")
+    every_role = F.explode(F.lit(list(_ROLES)))
+    slicing = Slicing.of(_entries(normal, every_role, span), keys, order)
     entries = (
-        readings.where(bounds.contain())
-        .select(*READING, F.explode(F.sequence(F.lit(judged), F.lit(in_next_block))).alias("role"))
-        .withColumns(
-            {
-                "block": period_number("reading_time", span) + (role == in_next_block).cast("int"),
-                "offset": micros_into("reading_time", span),
-            }
-        )
+        _entries(_send_to_slices(normal, slicing, span), every_role, span)
+        .where(F.get(F.array(*_ROLE_FLAGS), role))
+        .drop(*_ROLE_FLAGS)
     )
-    recent = moments(F.when(role == in_own_block, F.col("value")))
-    older = moments(F.when(role == in_next_block, F.col("value")))
-    scanned = Slicing.of(entries, keys, order).scan(
-        entries, recent=(recent, Reach.BEFORE), older=(older, Reach.AFTER)
-    )
-    baselines = scanned.where(role == judged).withColumn(
+    recent = moments(F.when(role == _IN_OWN_BLOCK, F.col("value")))
+    older = moments(F.when(role == _IN_NEXT_BLOCK, F.col("value")))
+    scanned = slicing.scan(entries, recent=(recent, Reach.BEFORE), older=(older, Reach.AFTER))
+    baselines = scanned.where(role == _JUDGED).withColumn(
         "baseline", recent.of_two(F.col("older"), F.col("recent"))
     )
     deviation = F.col("value") - F.col("baseline_avg")
@@ -82,6 +85,30 @@ def rolling_outliers(
     )
 
 
+def _entries(readings: DataFrame, role: Column, span: timedelta) -> DataFrame:
+    """Add the ``role``, its ``block`` and ``offset``, and its ``stretch`` unless that is there."""
+    block = period_number("reading_time", span) + (F.col("role") == _IN_NEXT_BLOCK).cast("int")
+    place = {"block": block, "offset": micros_into("reading_time", span)}
+    if "stretch" not in readings.columns:
+        place["stretch"] = F.floor(block / _BLOCKS_PER_STRETCH)
+    return readings.withColumn("role", role).withColumns(place)
+
+
+def _send_to_slices(readings: DataFrame, slicing: Slicing, span: timedelta) -> DataFrame:
+    """Shuffle a reading once to each stretch and slice in which it has roles, and flag those."""
+    targets = [f"target{role}" for role in _ROLES]
+    for role, target in zip(_ROLES, targets):
+        placed = slicing.assign(_entries(readings, F.lit(role), span))
+        readings = placed.select(*readings.columns, F.struct("stretch", SLICE).alias(target))
+    copies = readings.withColumn("target", F.explode(F.array_distinct(F.array(*targets))))
+    flags = {flag: F.col(target) == F.col("target") for flag, target in zip(_ROLE_FLAGS, targets)}
+    copies = copies.withColumns(flags).select(*READING, "target.*", *flags)
+    # Rows multiply after the shuffle, so Spark must not merge partitions by their bytes. Stretches
+    # spread less evenly than blocks would, which twice as many partitions make up for.
+    partitions = 2 * int(readings.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return copies.repartition(partitions, *SERIES, "stretch", SLICE)
+
+
 def median_outliers(readings: DataFrame, score_limit: float = 3.5) -> DataFrame:
     """Readings far from their series' median, by the modified z-score of Iglewicz and Hoaglin.
 
